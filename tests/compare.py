@@ -79,12 +79,33 @@ def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
     return list(rel.columns), rel.fetchall()
 
 
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b) for a, b in zip(x, y))
+    return x == y
+
+
 def assert_same(df, con, sql: str, digits: int = 6) -> None:
-    """The Spark DataFrame and the SQL result hold the same rows and column names."""
+    """The Spark DataFrame and the SQL result hold the same rows and column names.
+
+    Rows are ordered on values rounded to ``digits`` places and then compared
+    with a tight tolerance on floating-point values.
+    """
     s_cols, s_rows = spark_rows(df)
     d_cols, d_rows = duck_rows(con, sql)
     assert s_cols == d_cols, f"columns differ: {s_cols} vs {d_cols}"
-    a, b = canonical_rows(s_rows, digits), canonical_rows(d_rows, digits)
+    a = _sorted_exact(s_rows, digits)
+    b = _sorted_exact(d_rows, digits)
     assert len(a) == len(b), f"row counts differ: spark {len(a)} vs sql {len(b)}"
     for i, (x, y) in enumerate(zip(a, b)):
-        assert x == y, f"row {i} differs:\n spark {x}\n sql   {y}"
+        assert _close(x, y), f"row {i} differs:\n spark {x}\n sql   {y}"
+
+
+def _sorted_exact(rows: list[tuple], digits: int) -> list[tuple]:
+    exact = [tuple(_canon(v, 15) for v in row) for row in rows]
+    rounded = [tuple(_canon(v, digits) for v in row) for row in rows]
+    order = sorted(range(len(rows)), key=lambda i: tuple(
+        (v is None, str(type(v)), str(v)) for v in rounded[i]))
+    return [exact[i] for i in order]
