@@ -167,22 +167,22 @@ FROM asv_counts
 WHERE sample_id IS NOT NULL AND sample_id <> '{TAXONOMY_ID}'
 GROUP BY sample_id, asv_id"""
 
-_ALPHA_BODY = """
+ALPHA_BODY_SQL = """
 SELECT sample_id, CAST(sum(abundance) AS BIGINT) AS total_count, CAST(count(*) AS BIGINT) AS asv_count,
   -sum((abundance / t) * ln(abundance / t)) AS shannon,
   1 - sum((abundance / t) * (abundance / t)) AS simpson
 FROM (SELECT *, sum(abundance) OVER (PARTITION BY sample_id)::DOUBLE AS t
       FROM clean_counts WHERE abundance > 0) AS p
 GROUP BY sample_id"""
-ALPHA_DIVERSITY_SQL = with_views([("clean_counts", CLEAN_COUNTS_SQL)], _ALPHA_BODY)
+ALPHA_DIVERSITY_SQL = with_views([("clean_counts", CLEAN_COUNTS_SQL)], ALPHA_BODY_SQL)
 
-_TOP_BODY = f"""
+TOP_BODY_SQL = f"""
 SELECT sample_id, asv_id, abundance, CAST(rank AS INTEGER) AS rank FROM (
   SELECT *, row_number() OVER (PARTITION BY sample_id ORDER BY abundance DESC, asv_id) AS rank
   FROM clean_counts WHERE abundance > 0) AS r
 WHERE rank <= {TOP_N}"""
-TOP_VARIANTS_SQL = with_views([("clean_counts", CLEAN_COUNTS_SQL)], _TOP_BODY)
-_TOP_VIEWS = [("clean_counts", CLEAN_COUNTS_SQL), ("top_variants", _TOP_BODY)]
+TOP_VARIANTS_SQL = with_views([("clean_counts", CLEAN_COUNTS_SQL)], TOP_BODY_SQL)
+_TOP_VIEWS = [("clean_counts", CLEAN_COUNTS_SQL), ("top_variants", TOP_BODY_SQL)]
 
 RELATIVE_ABUNDANCE_SQL = with_views(_TOP_VIEWS, """
 SELECT *, round(100.0 * abundance / sum(abundance) OVER (PARTITION BY sample_id), 2) AS percent
@@ -197,7 +197,7 @@ FROM (SELECT *, sum(abundance) OVER (PARTITION BY sample_id)::DOUBLE AS t FROM t
 GROUP BY sample_id""")
 
 DIVERSITY_BY_DEPTH_SQL = with_views(
-    VALIDATED_VIEWS + [("clean_counts", CLEAN_COUNTS_SQL), ("alpha", _ALPHA_BODY)], """
+    VALIDATED_VIEWS + [("clean_counts", CLEAN_COUNTS_SQL), ("alpha", ALPHA_BODY_SQL)], """
 SELECT v.sample_id, v.depth_m, a.shannon, a.simpson, a.asv_count, a.total_count
 FROM validated v JOIN alpha a ON v.sample_id = a.sample_id
 WHERE v.is_valid""")
@@ -218,7 +218,7 @@ GROUP BY {group}, bin, lo, w"""
 
 
 DIVERSITY_HISTOGRAMS_SQL = with_views(
-    [("clean_counts", CLEAN_COUNTS_SQL), ("alpha", _ALPHA_BODY),
+    [("clean_counts", CLEAN_COUNTS_SQL), ("alpha", ALPHA_BODY_SQL),
      ("metrics", "SELECT 'shannon' AS metric, shannon AS value FROM alpha "
                  "UNION ALL SELECT 'simpson', simpson FROM alpha")],
     histogram_sql("metrics", "value", "metric", HISTOGRAM_BINS))

@@ -90,10 +90,11 @@ def grid_spatial_mean(grid: DataFrame) -> DataFrame:
         F.avg("value").alias("mean"), F.count(F.lit(1)).alias("n_cells"))
 
 
-# Reference SQL over env_cells.
+# Reference SQL over env_cells. NaN is recognised by its text, which does
+# not depend on how an engine reads Parquet statistics.
 LOAD_GRID_BODY_SQL = " UNION ALL ".join(
     f"SELECT '{v}' AS variable, time, lat, lon, {v} AS value FROM env_cells "
-    f"WHERE {v} IS NOT NULL AND NOT isnan({v})" for v in VARIABLES)
+    f"WHERE {v} IS NOT NULL AND lower(CAST({v} AS VARCHAR)) NOT IN ('nan', '-nan')" for v in VARIABLES)
 LOAD_GRID_SQL = LOAD_GRID_BODY_SQL
 _GRID_VIEWS = [("grid", LOAD_GRID_BODY_SQL)]
 GRID_CATALOG_SQL = " UNION ALL ".join(

@@ -29,6 +29,13 @@ from benthica.sources.files import read_processed as read_processed_rows
 from benthica.sources.tables import (CHECKLIST, COUNTS, GRID, IMAGES, SAMPLES, THUMBNAILS,
                                      read_table, table_path)
 from benthica.workspace import fresh_folder, read_parquet_or_none, workspace
+from benthica.operators.abundance import ALPHA_BODY_SQL, TOP_BODY_SQL, histogram_sql
+from benthica.operators.assets import DECODABLE_SQL
+from benthica.operators.grid import LOAD_GRID_BODY_SQL
+from benthica.operators.integration import ORDER_COLUMNS, SURVEY_VIEWS
+from benthica.operators.taxa import RECONCILE_BODY_SQL
+from benthica.operators.validation import VALIDATE_SAMPLES_SQL, VALIDATED_VIEWS
+from benthica.sqlref import with_views
 
 # Example parameters of the parameterised queries.
 EXAMPLE_SPECIES_COUNT = 3
@@ -487,3 +494,207 @@ def export_json(spark: SparkSession, d: str) -> DataFrame:
     folder = fresh_folder(spark, d, "export_json")
     write_json(explore.apply_filters(survey, example_spec(survey)), folder)
     return read_json(spark, folder, EXPORT_SCHEMA + ", asv_counts map<string,bigint>")
+
+
+# Reference SQL ------------------------------------------------------------------------
+# What each query returns, over the input tables as views under their own
+# names, with the example parameters above.
+
+
+
+def _order_sql(by: str | None = None, ascending: bool = True) -> str:
+    if by is None:
+        return ", ".join(f"{c} ASC NULLS LAST" for c in ORDER_COLUMNS)
+    rest = (["sample_id"] if by != "sample_id" else []) + [c for c in ORDER_COLUMNS if c not in (by, "sample_id")]
+    return ", ".join([f"{by} {'ASC' if ascending else 'DESC'} NULLS LAST"] + [f"{c} ASC NULLS LAST" for c in rest])
+
+
+def _search_sql(pattern: str) -> str:
+    quoted = pattern.replace("'", "''")
+    return (f"(coalesce(regexp_matches(sample_id, '{quoted}', 'i'), false) "
+            f"OR coalesce(regexp_matches(species, '{quoted}', 'i'), false))")
+
+
+_TOP3_SQL = f"""SELECT species FROM (SELECT species, count(*) AS n FROM survey WHERE species IS NOT NULL
+GROUP BY species) AS c ORDER BY n DESC, species LIMIT {EXAMPLE_SPECIES_COUNT}"""
+_SPEC_SQL = ("species IN (SELECT species FROM top_names) AND depth_m BETWEEN 5 AND 150 "
+             "AND collection_date_parsed BETWEEN TIMESTAMP '2019-06-01' AND TIMESTAMP '2024-06-30' "
+             "AND latitude BETWEEN -60 AND 60 AND longitude BETWEEN -120 AND 160 "
+             f"AND {_search_sql('[aeiou]{2}')} AND has_asv AND has_coordinates")
+_FILTERED_VIEWS = SURVEY_VIEWS + [("top_names", _TOP3_SQL),
+                                  ("filtered", f"SELECT * FROM survey WHERE {_SPEC_SQL}")]
+_ALPHA_VIEWS = [("alpha", ALPHA_BODY_SQL)]
+_CHOSEN_SQL = """SELECT coalesce((SELECT min(sample_id) FROM (SELECT sample_id FROM survey GROUP BY sample_id
+HAVING count(*) > 1) AS r), (SELECT min(sample_id) FROM survey)) AS id"""
+_ROW_VIEWS = SURVEY_VIEWS + [("chosen", _CHOSEN_SQL), ("sample_row", f"""
+SELECT * FROM survey WHERE sample_id = (SELECT id FROM chosen) ORDER BY {_order_sql()} LIMIT 1""")]
+_NOT_MAP = ", ".join(c for c in ORDER_COLUMNS)
+
+INGEST_SAMPLES_SQL = VALIDATE_SAMPLES_SQL
+SURVEY_ROWS_SQL = with_views(SURVEY_VIEWS, "SELECT * FROM survey")
+READ_PROCESSED_SQL = with_views(VALIDATED_VIEWS, "SELECT * FROM validated WHERE is_valid")
+SEARCH_SAMPLES_SQL = with_views(SURVEY_VIEWS, f"SELECT * FROM survey WHERE {_search_sql(EXAMPLE_PATTERN)}")
+FILTER_PRESENCE_SQL = with_views(SURVEY_VIEWS, "SELECT * FROM survey WHERE image_available AND has_asv")
+APPLY_FILTERS_SQL = with_views(_FILTERED_VIEWS, "SELECT * FROM filtered")
+GEOLOCATED_SQL = with_views(SURVEY_VIEWS,
+                            "SELECT * FROM survey WHERE latitude IS NOT NULL AND longitude IS NOT NULL")
+SORT_SAMPLES_SQL = with_views(SURVEY_VIEWS, f"""
+SELECT *, row_number() OVER (ORDER BY {_order_sql(*EXAMPLE_SORT)}) AS position FROM survey""")
+_PAGE_LO = (EXAMPLE_PAGE["page"] - 1) * EXAMPLE_PAGE["size"]
+PAGINATE_SQL = with_views(SURVEY_VIEWS, f"""
+SELECT * FROM (SELECT *, row_number() OVER (ORDER BY {_order_sql(EXAMPLE_PAGE['by'], EXAMPLE_PAGE['ascending'])})
+  AS position FROM survey) AS s WHERE position > {_PAGE_LO} AND position <= {_PAGE_LO + EXAMPLE_PAGE['size']}""")
+_EXPLORER_LO = (EXAMPLE_EXPLORER["page"] - 1) * EXAMPLE_EXPLORER["size"]
+EXPLORER_PAGE_SQL = with_views(_FILTERED_VIEWS, f"""
+SELECT * FROM (SELECT *, row_number() OVER (ORDER BY
+  {_order_sql(EXAMPLE_EXPLORER['by'], EXAMPLE_EXPLORER['ascending'])}) AS position FROM filtered) AS s
+WHERE position > {_EXPLORER_LO} AND position <= {_EXPLORER_LO + EXAMPLE_EXPLORER['size']}""")
+RESULT_COUNTS_SQL = with_views(SURVEY_VIEWS + [("top_names", _TOP3_SQL)], f"""
+SELECT CAST(count_if(coalesce({_SPEC_SQL}, false)) AS BIGINT) AS matching, CAST(count(*) AS BIGINT) AS total,
+  CAST(floor((count_if(coalesce({_SPEC_SQL}, false)) - 1) / 50.0) + 1 AS BIGINT) AS pages FROM survey""")
+FILTER_SPECIES_SQL = with_views(SURVEY_VIEWS + [("top_names", _TOP3_SQL)],
+                                "SELECT * FROM survey WHERE species IN (SELECT species FROM top_names)")
+FILTER_DEPTH_SQL = with_views(SURVEY_VIEWS, f"""
+SELECT * FROM survey WHERE depth_m BETWEEN {EXAMPLE_DEPTH[0]} AND {EXAMPLE_DEPTH[1]}""")
+FILTER_DATES_SQL = with_views(SURVEY_VIEWS, f"""
+SELECT * FROM survey WHERE collection_date_parsed BETWEEN TIMESTAMP '{EXAMPLE_DATES[0]}'
+  AND TIMESTAMP '{EXAMPLE_DATES[1]}'""")
+FILTER_BBOX_SQL = with_views(SURVEY_VIEWS, f"""
+SELECT * FROM survey WHERE latitude BETWEEN {EXAMPLE_LATITUDE[0]} AND {EXAMPLE_LATITUDE[1]}
+  AND longitude BETWEEN {EXAMPLE_LONGITUDE[0]} AND {EXAMPLE_LONGITUDE[1]}""")
+MAP_POINTS_SQL = with_views(SURVEY_VIEWS + _ALPHA_VIEWS, f"""
+SELECT g.sample_id, g.latitude, g.longitude, g.species, g.depth_m, g.collection_date, a.asv_count AS richness
+FROM (SELECT * FROM survey WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+      ORDER BY {_order_sql()} LIMIT 2000) AS g LEFT JOIN alpha a ON g.sample_id = a.sample_id""")
+LOOKUP_SAMPLE_SQL = with_views(_ROW_VIEWS, "SELECT * FROM sample_row")
+SAMPLE_METADATA_SQL = with_views(_ROW_VIEWS, " UNION ALL ".join(
+    f"SELECT {i} AS position, '{c}' AS property, CAST({c} AS VARCHAR) AS value FROM sample_row"
+    for i, c in enumerate(explore.METADATA_FIELDS, start=1)))
+SAMPLE_OVERVIEW_SQL = with_views(_ROW_VIEWS, """
+SELECT sample_id, species, depth_m, image_available, has_asv, env_temperature,
+  CASE WHEN image_available THEN thumbnail_path ELSE image_ref END AS display_image FROM sample_row""")
+SAMPLE_DETAIL_SQL = with_views(_ROW_VIEWS + [("top_variants", TOP_BODY_SQL)], """
+SELECT r.sample_id, r.species, r.depth_m, t.asv_id, t.abundance, t.rank,
+  round(100.0 * t.abundance / sum(t.abundance) OVER (PARTITION BY t.sample_id), 2) AS percent
+FROM sample_row r JOIN top_variants t ON r.sample_id = t.sample_id""")
+DATASET_SUMMARY_SQL = with_views(SURVEY_VIEWS, """
+SELECT CAST(count(*) AS BIGINT) AS total_samples, CAST(count_if(image_available) AS BIGINT) AS samples_with_images,
+  CAST(count_if(has_asv) AS BIGINT) AS samples_with_asv,
+  CAST(count_if(has_coordinates) AS BIGINT) AS samples_with_coordinates,
+  CAST(count(DISTINCT species) AS BIGINT) AS unique_species,
+  CAST(min(collection_date_parsed) AS DATE) AS date_min, CAST(max(collection_date_parsed) AS DATE) AS date_max,
+  min(depth_m) AS depth_min, max(depth_m) AS depth_max,
+  min(latitude) FILTER (WHERE latitude IS NOT NULL AND longitude IS NOT NULL) AS lat_min,
+  max(latitude) FILTER (WHERE latitude IS NOT NULL AND longitude IS NOT NULL) AS lat_max,
+  min(longitude) FILTER (WHERE latitude IS NOT NULL AND longitude IS NOT NULL) AS lon_min,
+  max(longitude) FILTER (WHERE latitude IS NOT NULL AND longitude IS NOT NULL) AS lon_max FROM survey""")
+COVERAGE_KPIS_SQL = with_views(SURVEY_VIEWS, """
+SELECT 100.0 * count_if(image_available) / NULLIF(count(*), 0) AS pct_images,
+  100.0 * count_if(has_asv) / NULLIF(count(*), 0) AS pct_asv,
+  100.0 * count_if(has_coordinates) / NULLIF(count(*), 0) AS pct_coordinates,
+  avg(depth_m) AS mean_depth FROM survey""")
+FILTER_DOMAINS_SQL = with_views(SURVEY_VIEWS, """
+SELECT coalesce(list_sort(list(DISTINCT species) FILTER (WHERE species IS NOT NULL)), []) AS species,
+  CAST(floor(min(depth_m)) AS BIGINT) AS depth_lo, CAST(ceil(max(depth_m)) AS BIGINT) AS depth_hi,
+  CAST(min(collection_date_parsed) AS DATE) AS date_lo, CAST(max(collection_date_parsed) AS DATE) AS date_hi,
+  min(latitude) FILTER (WHERE latitude IS NOT NULL AND longitude IS NOT NULL) AS lat_lo,
+  max(latitude) FILTER (WHERE latitude IS NOT NULL AND longitude IS NOT NULL) AS lat_hi,
+  min(longitude) FILTER (WHERE latitude IS NOT NULL AND longitude IS NOT NULL) AS lon_lo,
+  max(longitude) FILTER (WHERE latitude IS NOT NULL AND longitude IS NOT NULL) AS lon_hi FROM survey""")
+SPECIES_COUNTS_SQL = with_views(SURVEY_VIEWS, """
+SELECT species, CAST(count(*) AS BIGINT) AS n FROM survey WHERE species IS NOT NULL GROUP BY species""")
+TOP_SPECIES_SQL = with_views(SURVEY_VIEWS, """
+SELECT CAST(row_number() OVER (ORDER BY n DESC, species) AS INTEGER) AS rank, species, n FROM (
+  SELECT species, CAST(count(*) AS BIGINT) AS n FROM survey WHERE species IS NOT NULL GROUP BY species) AS c
+ORDER BY n DESC, species LIMIT 10""")
+DEPTH_HISTOGRAM_SQL = with_views(SURVEY_VIEWS + [("depths", "SELECT 'depth_m' AS g, depth_m FROM survey")],
+                                 "SELECT bin, lower, upper, n FROM (" + histogram_sql("depths", "depth_m", "g", 20)
+                                 + ") AS h")
+MONTHLY_COUNTS_SQL = with_views(SURVEY_VIEWS, """
+SELECT strftime(collection_date_parsed, '%Y-%m') AS month, CAST(count(*) AS BIGINT) AS n FROM survey
+WHERE collection_date_parsed IS NOT NULL GROUP BY month""")
+GEO_EXTENT_SQL = with_views(SURVEY_VIEWS, """
+SELECT CAST(count(*) AS BIGINT) AS n, min(latitude) AS lat_min, max(latitude) AS lat_max,
+  max(latitude) - min(latitude) AS lat_span, min(longitude) AS lon_min, max(longitude) AS lon_max,
+  max(longitude) - min(longitude) AS lon_span FROM survey WHERE latitude IS NOT NULL AND longitude IS NOT NULL""")
+_DENSE_VALUES_SQL = """
+SELECT 'latitude' AS col, latitude AS value FROM survey UNION ALL
+SELECT 'longitude', longitude FROM survey UNION ALL SELECT 'depth_m', depth_m FROM survey UNION ALL
+SELECT 'env_temperature', env_temperature FROM survey UNION ALL
+SELECT v.asv_id, CAST(coalesce(c.abundance, 0) AS DOUBLE)
+FROM (SELECT row_number() OVER () AS rid, sample_id FROM survey WHERE has_asv) AS s
+CROSS JOIN (SELECT DISTINCT asv_id FROM clean_counts) AS v
+LEFT JOIN clean_counts c ON c.sample_id = s.sample_id AND c.asv_id = v.asv_id"""
+DESCRIBE_COLUMNS_SQL = with_views(SURVEY_VIEWS + [("vals", _DENSE_VALUES_SQL)], """
+SELECT col AS "column", CAST(count(value) AS BIGINT) AS count, avg(value) AS mean,
+  CASE WHEN count(value) >= 2 THEN stddev_samp(value) END AS std, min(value) AS min,
+  quantile_cont(value, 0.25) AS q25, quantile_cont(value, 0.5) AS q50, quantile_cont(value, 0.75) AS q75,
+  max(value) AS max FROM vals GROUP BY col""")
+DESCRIBE_DATES_SQL = with_views(SURVEY_VIEWS, """
+SELECT n AS count, mn AS min,
+  make_timestamp(CAST(l[CAST(floor(0.25 * (n - 1)) AS BIGINT) + 1] + floor((l[CAST(ceil(0.25 * (n - 1)) AS BIGINT) + 1]
+    - l[CAST(floor(0.25 * (n - 1)) AS BIGINT) + 1]) * (0.25 * (n - 1) - floor(0.25 * (n - 1)))) AS BIGINT)) AS q25,
+  make_timestamp(CAST(l[CAST(floor(0.5 * (n - 1)) AS BIGINT) + 1] + floor((l[CAST(ceil(0.5 * (n - 1)) AS BIGINT) + 1]
+    - l[CAST(floor(0.5 * (n - 1)) AS BIGINT) + 1]) * (0.5 * (n - 1) - floor(0.5 * (n - 1)))) AS BIGINT)) AS q50,
+  make_timestamp(CAST(l[CAST(floor(0.75 * (n - 1)) AS BIGINT) + 1] + floor((l[CAST(ceil(0.75 * (n - 1)) AS BIGINT) + 1]
+    - l[CAST(floor(0.75 * (n - 1)) AS BIGINT) + 1]) * (0.75 * (n - 1) - floor(0.75 * (n - 1)))) AS BIGINT)) AS q75,
+  mx AS max
+FROM (SELECT CAST(count(collection_date_parsed) AS BIGINT) AS n, min(collection_date_parsed) AS mn,
+        max(collection_date_parsed) AS mx, list_sort(list(epoch_us(collection_date_parsed))) AS l FROM survey
+      WHERE collection_date_parsed IS NOT NULL) AS d""")
+FILTERED_SPECIES_COUNTS_SQL = with_views(_FILTERED_VIEWS, """
+SELECT species, CAST(count(*) AS BIGINT) AS n FROM filtered WHERE species IS NOT NULL GROUP BY species""")
+FILTERED_DIVERSITY_BY_DEPTH_SQL = with_views(_FILTERED_VIEWS + _ALPHA_VIEWS, """
+SELECT d.sample_id, d.depth_m, a.shannon, a.simpson, a.asv_count
+FROM (SELECT sample_id, min(depth_m) AS depth_m FROM filtered GROUP BY sample_id) AS d
+JOIN alpha a ON d.sample_id = a.sample_id""")
+QUALITY_CHECKS_SQL = with_views(SURVEY_VIEWS, """
+SELECT 'ingestion' AS "check", CAST(count(*) AS DOUBLE) AS value, count(*) > 0 AS passed FROM survey
+UNION ALL SELECT 'image_coverage', count_if(image_available) / greatest(count(*), 1),
+  count_if(image_available) / greatest(count(*), 1) >= 0.2 FROM survey
+UNION ALL SELECT 'asv_coverage', count_if(has_asv) / greatest(count(*), 1),
+  count_if(has_asv) / greatest(count(*), 1) >= 0.8 FROM survey
+UNION ALL SELECT 'geographic_coverage', count_if(has_coordinates) / greatest(count(*), 1),
+  count_if(has_coordinates) / greatest(count(*), 1) >= 0.5 FROM survey""")
+DANGLING_THUMBNAILS_SQL = with_views(SURVEY_VIEWS, """
+SELECT sample_id, thumbnail_path FROM survey
+WHERE image_available AND regexp_extract(thumbnail_path, '[^/]*$') NOT IN (SELECT file_name FROM thumbnails)""")
+ACCEPTANCE_REPORT_SQL = with_views(SURVEY_VIEWS, """
+SELECT total_samples, invalid_samples, valid_fraction, total_samples > 0 AND valid_fraction >= 0.95
+  AS criterion_valid_fraction, true AS unified_exists,
+  (SELECT CAST(count_if(NOT image_available) AS BIGINT) FROM survey) AS missing_images
+FROM (SELECT CAST(count_if(is_valid) AS BIGINT) AS total_samples, CAST(count_if(NOT is_valid) AS BIGINT)
+        AS invalid_samples, CASE WHEN count_if(is_valid) > 0 THEN
+        CAST(round(CAST(count_if(is_valid) AS DECIMAL(20, 0)) / count(*), 3) AS DOUBLE) ELSE 0.0 END
+        AS valid_fraction FROM validated) AS v""")
+ACCEPTANCE_CHECKS_SQL = with_views(SURVEY_VIEWS + [("taxa", RECONCILE_BODY_SQL), ("grid", LOAD_GRID_BODY_SQL)], """
+SELECT 'valid_fraction' AS "check", CASE WHEN f IS NULL THEN 'skip' WHEN f >= 0.95 THEN 'pass' ELSE 'fail' END
+  AS status, f AS value FROM (SELECT count_if(is_valid) / NULLIF(count(*), 0) AS f FROM validated) AS a
+UNION ALL SELECT 'species_match', CASE WHEN f IS NULL THEN 'skip' WHEN f >= 0.9 THEN 'pass' ELSE 'fail' END, f
+  FROM (SELECT count_if(matched) / NULLIF(count(*), 0) AS f FROM taxa) AS b
+UNION ALL SELECT 'image_availability', CASE WHEN f IS NULL THEN 'skip' WHEN f >= 0.2 AND (SELECT count(*) FROM
+  survey WHERE image_available AND regexp_extract(thumbnail_path, '[^/]*$') NOT IN (SELECT file_name FROM thumbnails))
+  = 0 THEN 'pass' ELSE 'fail' END, f
+  FROM (SELECT count_if(image_available) / NULLIF(count(*), 0) AS f FROM survey) AS c
+UNION ALL SELECT 'grid_loaded', CASE WHEN f >= 1 THEN 'pass' ELSE 'fail' END, f
+  FROM (SELECT CAST(count(DISTINCT variable) AS DOUBLE) AS f FROM grid) AS d""")
+EXPORT_CSV_SQL = with_views(_FILTERED_VIEWS, "SELECT * EXCLUDE (asv_counts) FROM filtered")
+EXPORT_JSON_SQL = with_views(_FILTERED_VIEWS, "SELECT * FROM filtered")
+_PNG_W = "CAST(('0x' || hex(content[17:20])) AS BIGINT)"
+_PNG_H = "CAST(('0x' || hex(content[21:24])) AS BIGINT)"
+MAKE_THUMBNAILS_SQL = f"""
+SELECT file_name, ok, CAST(CASE WHEN ok THEN tw END AS INTEGER) AS width,
+  CAST(CASE WHEN ok THEN th END AS INTEGER) AS height FROM (
+  SELECT file_name, ok,
+    CASE WHEN w <= 400 AND h <= 400 THEN w WHEN w > h THEN 400
+         ELSE greatest(1, CASE WHEN abs(w / h - floor(400.0 * w / h) / 400) <= abs(w / h - ceil(400.0 * w / h) / 400)
+                          THEN floor(400.0 * w / h) ELSE ceil(400.0 * w / h) END) END AS tw,
+    CASE WHEN w <= 400 AND h <= 400 THEN h WHEN w <= h THEN 400
+         ELSE greatest(1, CASE WHEN floor(400.0 * h / w) > 0 AND abs(w / h - 400 / floor(400.0 * h / w))
+                               <= abs(w / h - 400 / ceil(400.0 * h / w))
+                          THEN floor(400.0 * h / w) ELSE ceil(400.0 * h / w) END) END AS th
+  FROM (SELECT regexp_extract(path, '[^/]*$') AS file_name, {DECODABLE_SQL} AS ok,
+          CASE WHEN {DECODABLE_SQL} THEN {_PNG_W} END::DOUBLE AS w, CASE WHEN {DECODABLE_SQL} THEN {_PNG_H} END::DOUBLE AS h
+        FROM image_files
+        WHERE regexp_extract(path, '[^/]*$') NOT IN (SELECT file_name FROM thumbnail_index WHERE file_name IS NOT NULL))
+  AS p) AS s"""
