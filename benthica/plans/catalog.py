@@ -36,6 +36,8 @@ from benthica.operators.integration import ORDER_COLUMNS, SURVEY_VIEWS
 from benthica.operators.taxa import RECONCILE_BODY_SQL
 from benthica.operators.validation import VALIDATE_SAMPLES_SQL, VALIDATED_VIEWS
 from benthica.sqlref import with_views
+from benthica.streaming import ingest as ingest_stream
+from benthica.streaming import thumbnails as thumbnail_streams
 
 # Example parameters of the parameterised queries.
 EXAMPLE_SPECIES_COUNT = 3
@@ -496,6 +498,23 @@ def export_json(spark: SparkSession, d: str) -> DataFrame:
     return read_json(spark, folder, EXPORT_SCHEMA + ", asv_counts map<string,bigint>")
 
 
+# Streams ------------------------------------------------------------------------------
+
+def ingest_samples_stream(spark: SparkSession, d: str) -> DataFrame:
+    """The sample sheet ingested as a stream of arriving files, from a new checkpoint."""
+    out = fresh_folder(spark, d, "ingest_stream")
+    ingest_stream.run_ingest_stream(spark, d, read_table(spark, d, IMAGES), out, glob=f"{SAMPLES}.parquet")
+    return ingest_stream.ingested_rows(spark, out)
+
+
+def thumbnail_stream(spark: SparkSession, d: str) -> DataFrame:
+    """Thumbnails made as the photo listing arrives as a stream, from a new checkpoint."""
+    out = fresh_folder(spark, d, "thumbnail_stream")
+    thumbnail_streams.run_thumbnail_stream(spark, d, read_table(spark, d, THUMBNAILS), out,
+                                           glob=f"{IMAGES}.parquet")
+    return thumbnail_streams.stream_results(spark, out)
+
+
 # Reference SQL ------------------------------------------------------------------------
 # What each query returns, over the input tables as views under their own
 # names, with the example parameters above.
