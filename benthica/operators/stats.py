@@ -255,8 +255,9 @@ def _pearson(n: Column, sa, sb, saa, sbb, sab) -> Column:
 
 def _numeric_pairs(df: DataFrame, numeric: list[str], shift: dict[str, float]) -> DataFrame:
     aggs, pairs = [], []
-    for i, a in enumerate(numeric):
-        for b in numeric[i:]:
+    ordered = sorted(numeric)
+    for i, a in enumerate(ordered):
+        for b in ordered[i:]:
             both = F.col(a).isNotNull() & F.col(b).isNotNull()
             x, y = F.col(a) - shift[a], F.col(b) - shift[b]
             key = f"{a}\u0001{b}"
