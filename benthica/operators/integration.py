@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 from benthica.functions.parse import as_double, as_timestamp
 from benthica.functions.text import basename
@@ -69,9 +70,10 @@ def integrate_samples(valid: DataFrame, clean: DataFrame, made: DataFrame) -> Da
 def survey_view(unified: DataFrame) -> DataFrame:
     """The unified table typed again, with presence flags; the survey view.
 
-    Numbers stored as text are parsed, the collection date is parsed again
-    from its text, ``has_coordinates`` is recomputed, and absent flags take
-    their defaults. Extra columns follow the survey columns unchanged.
+    Numbers stored as text are parsed, the collection date is parsed from its
+    text unless a typed parsed date is stored, ``has_coordinates`` is
+    recomputed, and absent flags take their defaults. Extra columns follow
+    the survey columns unchanged.
     """
     types = {f.name: f.dataType for f in unified.schema.fields}
 
@@ -81,7 +83,11 @@ def survey_view(unified: DataFrame) -> DataFrame:
     cols = {name: stored(name, "string") for name in SURVEY_COLUMNS}
     for name in NUMERIC_COLUMNS:
         cols[name] = as_double(F.col(name), types[name]) if name in types else F.lit(None).cast("double")
-    cols["collection_date_parsed"] = as_timestamp(F.col("collection_date"), types["collection_date"])
+    # A parsed date stored by this library was derived from the same text by
+    # the same rule; keeping it lets date filters reach the Parquet scan.
+    stored_date = types.get("collection_date_parsed")
+    cols["collection_date_parsed"] = (F.col("collection_date_parsed") if isinstance(stored_date, TimestampNTZType)
+                                      else as_timestamp(F.col("collection_date"), types["collection_date"]))
     cols["has_coordinates"] = cols["latitude"].isNotNull() & cols["longitude"].isNotNull()
     cols["image_available"] = F.coalesce(stored("image_available", "boolean").cast("boolean"),
                                          F.lit(False))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from benthica.operators.taxa import MATCH_THRESHOLD
-from benthica.operators.validation import DEFAULT_THRESHOLD, REASONS
+from benthica.operators.validation import DEFAULT_THRESHOLD, REASONS, reason_flags
 
 IMAGE_THRESHOLD = 0.2
 GRID_THRESHOLD = 1
@@ -24,11 +24,11 @@ def runtime_description(spark: SparkSession) -> str:
 
 def provenance_record(validated: DataFrame, job: str, runtime: str) -> DataFrame:
     """One row: job, UTC run time, runtime versions, totals and rows per reason."""
-    has = {r: F.array_contains(F.split(F.col("invalid_reasons"), ";"), r) for r in REASONS}
-    agg = validated.agg(F.count(F.lit(1)).alias("total_rows"),
-                        F.count_if(F.col("is_valid")).alias("valid_rows"),
-                        F.count_if(~F.col("is_valid")).alias("invalid_rows"),
-                        *[F.count_if(c).alias(f"_r_{r}") for r, c in has.items()])
+    flags = reason_flags(validated.select("invalid_reasons", "is_valid"))
+    agg = flags.agg(F.count(F.lit(1)).alias("total_rows"),
+                    F.count_if(F.col("is_valid")).alias("valid_rows"),
+                    F.count_if(~F.col("is_valid")).alias("invalid_rows"),
+                    *[F.count_if(F.col(f"_has_{r}")).alias(f"_r_{r}") for r in REASONS])
     entries = F.array(*[F.struct(F.lit(r).alias("key"), F.col(f"_r_{r}").alias("value")) for r in REASONS])
     occurring = F.filter(entries, lambda e: e["value"] > 0)
     return agg.select(F.lit(job).alias("job"), F.current_timestamp().alias("run_at"),

@@ -55,10 +55,15 @@ def _with_image_flag(df: DataFrame, names: DataFrame | None) -> DataFrame:
         .drop("_image_key", "_image_name", "_image_found")
 
 
-def flag_duplicates(df: DataFrame, key: str = "sample_id", out: str = "_duplicate") -> DataFrame:
-    """Adds ``out``: whether the key occurs on more than one row (all nulls equal)."""
-    repeated = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-                .where(F.col("_rows") > 1)
+def flag_duplicates(df: DataFrame, key: str = "sample_id", out: str = "_duplicate",
+                    counted: DataFrame | None = None) -> DataFrame:
+    """Adds ``out``: whether the key occurs on more than one row (all nulls equal).
+
+    Keys are counted over ``counted`` (default ``df``); passing the rows before
+    any join lets the count read only the key column.
+    """
+    repeated = ((counted if counted is not None else df).select(key).groupBy(key)
+                .agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > 1)
                 .select(F.col(key).alias("_repeated_key"), F.lit(True).alias("_repeated")))
     joined = df.join(repeated, F.col(key).eqNullSafe(F.col("_repeated_key")), "left")
     return joined.withColumn(out, F.coalesce(F.col("_repeated"), F.lit(False))) \
@@ -104,7 +109,7 @@ def validate_samples(clean: DataFrame, images: DataFrame | None = None,
     """
     columns = clean.columns
     names = image_names(images) if images is not None else None
-    df = flag_duplicates(_with_image_flag(clean, names), key)
+    df = flag_duplicates(_with_image_flag(clean, names), key, counted=clean)
     reasons, valid = collect_reasons(sample_rules(check_images=images is not None))
     return df.select(*columns, "image_available",
                      reasons.alias("invalid_reasons"), valid.alias("is_valid"))
@@ -129,8 +134,10 @@ def validation_summary(validated: DataFrame) -> DataFrame:
     )
 
 
-def _has_reason(reason: str) -> Column:
-    return F.array_contains(F.split(F.col("invalid_reasons"), ";"), reason)
+def reason_flags(validated: DataFrame, reasons: tuple[str, ...] = REASONS) -> DataFrame:
+    """One boolean column per reason, from a single split of ``invalid_reasons``."""
+    split = validated.select("*", F.split(F.col("invalid_reasons"), ";", -1).alias("_reasons"))
+    return split.select("*", *[F.array_contains(F.col("_reasons"), r).alias(f"_has_{r}") for r in reasons])
 
 
 def reason_counts(validated: DataFrame, reasons: tuple[str, ...] = REASONS) -> DataFrame:
@@ -139,7 +146,8 @@ def reason_counts(validated: DataFrame, reasons: tuple[str, ...] = REASONS) -> D
     One aggregation pass counts every reason at once; the one-row result is
     then turned into one row per reason.
     """
-    wide = validated.agg(*[F.count_if(_has_reason(r)).alias(r) for r in reasons])
+    wide = reason_flags(validated.select("invalid_reasons"), reasons).agg(
+        *[F.count_if(F.col(f"_has_{r}")).alias(r) for r in reasons])
     long = wide.unpivot([], list(reasons), "reason", "n")
     return long.where(F.col("n") > 0)
 

@@ -94,3 +94,22 @@ def test_pipeline_twice_gives_same_tables_and_no_new_thumbnails(spark, sf0001, s
     assert spark.read.parquet(f"{scratch}/integrate/thumbnail_store").count() == store
     names = spark.read.parquet(f"{scratch}/integrate/thumbnail_store").select("file_name")
     assert names.distinct().count() == names.count()
+
+
+def test_sheet_and_matrix_readers(spark, scratch):
+    from benthica.operators.abundance import clean_counts, variant_taxonomy
+    from benthica.sources.files import read_counts, read_samples
+    # A made-up sheet: a quoted comma, a doubled quote, a line break and empty cells.
+    with open(f"{scratch}/sheet.csv", "w", encoding="utf-8") as f:
+        f.write('sample_id,collection_date,remarks\n"SMP-1",2023-01-01,"a, b"\n'
+                'SMP-2,,"say ""hi""\nnext line"\nSMP-3,"",\n')
+    rows = read_samples(spark, f"{scratch}/sheet.csv").orderBy("sample_id").collect()
+    assert [r["remarks"] for r in rows] == ["a, b", 'say "hi"\nnext line', None]
+    assert rows[1]["collection_date"] is None and rows[2]["collection_date"] == ""
+    with open(f"{scratch}/matrix.tsv", "w", encoding="utf-8") as f:
+        f.write("sample_id\tASV1\tASV2\ntaxonomy\tPhylumA\t\nS1\t3\t\nS2\t1.5\tx\n")
+    long = read_counts(spark, f"{scratch}/matrix.tsv")
+    assert {r["asv_id"]: r["taxon"] for r in variant_taxonomy(long).collect()} == {"ASV1": "PhylumA", "ASV2": None}
+    got = sorted((r["sample_id"], r["asv_id"], r["abundance"]) for r in clean_counts(long).collect())
+    assert got == [("S1", "ASV1", 3), ("S1", "ASV2", 0), ("S2", "ASV1", 1), ("S2", "ASV2", 0)]
+    assert read_counts(spark, f"{scratch}/missing.tsv", optional=True) is None
