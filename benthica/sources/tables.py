@@ -2,6 +2,14 @@
 
 A table folder holds one Parquet dataset per table, named ``<table>.parquet``.
 Readers return lazy DataFrames, so column pruning and filters reach the scan.
+
+A table stored as a single small file gives a single scan task, and every
+narrow step after it (text parsing, partial aggregation) would then run on
+one core. When the scan yields fewer partitions than the session's default
+parallelism, the reader spreads the rows by a hash of a few key columns;
+large inputs with many splits are left as they are. For the count table the
+key is the (sample, variant) pair, the very grouping of its first
+aggregation, so that aggregation reuses the spread instead of shuffling again.
 """
 
 from __future__ import annotations
@@ -15,11 +23,29 @@ THUMBNAILS = "thumbnail_index"
 GRID = "env_cells"
 CHECKLIST = "taxon_checklist"
 
+# Hash keys used to spread a table read as too few partitions; photo bytes
+# are never moved this way.
+SPREAD_KEYS: dict[str, tuple[str, ...]] = {
+    SAMPLES: ("sample_id", "collection_date"),
+    COUNTS: ("sample_id", "asv_id"),
+    GRID: ("lat", "lon"),
+}
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """``df`` hash-partitioned on ``keys`` when it has fewer partitions than the cluster has cores."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if not keys or df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *keys)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One stored table of the folder ``tables_dir``."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    df = spark.read.parquet(table_path(tables_dir, name))
+    keys = tuple(k for k in SPREAD_KEYS.get(name, ()) if k in df.columns)
+    return spread(df, keys)
