@@ -211,30 +211,43 @@ def thumbnail_size(width: int, height: int, box: tuple[int, int] = (400, 400)) -
     return bw, new_h
 
 
-def _box_sums(a: np.ndarray, width: int, height: int) -> tuple[np.ndarray, int]:
-    """Sums over equal boxes of an (h, w, c) array; the ragged edge is left out."""
-    h, w = a.shape[:2]
+def _box_sums(a: np.ndarray, width: int, height: int, top: int = 255) -> tuple[np.ndarray, int]:
+    """Sums over equal boxes of an (h, w, c) array; the ragged edge is left out.
+
+    Rows are summed first, then columns, each over a plain reshape, with the
+    narrowest integer type that cannot overflow for values up to ``top``.
+    """
+    h, w, c = a.shape
     fy, fx = h // height, w // width
-    block = a[:height * fy, :width * fx].reshape(height, fy, width, fx, a.shape[2])
-    return block.sum(axis=(1, 3), dtype=np.uint32), fy * fx
+    first = np.uint16 if fy * top < 2 ** 16 else np.uint32
+    rows = a[:height * fy, :width * fx].reshape(height, fy, width * fx, c).sum(axis=1, dtype=first)
+    return rows.reshape(height, width, fx, c).sum(axis=2, dtype=np.uint32), fy * fx
 
 
 def thumbnail_pixels(image: Decoded, width: int, height: int, palette_limit: int = 16) -> np.ndarray:
     """The image shrunk to (height, width) by averaging equal boxes of pixels.
 
     Small palettes are averaged in index space: the share of each colour in a
-    box weights its palette entry, so the full-size colour image is never built.
+    box weights its palette entry, so the full-size colour image is never
+    built; the last colour's share is what the others leave.
     """
     if (image.width, image.height) == (width, height):
         return image.rgb()
     if image.palette is not None and len(image.palette) <= palette_limit:
         index = image.samples
         colours = np.unique(index)
+        palette = image.palette.astype(np.float64)
         total = np.zeros((height, width, 3), np.float64)
+        covered = None
         area = 1
-        for colour in colours:
-            sums, area = _box_sums((index == colour).view(np.uint8), width, height)
-            total += sums * image.palette[colour].astype(np.float64)
+        for colour in colours[:-1]:
+            sums, area = _box_sums((index == colour).view(np.uint8), width, height, top=1)
+            total += sums * palette[colour]
+            covered = sums if covered is None else covered + sums
+        if covered is None:
+            area = (image.height // height) * (image.width // width)
+            covered = np.zeros((height, width, 1), np.uint32)
+        total += (area - covered) * palette[colours[-1]]
         return np.rint(total / area).astype(np.uint8)
     sums, area = _box_sums(image.rgb(), width, height)
     return ((sums + area // 2) // area).astype(np.uint8)
