@@ -8,7 +8,7 @@ statistic is then a ``groupBy`` on the variable, with partial aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from benthica.sqlref import with_views
@@ -69,8 +69,9 @@ def grid_slice(grid: DataFrame, variable: str | None = None, time_index: int = 0
             return grid.where(F.lit(False))
     rows = grid.where(F.col("variable") == variable)
     times = (cells if cells is not None else grid).select("time").where(F.col("time").isNotNull()).distinct()
-    picked = times.withColumn("_pos", F.row_number().over(Window.orderBy("time")) - 1) \
-        .where(F.col("_pos") == time_index).select(F.col("time").cast("timestamp_ntz").alias("_t"))
+    # The time_index-th distinct time: a sorted offset and limit of one row.
+    picked = times.orderBy("time").offset(time_index).limit(1) \
+        .select(F.col("time").cast("timestamp_ntz").alias("_t"))
     static = rows.where(F.col("time").isNull())
     timed = rows.where(F.col("time").isNotNull()).join(F.broadcast(picked), F.col("time") == F.col("_t"),
                                                        "left_semi")
