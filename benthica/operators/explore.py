@@ -6,9 +6,10 @@ A filter spec compiles to one boolean ``Column``: the filters become a single
 
 Ordering uses a total order (the chosen key, then sample_id, then the other
 columns) so that row numbers, pages and "first" rows do not depend on
-partitioning. Numbering is a global sort: Spark range-partitions the rows by
-the sort key, so no single task sees them all; a page is then the rows whose
-number falls in its range.
+partitioning. Numbering every row is a range-partitioned global sort with
+per-partition offsets (``number_rows``), never a one-task window. A page, a
+first row or the map's first 2,000 rows is a sorted limit: each task keeps
+only its best ``offset + size`` rows before they are merged.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from benthica.operators.integration import ORDER_COLUMNS
+from benthica.workspace import checkpointed
 
 SORT_KEYS = ("sample_id", "species", "collection_date", "depth_m")
 PAGE_SIZES = (25, 50, 100, 200)
@@ -183,7 +185,7 @@ def number_rows(df: DataFrame, order: list[Column], out: str = "position") -> Da
     tagged rows come from the same materialised partitioning. The counts (one
     row per partition) are turned into offsets and broadcast back.
     """
-    tagged = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    tagged = checkpointed(df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("_mid"), 33)
     sizes = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
+from benthica.workspace import checkpointed
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -41,7 +42,7 @@ def running_total(df: DataFrame, order: list[Column], weight: Column, out: str =
     sorted_rows = df.orderBy(*order).withColumn("_w", weight.cast("bigint")) \
         .withColumn("_pid", F.spark_partition_id())
     schema = StructType(sorted_rows.schema.fields + [StructField("_local_end", LongType())])
-    tagged = sorted_rows.mapInArrow(_local_totals, schema).checkpoint(eager=True)
+    tagged = checkpointed(sorted_rows.mapInArrow(_local_totals, schema))
     sizes = tagged.groupBy("_pid").agg(F.max("_local_end").alias("_size"))
     offsets = sizes.select("_pid", F.coalesce(F.sum("_size").over(
         Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from benthica.operators.abundance import HISTOGRAM_BINS, equal_width_histogram
 from benthica.operators.ranking import QUARTILES, exact_quantiles
+from benthica.workspace import checkpointed
 
 NUMERIC_COLUMNS: tuple[str, ...] = ("latitude", "longitude", "depth_m", "env_temperature")
 TOP_SPECIES = 10
@@ -176,7 +177,7 @@ def _all_columns(df: DataFrame, variants: DataFrame | None, numeric: tuple[str,
 def describe_columns(df: DataFrame, variants: DataFrame | None = None,
                      numeric: tuple[str, ...] = NUMERIC_COLUMNS) -> DataFrame:
     """Per numeric column: count, mean, sample std, min, exact interpolated quartiles, max."""
-    values = column_values(df, variants, numeric).checkpoint(eager=True)
+    values = checkpointed(column_values(df, variants, numeric))
     moments = _moments(values)
     quantiles = exact_quantiles(values, "column", "value", "c")
     interpolated = quantiles.select("column", "q", (F.col("lo_value") + (F.col("hi_value") - F.col("lo_value"))
@@ -203,7 +204,7 @@ def describe_columns_approx(df: DataFrame, variants: DataFrame | None = None,
     are picked by rank from the weighted (value, count) table, where the
     zeros are a single row.
     """
-    values = column_values(df, variants, numeric).checkpoint(eager=True)
+    values = checkpointed(column_values(df, variants, numeric))
     moments = _moments(values)
     present = [c for c in numeric if c in df.columns]
     raw = df.select(*[F.col(c).cast("double").alias(c) for c in present]) \

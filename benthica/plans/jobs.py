@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,6 +82,18 @@ class IntegrationPaths:
         return f"{self.root}/thumbnail_runs/{uuid.uuid4().hex[:12]}"
 
 
+def run_together(steps: list[Callable[[], object]]) -> list[object]:
+    """Runs independent Spark actions as concurrent jobs and returns their results in order.
+
+    Each output of a job reads the same written stage, so they need not wait
+    for one another; Spark schedules their tasks side by side. Every step is
+    allowed to finish before the first failure, if any, is raised.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
+        futures = [pool.submit(step) for step in steps]
+    return [f.result() for f in futures]
+
+
 def run_ingest(spark: SparkSession, raw: DataFrame, images: DataFrame, counts: DataFrame | None,
                out_root: str, checklist: DataFrame | None = None, enforce_gate: bool = False,
                threshold: float = validation.DEFAULT_THRESHOLD, table: str | None = DEFAULT_TABLE,
@@ -96,17 +110,19 @@ def run_ingest(spark: SparkSession, raw: DataFrame, images: DataFrame, counts: D
     write_parquet(validated, paths.validated)
     stage = spark.read.parquet(paths.validated)
     valid, invalid = validation.split_valid(stage)
-    write_csv(valid, paths.valid_csv)
-    write_csv(invalid, paths.quarantine_csv)
+    record = reports.provenance_record(stage, job, reports.runtime_description(spark))
+    steps = [lambda: write_csv(valid, paths.valid_csv),
+             lambda: write_csv(invalid, paths.quarantine_csv),
+             lambda: write_report(record, paths.provenance),
+             lambda: validation.acceptance_gate(stage, threshold).first()]
     if table:
-        write_table(valid, table, paths.table)
-    write_report(reports.provenance_record(stage, job, reports.runtime_description(spark)), paths.provenance)
+        steps.append(lambda: write_table(valid, table, paths.table))
     if counts is not None:
-        shared = validation.shared_samples(valid, counts)
-        write_report(shared.agg(F.count(F.lit(1)).alias("shared_samples")), paths.overlap)
+        shared = validation.shared_samples(valid, counts).agg(F.count(F.lit(1)).alias("shared_samples"))
+        steps.append(lambda: write_report(shared, paths.overlap))
     if checklist is not None:
-        write_report(taxa.reconcile_taxa(valid, checklist), paths.taxon_map)
-    gate = validation.acceptance_gate(stage, threshold).first()
+        steps.append(lambda: write_report(taxa.reconcile_taxa(valid, checklist), paths.taxon_map))
+    gate = run_together(steps)[3]
     log.info("ingest: %s of %s rows valid", gate["valid_rows"], gate["total_rows"])
     validation.enforce_gate(gate, enforce_gate)
     return stage

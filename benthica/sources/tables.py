@@ -14,6 +14,7 @@ aggregation, so that aggregation reuses the spread instead of shuffling again.
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 
 SAMPLES = "survey_samples"
@@ -38,10 +39,15 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def spread(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """``df`` hash-partitioned on ``keys`` when it has fewer partitions than the cluster has cores."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if not keys or df.rdd.getNumPartitions() >= target:
+    if not keys:
         return df
-    return df.repartition(target, *keys)
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except (AttributeError, PySparkNotImplementedError):
+        # A session without a local context (Spark Connect) cannot tell; leave the input as is.
+        return df
+    return df if partitions >= target else df.repartition(target, *keys)
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

@@ -32,6 +32,14 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written to the shared checkpoint folder, its lineage cut."""
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_root(spark))
+    return df.checkpoint(eager=True)
+
+
 def workspace(spark: SparkSession, tables_dir: str) -> str:
     """The folder holding everything derived from the tables in ``tables_dir``."""
     key = hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
