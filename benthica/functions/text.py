@@ -51,3 +51,15 @@ def trim_ws(c: Column) -> Column:
 def basename(c: Column) -> Column:
     """The part of a path after its last '/', or the whole text without one."""
     return F.substring_index(c, "/", -1)
+
+
+def image_join_key(image_ref: Column, *row: Column) -> Column:
+    """The file-name join key of an image reference, spread when the reference is null.
+
+    Most rows have no image; as a join key their nulls would all hash to one
+    task. A null reference gets instead a text that no file name can equal (it
+    starts with a NUL character), made from a hash of the row so that the rows
+    spread over all tasks and land in the same place on a retry.
+    """
+    salt = F.concat(F.lit("\u0000"), F.xxhash64(*row).cast("string"))
+    return F.coalesce(basename(image_ref), salt)

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from benthica.functions.text import WHITESPACE, basename, is_blank
+from benthica.functions.text import WHITESPACE, basename, image_join_key, is_blank
 from benthica.operators.cleaning import CLEAN_SAMPLES_SQL
 from benthica.sqlref import with_views
 
@@ -45,7 +45,7 @@ def image_names(images: DataFrame, path_col: str = "path") -> DataFrame:
 
 
 def _with_image_flag(df: DataFrame, names: DataFrame | None) -> DataFrame:
-    key = basename(F.col("image_ref"))
+    key = image_join_key(F.col("image_ref"), *[F.col(c) for c in df.columns])
     if names is None:
         return df.withColumn("image_available", F.lit(False))
     found = names.select(F.col("file_name").alias("_image_name"), F.lit(True).alias("_image_found"))

@@ -29,6 +29,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from benthica.functions.text import image_join_key
 from benthica.operators.cleaning import clean_samples
 from benthica.operators.validation import collect_reasons, image_names, sample_rules
 from benthica.sinks.files import CSV_WRITE_OPTIONS, read_csv
@@ -50,7 +51,8 @@ def _checked_rows(batch: DataFrame, names: DataFrame) -> DataFrame:
     """Cleaned rows with image availability and the image test, before the duplicate rule."""
     clean = clean_samples(batch)
     found = names.select(F.col("file_name").alias("_image_name"), F.lit(True).alias("_image_found"))
-    return clean.join(found, F.substring_index("image_ref", "/", -1) == F.col("_image_name"), "left") \
+    key = image_join_key(F.col("image_ref"), *[F.col(c) for c in clean.columns])
+    return clean.join(found, key == F.col("_image_name"), "left") \
         .withColumn("image_available", F.coalesce(F.col("_image_found"), F.lit(False))) \
         .drop("_image_name", "_image_found")
 

@@ -133,3 +133,20 @@ def test_histogram_closes_last_bin(spark):
     assert bins == {1: 2, 2: 2, 3: 1, 5: 1}
     same = spark.createDataFrame([(2.0,), (2.0,)], "depth_m double")
     assert [(r["bin"], r["n"]) for r in stats.depth_histogram(same).collect()] == [(1, 2)]
+
+
+def test_approximate_quartiles_are_values_within_rank_bounds(spark):
+    rng = np.random.default_rng(3)
+    depths = [float(v) for v in rng.integers(0, 300, 500)]
+    counts = [{"ASV1": int(v)} if v else {} for v in rng.integers(0, 3, 500)]
+    df = survey_rows(spark, [(f"s{i}", None, None, d, None, c) for i, (d, c) in enumerate(zip(depths, counts))])
+    names = spark.createDataFrame([("ASV1",)], "column string")
+    rows = {r["column"]: r for r in stats.describe_columns_approx(df, names).collect()}
+    for column, values in (("depth_m", depths), ("ASV1", [float(c.get("ASV1", 0)) for c in counts])):
+        ordered = sorted(values)
+        row = rows[column]
+        assert row["min"] <= row["q25"] <= row["q50"] <= row["q75"] <= row["max"]
+        for q, name in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75")):
+            assert row[name] in ordered
+            ranks = [i for i, v in enumerate(ordered) if v == row[name]]
+            assert min(abs(r - q * len(ordered)) for r in ranks) <= max(1, 0.01 * len(ordered))
