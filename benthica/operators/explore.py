@@ -109,7 +109,9 @@ def spec_predicate(spec: FilterSpec) -> Column | None:
 
 
 def _keep(df: DataFrame, predicate: Column | None) -> DataFrame:
-    return df if predicate is None else df.where(F.coalesce(predicate, F.lit(False)))
+    # ``where`` already drops rows whose predicate is null; wrapping it in
+    # coalesce(..., false) would hide the comparisons from Parquet pushdown.
+    return df if predicate is None else df.where(predicate)
 
 
 def _check_pattern(df: DataFrame, pattern: str) -> None:

@@ -322,7 +322,8 @@ def _pair_sums(keys: np.ndarray, vals: np.ndarray, lengths: np.ndarray):
     block_start = np.repeat(np.cumsum(span) - span, span)
     right = np.repeat(offsets[:-1][row_of], span) + (np.arange(left.size) - block_start)
     a, b = codes[left], codes[right]
-    keep = names[a] <= names[b]
+    # Names come sorted from np.unique, so comparing codes orders the names.
+    keep = a <= b
     pair = a[keep].astype(np.int64) * names.size + b[keep]
     uniq, inverse = np.unique(pair, return_inverse=True)
     sums = np.bincount(inverse, weights=vals[left[keep]] * vals[right[keep]])
