@@ -148,6 +148,32 @@ def equal_width_histogram(df: DataFrame, value_col: str, group_col: str,
         "n")
 
 
+def phylum_abundance(clean: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """Reads, samples and variants per phylum over the positive counts.
+
+    Returns (taxon, reads, samples, variants, percent_reads). A variant with
+    no taxon (no marker row, or an empty one) counts under a null taxon.
+    The taxonomy has one row per variant, so the planner broadcasts it when
+    its measured size is under the broadcast threshold and otherwise joins
+    by variant, with adaptive skew splitting for a variant that holds many
+    rows. Samples are counted as rows of a (taxon, sample) aggregate, so a
+    phylum holding most reads is still spread over its samples; the last
+    step combines partial sums per task. Variants are counted from the
+    distinct variant ids, joined to the taxonomy after that reduction.
+    """
+    positive = _positive(clean)
+    per_sample = positive.join(taxonomy, "asv_id", "left") \
+        .groupBy("taxon", "sample_id").agg(F.sum("abundance").alias("_reads"))
+    per_taxon = per_sample.groupBy("taxon").agg(
+        F.sum("_reads").cast("bigint").alias("reads"), F.count(F.lit(1)).alias("samples"))
+    variants = positive.select("asv_id").distinct().join(taxonomy, "asv_id", "left") \
+        .groupBy("taxon").agg(F.count(F.lit(1)).alias("variants"))
+    # One row per phylum here, so the share of all reads is a window over a small table.
+    share = 100.0 * F.col("reads") / F.sum("reads").over(Window.partitionBy())
+    return per_taxon.join(variants, per_taxon["taxon"].eqNullSafe(variants["taxon"])) \
+        .select(per_taxon["taxon"], "reads", "samples", "variants", share.alias("percent_reads"))
+
+
 def diversity_histograms(diversity: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Shannon and Simpson distributions across samples, in equal-width bins."""
     long = diversity.unpivot(["sample_id"], ["shannon", "simpson"], "metric", "value")
@@ -222,3 +248,12 @@ DIVERSITY_HISTOGRAMS_SQL = with_views(
      ("metrics", "SELECT 'shannon' AS metric, shannon AS value FROM alpha "
                  "UNION ALL SELECT 'simpson', simpson FROM alpha")],
     histogram_sql("metrics", "value", "metric", HISTOGRAM_BINS))
+
+PHYLUM_ABUNDANCE_SQL = with_views(
+    [("clean_counts", CLEAN_COUNTS_SQL), ("variant_taxonomy", VARIANT_TAXONOMY_SQL)], """
+SELECT taxon, CAST(sum(abundance) AS BIGINT) AS reads, count(DISTINCT sample_id) AS samples,
+  count(DISTINCT asv_id) AS variants,
+  100.0 * sum(abundance) / sum(sum(abundance)) OVER () AS percent_reads
+FROM clean_counts c LEFT JOIN variant_taxonomy t USING (asv_id)
+WHERE abundance > 0
+GROUP BY taxon""")

@@ -190,6 +190,11 @@ def variant_taxonomy(spark: SparkSession, d: str) -> DataFrame:
     return abundance.variant_taxonomy(read_table(spark, d, COUNTS))
 
 
+def phylum_abundance(spark: SparkSession, d: str) -> DataFrame:
+    counts = read_table(spark, d, COUNTS)
+    return abundance.phylum_abundance(abundance.clean_counts(counts), abundance.variant_taxonomy(counts))
+
+
 def clean_counts(spark: SparkSession, d: str) -> DataFrame:
     return _clean_counts(spark, d)
 

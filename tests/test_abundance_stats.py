@@ -32,6 +32,20 @@ def test_taxonomy_row(spark):
     assert got == {"A1": "Alpha", "A2": None}
 
 
+def test_phylum_abundance_against_a_hand_count(spark):
+    # A2 has an empty taxon and A4 no marker row: both count under a null taxon.
+    # Zero and negative counts, unparsable cells and repeated cells are included.
+    rows = [("taxonomy", "A1", "Pa"), ("taxonomy", "A2", ""), ("taxonomy", "A3", "Pa"), ("taxonomy", "A5", "Pb"),
+            ("s1", "A1", "4"), ("s1", "A1", "6"), ("s1", "A3", "5"), ("s1", "A2", "2"),
+            ("s2", "A1", "1"), ("s2", "A4", "3"), ("s2", "A5", "0"), ("s3", "A5", "-1"), ("s3", "A3", "x"),
+            (None, "A5", "9")]
+    counts = counts_df(spark, rows)
+    got = {r["taxon"]: (r["reads"], r["samples"], r["variants"], round(r["percent_reads"], 6))
+           for r in abundance.phylum_abundance(abundance.clean_counts(counts),
+                                               abundance.variant_taxonomy(counts)).collect()}
+    assert got == {"Pa": (16, 2, 2, round(1600 / 21, 6)), None: (5, 2, 2, round(500 / 21, 6))}
+
+
 def test_diversity_laws_on_hand_cases(spark):
     rows = [("one", "A1", "7"), ("eq", "A1", "5"), ("eq", "A2", "5"), ("eq", "A3", "5"), ("eq", "A4", "5"),
             ("zero", "A1", "0"), ("neg", "A1", "-3")]

@@ -22,6 +22,7 @@ CASES = {
     "ingest_samples": catalog.INGEST_SAMPLES_SQL,
     "variant_taxonomy": abundance.VARIANT_TAXONOMY_SQL,
     "clean_counts": abundance.CLEAN_COUNTS_SQL,
+    "phylum_abundance": abundance.PHYLUM_ABUNDANCE_SQL,
     "alpha_diversity": abundance.ALPHA_DIVERSITY_SQL,
     "diversity_by_depth": abundance.DIVERSITY_BY_DEPTH_SQL,
     "top_variants": abundance.TOP_VARIANTS_SQL,
