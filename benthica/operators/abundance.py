@@ -125,6 +125,23 @@ def diversity_by_depth(valid: DataFrame, diversity: DataFrame) -> DataFrame:
         "sample_id", "depth_m", "shannon", "simpson", "asv_count", "total_count")
 
 
+def species_diversity(valid: DataFrame, diversity: DataFrame) -> DataFrame:
+    """Per species: valid rows with counts, and mean, min and max Shannon and Simpson.
+
+    Rows are weighted as in ``diversity_by_depth`` (an id on m rows counts m
+    times). Valid rows are first reduced to (sample, species, rows), so an id
+    repeated on many rows joins as one row, and the per-species step combines
+    partial sums per task, so one species holding most rows is no hot task.
+    """
+    keyed = valid.groupBy("sample_id", "species").agg(F.count(F.lit(1)).alias("_rows"))
+    joined = keyed.join(diversity.select("sample_id", "shannon", "simpson"), "sample_id", "inner")
+    metrics = []
+    for m in ("shannon", "simpson"):
+        metrics += [(F.sum(F.col("_rows") * F.col(m)) / F.sum("_rows")).alias(f"mean_{m}"),
+                    F.min(m).alias(f"min_{m}"), F.max(m).alias(f"max_{m}")]
+    return joined.groupBy("species").agg(F.sum("_rows").alias("samples"), *metrics)
+
+
 def equal_width_histogram(df: DataFrame, value_col: str, group_col: str,
                           bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Equal-width bins of ``value_col`` within each group; the last bin is closed.
@@ -257,3 +274,12 @@ SELECT taxon, CAST(sum(abundance) AS BIGINT) AS reads, count(DISTINCT sample_id)
 FROM clean_counts c LEFT JOIN variant_taxonomy t USING (asv_id)
 WHERE abundance > 0
 GROUP BY taxon""")
+
+SPECIES_DIVERSITY_SQL = with_views(
+    VALIDATED_VIEWS + [("clean_counts", CLEAN_COUNTS_SQL), ("alpha", ALPHA_BODY_SQL)], """
+SELECT v.species, count(*) AS samples,
+  avg(a.shannon) AS mean_shannon, min(a.shannon) AS min_shannon, max(a.shannon) AS max_shannon,
+  avg(a.simpson) AS mean_simpson, min(a.simpson) AS min_simpson, max(a.simpson) AS max_simpson
+FROM validated v JOIN alpha a ON v.sample_id = a.sample_id
+WHERE v.is_valid
+GROUP BY v.species""")

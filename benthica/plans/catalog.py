@@ -207,6 +207,10 @@ def diversity_by_depth(spark: SparkSession, d: str) -> DataFrame:
     return abundance.diversity_by_depth(_valid(spark, d), _alpha(spark, d))
 
 
+def species_diversity(spark: SparkSession, d: str) -> DataFrame:
+    return abundance.species_diversity(_valid(spark, d), _alpha(spark, d))
+
+
 def top_variants(spark: SparkSession, d: str) -> DataFrame:
     return _top(spark, d)
 

@@ -46,6 +46,21 @@ def test_phylum_abundance_against_a_hand_count(spark):
     assert got == {"Pa": (16, 2, 2, round(1600 / 21, 6)), None: (5, 2, 2, round(500 / 21, 6))}
 
 
+def test_species_diversity_weights_repeated_ids(spark):
+    # "a" is on two valid rows, "c" has no counts, "d" has a null species.
+    valid = spark.createDataFrame([("a", "Sp1"), ("a", "Sp1"), ("b", "Sp1"), ("c", "Sp2"), ("d", None)],
+                                  "sample_id string, species string")
+    diversity = spark.createDataFrame([("a", 1.0, 0.5), ("b", 0.4, 0.2), ("d", 0.0, 0.0)],
+                                      "sample_id string, shannon double, simpson double")
+    got = {r["species"]: r.asDict() for r in abundance.species_diversity(valid, diversity).collect()}
+    assert set(got) == {"Sp1", None}
+    sp1 = got["Sp1"]
+    assert sp1["samples"] == 3
+    assert sp1["mean_shannon"] == pytest.approx(2.4 / 3) and sp1["mean_simpson"] == pytest.approx(1.2 / 3)
+    assert (sp1["min_shannon"], sp1["max_shannon"], sp1["min_simpson"], sp1["max_simpson"]) == (0.4, 1.0, 0.2, 0.5)
+    assert got[None]["samples"] == 1 and got[None]["mean_shannon"] == 0.0
+
+
 def test_diversity_laws_on_hand_cases(spark):
     rows = [("one", "A1", "7"), ("eq", "A1", "5"), ("eq", "A2", "5"), ("eq", "A3", "5"), ("eq", "A4", "5"),
             ("zero", "A1", "0"), ("neg", "A1", "-3")]

@@ -25,6 +25,7 @@ CASES = {
     "phylum_abundance": abundance.PHYLUM_ABUNDANCE_SQL,
     "alpha_diversity": abundance.ALPHA_DIVERSITY_SQL,
     "diversity_by_depth": abundance.DIVERSITY_BY_DEPTH_SQL,
+    "species_diversity": abundance.SPECIES_DIVERSITY_SQL,
     "top_variants": abundance.TOP_VARIANTS_SQL,
     "relative_abundance": abundance.RELATIVE_ABUNDANCE_SQL,
     "top_variant_stats": abundance.TOP_VARIANT_STATS_SQL,
