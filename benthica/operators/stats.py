@@ -21,6 +21,8 @@ from benthica.workspace import checkpointed
 NUMERIC_COLUMNS: tuple[str, ...] = ("latitude", "longitude", "depth_m", "env_temperature")
 TOP_SPECIES = 10
 APPROX_ACCURACY = 1000
+# Variant pairs made per task when the correlation matrix lists every pair.
+PAIRS_PER_TASK = 2_000_000
 COVERAGE_THRESHOLDS = {"image_coverage": 0.2, "asv_coverage": 0.8, "geographic_coverage": 0.5}
 
 
@@ -368,12 +370,18 @@ def _variant_pairs(with_counts: DataFrame, entries: DataFrame, variants: DataFra
         .groupBy("col_a", "col_b").agg(F.sum("sab").alias("sab"))
     # Every pair of variant columns is a result row, co-occurring or not: the
     # upper triangle of the variant list, generated by index.
-    indexed = per_variant.withColumn("_i", F.row_number().over(Window.orderBy("column")) - 1)
+    # The index is one row per variant; it is numbered once and stored, and
+    # spread by index before the explode, so the k(k+1)/2 pairs are made by
+    # many tasks instead of the one that numbered the variants.
+    indexed = checkpointed(per_variant.withColumn("_i", F.row_number().over(Window.orderBy("column")) - 1))
     k = indexed.count()
-    a = indexed.select(F.col("column").alias("col_a"), F.col("s").alias("sa"), F.col("ss").alias("saa"),
-                       F.explode(F.sequence(F.col("_i"), F.lit(k - 1))).alias("_j")) if k else None
-    if a is None:
+    if not k:
         return None
+    tasks = max(with_counts.sparkSession.sparkContext.defaultParallelism,
+                -(-(k * (k + 1) // 2) // PAIRS_PER_TASK))
+    a = indexed.repartition(tasks, "_i").select(
+        F.col("column").alias("col_a"), F.col("s").alias("sa"), F.col("ss").alias("saa"),
+        F.explode(F.sequence(F.col("_i"), F.lit(k - 1))).alias("_j"))
     b = indexed.select(F.col("_i").alias("_j"), F.col("column").alias("col_b"), F.col("s").alias("sb"),
                        F.col("ss").alias("sbb"))
     pairs = a.join(b, "_j").drop("_j")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from benthica.operators import assets, integration, reports, taxa, validation
 from benthica.operators.abundance import clean_counts
 from benthica.operators.cleaning import clean_samples
-from benthica.sinks.files import write_csv, write_parquet, write_report, write_table
+from benthica.sinks.files import write_csv, write_json, write_parquet, write_report, write_table
 from benthica.workspace import read_parquet_or_none
 
 log = logging.getLogger(__name__)
@@ -121,7 +121,8 @@ def run_ingest(spark: SparkSession, raw: DataFrame, images: DataFrame, counts: D
         shared = validation.shared_samples(valid, counts).agg(F.count(F.lit(1)).alias("shared_samples"))
         steps.append(lambda: write_report(shared, paths.overlap))
     if checklist is not None:
-        steps.append(lambda: write_report(taxa.reconcile_taxa(valid, checklist), paths.taxon_map))
+        # One row per distinct species, so it grows with the data: many part files, not one report.
+        steps.append(lambda: write_json(taxa.reconcile_taxa(valid, checklist), paths.taxon_map))
     gate = run_together(steps)[3]
     log.info("ingest: %s of %s rows valid", gate["valid_rows"], gate["total_rows"])
     validation.enforce_gate(gate, enforce_gate)
