@@ -173,22 +173,24 @@ def phylum_abundance(clean: DataFrame, taxonomy: DataFrame) -> DataFrame:
     The taxonomy has one row per variant, so the planner broadcasts it when
     its measured size is under the broadcast threshold and otherwise joins
     by variant, with adaptive skew splitting for a variant that holds many
-    rows. Samples are counted as rows of a (taxon, sample) aggregate, so a
-    phylum holding most reads is still spread over its samples; the last
-    step combines partial sums per task. Variants are counted from the
-    distinct variant ids, joined to the taxonomy after that reduction.
+    rows. The counts are read and joined once: each tagged row is keyed both
+    by its sample and by its variant, reduced per (taxon, key) with partial
+    sums per task, so a phylum holding most reads is still spread over its
+    samples and variants, and the last step counts those keys per phylum.
     """
-    positive = _positive(clean)
-    per_sample = positive.join(taxonomy, "asv_id", "left") \
-        .groupBy("taxon", "sample_id").agg(F.sum("abundance").alias("_reads"))
-    per_taxon = per_sample.groupBy("taxon").agg(
-        F.sum("_reads").cast("bigint").alias("reads"), F.count(F.lit(1)).alias("samples"))
-    variants = positive.select("asv_id").distinct().join(taxonomy, "asv_id", "left") \
-        .groupBy("taxon").agg(F.count(F.lit(1)).alias("variants"))
+    tagged = _positive(clean).join(taxonomy, "asv_id", "left")
+    keyed = tagged.select("taxon", "abundance", F.explode(F.array(
+        F.struct(F.lit(0).alias("kind"), F.col("sample_id").alias("key")),
+        F.struct(F.lit(1).alias("kind"), F.col("asv_id").alias("key")))).alias("_k"))
+    per_key = keyed.groupBy("taxon", F.col("_k.kind").alias("kind"), F.col("_k.key").alias("key")) \
+        .agg(F.sum("abundance").alias("_reads"))
+    by_sample = F.col("kind") == 0
+    per_taxon = per_key.groupBy("taxon").agg(
+        F.sum(F.when(by_sample, F.col("_reads"))).cast("bigint").alias("reads"),
+        F.count_if(by_sample).alias("samples"), F.count_if(~by_sample).alias("variants"))
     # One row per phylum here, so the share of all reads is a window over a small table.
     share = 100.0 * F.col("reads") / F.sum("reads").over(Window.partitionBy())
-    return per_taxon.join(variants, per_taxon["taxon"].eqNullSafe(variants["taxon"])) \
-        .select(per_taxon["taxon"], "reads", "samples", "variants", share.alias("percent_reads"))
+    return per_taxon.select("taxon", "reads", "samples", "variants", share.alias("percent_reads"))
 
 
 def diversity_histograms(diversity: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
