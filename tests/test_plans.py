@@ -68,3 +68,12 @@ def test_counts_shuffle_once_before_grouping(spark, sf0001):
     text = plan(abundance.clean_counts(read_table(spark, sf0001, "asv_counts")))
     exchanges = nodes(text, "Exchange")
     assert len(exchanges) == 1 and "hashpartitioning(sample_id" in exchanges[0]
+
+
+def test_phylum_counts_are_scanned_once(spark, sf0001):
+    counts = read_table(spark, sf0001, "asv_counts")
+    text = plan(abundance.phylum_abundance(abundance.clean_counts(counts), abundance.variant_taxonomy(counts)))
+    scans = nodes(text, "Scan parquet")
+    # One scan feeds the counts (marker rows excluded), the other only the taxonomy marker rows.
+    assert len(scans) == 2
+    assert sum("Not(EqualTo(sample_id,taxonomy))" in s for s in scans) == 1
