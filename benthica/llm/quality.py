@@ -30,9 +30,9 @@ _MARK = re.compile(r"[^\w\s]")
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_marks"]
 # What is compared within a group, and how far above the median it may always be.
 MEASURES = {
-    "mark_share": (F.try_divide(F.col("n_marks"), F.col("word_chars")), 0.05),
-    "symbol_share": (F.try_divide(F.col("n_symbols"), F.col("word_chars")), 0.05),
-    "repeat_share": (F.try_divide(F.col("n_repeat_words"), F.col("n_words")), 0.35),
+    "mark_share": ("try_divide(n_marks, word_chars)", 0.05),
+    "symbol_share": ("try_divide(n_symbols, word_chars)", 0.05),
+    "repeat_share": ("try_divide(n_repeat_words, n_words)", 0.35),
 }
 
 
@@ -68,7 +68,7 @@ def measure(docs: DataFrame) -> DataFrame:
 def thresholds(measured: DataFrame, spreads: float, least_docs: int) -> DataFrame:
     """One row per language and source: the highest value of each measure that is kept there."""
     sketches = measured.groupBy("lang", "source").agg(
-        F.count("*").alias("n"), *[F.kll_sketch_agg_double(F.coalesce(m, F.lit(0.0)).cast("double")).alias(name)
+        F.count("*").alias("n"), *[F.kll_sketch_agg_double(F.coalesce(F.expr(m), F.lit(0.0)).cast("double")).alias(name)
                                    for name, (m, _) in MEASURES.items()])
     merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(name).alias(name) for name in MEASURES]]
     by_lang = sketches.groupBy("lang").agg(*merged).alias("l")
@@ -99,7 +99,7 @@ def judge_quality(docs: DataFrame, least_words: int = 50, most_repeat_percent: i
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeat_percent * F.col("n_words"))
     within = F.lit(True)
     for name, (value, _) in MEASURES.items():
-        within &= F.coalesce(value, F.lit(0.0)) <= F.col(f"most_{name}")
+        within &= F.coalesce(F.expr(value), F.lit(0.0)) <= F.col(f"most_{name}")
     same = F.col("m.lang").eqNullSafe(F.col("t.lang")) & F.col("m.source").eqNullSafe(F.col("t.source"))
     return measured.alias("m").join(limits, same).select(
         "m.doc_id", *_COUNTS, failed.alias("base_failed"), (~failed & within).alias("kept"))

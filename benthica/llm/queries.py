@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from benthica.llm import copies, mixing, packing, quality, records, unigram
+from benthica.llm import copies, mixing, packing, passages, quality, records, unigram
 from benthica.llm.tables import new_folder
 
 SEQUENCE_TOKENS = 1024
@@ -65,3 +65,9 @@ def unigram_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts every document's tokens under a public vocabulary of 32,000 pieces."""
     vocabulary = unigram.sentencepiece_vocabulary(_tokenizer_path("piece_bpe_32k.model"))
     return unigram.count_tokens(documents(spark, folder), vocabulary)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Removes every word inside a 35-word window that occurs more than once."""
+    cut = passages.remove_repeats(documents(spark, folder))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))

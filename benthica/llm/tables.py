@@ -45,3 +45,16 @@ def numbered(df: DataFrame, keys: list[str], order: list[str | Column], out: str
         same &= F.col(k).eqNullSafe(F.col(f"_key_{k}"))
     return placed.join(spans, same).withColumn(out, F.col("_before") + F.col("_at") - F.col("_from")) \
         .drop("_at", "_task", "_of", "_from", "_n", "_before", *[f"_key_{k}" for k in keys])
+
+
+# Bytes of a small table that may be sent whole to every executor.
+BROADCAST_BYTES = 64 << 20
+
+
+def join_small(large: DataFrame, small: DataFrame, key: str, how: str, row_bytes: str = "16") -> DataFrame:
+    """``large`` joined to the written table ``small``, which is sent to all executors if it is measured to be small.
+
+    ``row_bytes`` is the SQL expression of a row's size. Beyond the limit both sides are shuffled.
+    """
+    size = small.agg(F.sum(F.expr(row_bytes).cast("long"))).first()[0] or 0
+    return large.join(F.broadcast(small) if size <= BROADCAST_BYTES else small, key, how)
