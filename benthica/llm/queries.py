@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from benthica.llm import copies, mixing, packing, passages, quality, records, unigram
+from benthica.llm import copies, mixing, packing, passages, quality, records, similar, unigram
 from benthica.llm.tables import new_folder
 
 SEQUENCE_TOKENS = 1024
@@ -71,3 +71,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Removes every word inside a 35-word window that occurs more than once."""
     cut = passages.remove_repeats(documents(spark, folder))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Classes of documents whose five-word shingles have a Jaccard similarity of 0.8 or more, with link counts."""
+    return similar.join_similar(documents(spark, folder))
