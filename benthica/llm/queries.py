@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from benthica.llm import copies, mixing, packing, passages, quality, records, similar, unigram
+from benthica.llm import copies, lines, mixing, packing, passages, quality, records, similar, unigram
 from benthica.llm.tables import new_folder
 
 SEQUENCE_TOKENS = 1024
@@ -27,7 +27,7 @@ def _tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def _tokenizer(name: str) -> str:
+def tokenizer(name: str) -> str:
     with open(_tokenizer_path(name), encoding="utf-8") as file:
         return file.read()
 
@@ -35,14 +35,14 @@ def _tokenizer(name: str) -> str:
 def token_records(spark: SparkSession, folder: str) -> DataFrame:
     """Writes every document's token ids as binary records and reads them back."""
     target = new_folder(spark, "records")
-    records.write_sequences(documents(spark, folder), target, _tokenizer("word_bpe_49k.json"), end_id=1)
+    records.write_sequences(documents(spark, folder), target, tokenizer("word_bpe_49k.json"), end_id=1)
     return records.read_sequences(spark, target).select(
         "doc_id", "start", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Packs every document into sequences of 1024 tokens."""
-    return packing.pack_documents(documents(spark, folder), _tokenizer("byte_bpe_50k.json"), 2, SEQUENCE_TOKENS)
+    return packing.pack_documents(documents(spark, folder), tokenizer("byte_bpe_50k.json"), 2, SEQUENCE_TOKENS)
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,3 +76,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Classes of documents whose five-word shingles have a Jaccard similarity of 0.8 or more, with link counts."""
     return similar.join_similar(documents(spark, folder))
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Removes lines that nearly equal an earlier line of any document."""
+    return lines.deduplicate_lines(documents(spark, folder))
