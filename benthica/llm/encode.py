@@ -1,74 +1,77 @@
 """Token ids of whole texts, encoded word by word with a bounded word cache.
 
 The byte-level and word-level BPE vocabularies split a text before every space
-that stands between two non-space characters, and merge only inside such a
-piece. Encoding each distinct piece once therefore gives the same ids as
-encoding the whole text, at a fraction of the cost. Texts with runs of white
-space next to a space, where that rule does not hold, are encoded whole.
+that stands between two words, and merge only inside such a piece. Encoding
+each distinct piece once therefore gives the same ids as encoding the whole
+text, at a fraction of the cost. A new piece that is a plain word goes straight
+to the tokenizer's merge model. Texts in which a space meets other white space,
+where these rules do not hold, are encoded whole.
 """
 
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterable
 
-import numpy as np
-
 from benthica.llm.workers import kept
 
-# Pieces kept per worker (about 200 bytes each); later ones are encoded batch by batch.
+# Pieces kept per worker (about 200 bytes each); later ones are encoded anew each time.
 CACHE_PIECES = 1_000_000
-# Marks that, after a letter, always form a piece of their own.
-_MARKS = ".,;:!?%*$&#"
-# A space next to other white space, or at either end of the text.
-_IRREGULAR = re.compile(r" \s|\s |^ | $")
+# A space before other white space or at the end of the text.
+_IRREGULAR = re.compile(r" (?:\s|\Z)")
+# Letters that both vocabularies treat one by one: case and accents change no neighbour.
+_LETTERS = "".join(c for c in map(chr, range(256)) if c.isalpha())
+_PLAIN_WORD = re.compile(f" ?[{_LETTERS}]+")
+# Parts of a piece that are never merged: a word and the marks that close it, and single line breaks.
+_CLOSED = re.compile(f"( ?[{_LETTERS}]+)([.,;:!?%*$&#]+)")
+_BROKEN = re.compile(r"( ?\S+)(\n)(\S+)")
+
+
+class _Pieces(dict):
+    """The ids of each piece, as little-endian unsigned 32-bit integers."""
+
+    def __init__(self, tokenizer):
+        super().__init__()
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+        self.spelled = {ord(c): self._spell(c) for c in _LETTERS}
+        self.spelled[32] = self._spell(" a").removesuffix(self._spell("a"))
+
+    def _spell(self, word: str) -> str:
+        """``word`` in the characters that the merge model works on."""
+        normalizer = self.tokenizer.normalizer
+        return self.tokenizer.pre_tokenizer.pre_tokenize_str(normalizer.normalize_str(word) if normalizer else word)[0][0]
+
+    def __missing__(self, piece: str) -> bytes:
+        if _PLAIN_WORD.fullmatch(piece):
+            ids = array("I", [t.id for t in self.model.tokenize(piece.translate(self.spelled))]).tobytes()
+        elif parts := _CLOSED.fullmatch(piece) or _BROKEN.fullmatch(piece):
+            ids = b"".join([self[part] for part in parts.groups()])
+        else:
+            ids = array("I", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+        if len(self) < CACHE_PIECES:
+            self[piece] = ids
+        return ids
 
 
 class Encoder:
-    """Encodes texts to little-endian unsigned 32-bit ids with one tokenizer file."""
+    """Encodes texts with one tokenizer file."""
 
     def __init__(self, content: str):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(content)
-        self.pieces: dict[str, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
-
-    def _learn(self, missing: set[str], known: dict[str, bytes]) -> None:
-        """Adds the ids of the missing pieces, those of a word and its closing marks apart."""
-        stems = {}
-        for piece in missing:
-            stem = piece.rstrip(_MARKS)
-            if stem != piece and stem[-1:].isalpha():
-                stems[piece] = stem
-        new = ({stems.get(p, p) for p in missing} | {p[len(s):] for p, s in stems.items()}) - known.keys()
-        new = list(new)
-        for start in range(0, len(new), 10_000):
-            part = new[start:start + 10_000]
-            known.update(zip(part, self._ids(part)))
-        known.update((p, known[s] + known[p[len(s):]]) for p, s in stems.items())
+        self.ids = _Pieces(self.tokenizer).__getitem__
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
-        """The ids of every text; null counts as empty."""
-        split: list[list[str] | None] = []
-        whole: list[str] = []
+        """The ids of every text as little-endian unsigned 32-bit integers; null counts as empty."""
+        found = []
         for text in texts:
             text = text or ""
-            if _IRREGULAR.search(text):
-                split.append(None)
-                whole.append(text)
+            if "\0" in text or _IRREGULAR.search(text):
+                found.append(array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes())
             else:
-                split.append(text.replace(" ", "\0 ").split("\0") if "\0" not in text else [text])
-        known = self.pieces
-        missing = {p for pieces in split if pieces for p in pieces if p not in known}
-        if len(known) + 2 * len(missing) > CACHE_PIECES:
-            known = {p: known[p] for pieces in split if pieces for p in pieces if p in known}
-        self._learn(missing, known)
-        rest = iter(self._ids(whole))
-        get = known.__getitem__
-        return [next(rest) if pieces is None else b"".join(map(get, pieces)) for pieces in split]
+                found.append(b"".join(map(self.ids, text.replace(" ", "\0 ").split("\0"))))
+        return found
 
 
 def encoder(content: str) -> Encoder:
