@@ -5,8 +5,9 @@ paired and named. Whether two symbols pair depends on their names alone, and a
 pair's name on its parts alone, so equal passages get equal symbols except for
 a few at their ends. After two rounds a symbol spans at most four words, and a
 repeated window holds a stretch of equal symbols wherever it stands. The symbol
-with the lowest name of each such stretch is its anchor. Only windows around
-anchors that occur more than once can repeat; these are compared as a whole.
+with the lowest name of each such stretch is its anchor, and the twelve words
+from there on name a longer symbol. Only windows around longer symbols that
+occur more than once can repeat; these are compared as a whole.
 
 Names are 64-bit hashes of what they stand for, so they agree over all tasks
 without a shuffle; equal neighbours stay apart, so long runs of one word keep
@@ -25,6 +26,8 @@ from benthica.llm.hashing import mixed, text_blocks, window_hashes, word_hashes
 from benthica.llm.tables import join_small, written
 
 _ROUNDS = 2
+# Words that an anchor's longer symbol spans; they are part of every window that shares the anchor.
+_SPAN = 12
 
 
 def symbols(words: np.ndarray, bounds: np.ndarray, rounds: int = _ROUNDS) -> tuple[np.ndarray, np.ndarray]:
@@ -55,10 +58,10 @@ def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
 
 
 def anchors(words: np.ndarray, bounds: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Names and first words of the symbols that are the lowest of a stretch which a repeated window must hold."""
+    """Names and first words of the longer symbols at the lowest symbol of every stretch that a repeated window must hold."""
     names, starts = symbols(words, bounds)
-    # symbols at either end of a window may be paired with words outside it, and the last must fit in
-    stretch = window - 2 * (2**_ROUNDS - 1) - (2**_ROUNDS - 1)
+    # the first symbols of a window may be paired with words before it, and the longer symbol must fit in
+    stretch = window - (2**_ROUNDS - 1) - _SPAN + 1
     highest = np.uint64(2**64 - 1)
     # texts stand apart, so that no stretch reaches into the next one
     text = np.searchsorted(bounds, starts, side="right") - 1
@@ -69,7 +72,11 @@ def anchors(words: np.ndarray, bounds: np.ndarray, window: int) -> tuple[np.ndar
     lowest = np.concatenate([np.zeros(stretch - 1, np.uint64), np.where(lowest == highest, 0, lowest),
                              np.zeros(stretch - 1, np.uint64)])
     chosen = _sliding(lowest, stretch, np.maximum)[place] == names
-    return names[chosen], starts[chosen]
+    longer, whole = window_hashes(words, bounds, _SPAN)
+    starts = starts[chosen]
+    starts = starts[starts < len(longer)]
+    starts = starts[whole[starts]]
+    return longer[starts], starts
 
 
 def _signed(values: np.ndarray) -> pa.Array:
@@ -99,9 +106,9 @@ def _windows_near(window: int):
                 found = rows["anchors"]
                 text = np.repeat(np.arange(len(rows)), np.diff(found.offsets.to_numpy()))
                 anchor = at[text] + found.flatten().to_numpy()
-                # from the first window that holds the anchor's first word to the last
+                # from the first window that holds the longer symbol to the last
                 change = np.zeros(len(words) + 1, np.int32)
-                np.add.at(change, np.maximum(anchor - window + 1, at[text]), 1)
+                np.add.at(change, np.maximum(anchor + _SPAN - window, at[text]), 1)
                 np.add.at(change, anchor + 1, -1)
                 near = np.flatnonzero((np.cumsum(change)[:len(names)] > 0) & whole)
                 text = np.searchsorted(at, near, side="right") - 1
