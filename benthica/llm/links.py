@@ -44,48 +44,70 @@ def in_blocks(members: DataFrame) -> DataFrame:
         "pair", F.least("block", "other") * F.col("blocks") + F.greatest("block", "other")).drop("blocks", "other")
 
 
-def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The rows of each (bucket, pair) of sorted batches."""
-    held: list[pa.RecordBatch] = []
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, list]]:
+    """The columns of each (bucket, pair) of sorted batches."""
+    held: dict[str, list] = {}
     last = None
     for batch in batches:
         if not len(batch):
             continue
         bucket, pair = (batch[c].to_numpy() for c in ("bucket", "pair"))
         cuts = np.flatnonzero((bucket[1:] != bucket[:-1]) | (pair[1:] != pair[:-1])) + 1
+        columns = {c: batch[c].to_pylist() for c in batch.schema.names if c not in ("bucket", "pair")}
         for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(batch)]):
             key = (bucket[start], pair[start])
-            if held and key != last:
-                yield pa.Table.from_batches(held)
-                held = []
-            held.append(batch.slice(start, end - start))
-            last = key
+            rows = {c: values[start:end] for c, values in columns.items()}
+            if key == last:
+                rows = {c: held[c] + values for c, values in rows.items()}
+            elif held:
+                yield held
+            held, last = rows, key
     if held:
-        yield pa.Table.from_batches(held)
+        yield held
+
+
+def _in_batches(results: Iterator[tuple[list[int], list[int]]], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """Pairs of columns, gathered into batches of a useful size."""
+    first: list[int] = []
+    second: list[int] = []
+    for a, b in results:
+        first += a
+        second += b
+        if len(first) > 20_000:
+            yield pa.RecordBatch.from_arrays([pa.array(first, pa.int64()), pa.array(second, pa.int64())], names)
+            first, second = [], []
+    yield pa.RecordBatch.from_arrays([pa.array(first, pa.int64()), pa.array(second, pa.int64())], names)
 
 
 def similar(sets: list[np.ndarray], least: float) -> np.ndarray:
     """Whether the Jaccard similarity of each two of the ``sets`` (each without repeats) is ``least`` or more."""
     sizes = np.array([len(s) for s in sets], np.float64)
-    if len(sets) == 2:
-        shared = np.array([[sizes[0], n := len(np.intersect1d(*sets, assume_unique=True))], [n, sizes[1]]], np.float64)
-    else:
-        _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-        owner = np.repeat(np.arange(len(sets)), sizes.astype(np.int64))
-        often = count > 1  # the others are in no intersection
-        column, owner = (np.cumsum(often) - 1)[column][often[column]], owner[often[column]]
-        order = np.argsort(column, kind="stable")
-        column, owner = column[order], owner[order]
-        shared = np.zeros((len(sets), len(sets)), np.float32)
-        for first in range(0, int(often.sum()), _COLUMNS):
-            part = slice(*np.searchsorted(column, [first, first + _COLUMNS]))
-            holds = np.zeros((len(sets), _COLUMNS), np.float32)
-            holds[owner[part], column[part] - first] = 1
-            shared += holds @ holds.T
+    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(sets)), sizes.astype(np.int64))
+    often = count > 1  # the others are in no intersection
+    column, owner = (np.cumsum(often) - 1)[column][often[column]], owner[often[column]]
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    width = min(_COLUMNS, int(often.sum()))
+    for first in range(0, int(often.sum()), _COLUMNS):
+        part = slice(*np.searchsorted(column, [first, first + _COLUMNS]))
+        holds = np.zeros((len(sets), width), np.float32)
+        holds[owner[part], column[part] - first] = 1
+        shared += holds @ holds.T
     union = sizes[:, None] + sizes - shared
     return (shared >= least * union - 1e-9) & (union > 0)
 
 
+def _near(sets: list[np.ndarray], hub: int, least: float) -> np.ndarray:
+    """Whether each of the ``sets``, sorted and not empty, is similar to the one at ``hub``."""
+    sizes = np.array([len(s) for s in sets])
+    values, center = np.concatenate(sets), sets[hub]
+    found = center[np.minimum(np.searchsorted(center, values), len(center) - 1)] == values
+    shared = np.add.reduceat(found.astype(np.int64), np.cumsum(sizes) - sizes)
+    return shared >= least * (sizes + len(center) - shared) - 1e-9
+
+
 def _sorted_groups(members: DataFrame) -> DataFrame:
     return members.repartition("bucket", "pair").sortWithinPartitions("bucket", "pair", "id")
 
@@ -93,37 +115,41 @@ def _sorted_groups(members: DataFrame) -> DataFrame:
 def spanning_links(members: DataFrame, least: float, read: Callable[[bytes], np.ndarray] = id_array) -> DataFrame:
     """(a, b): links that connect exactly the members (bucket, pair, id, content) that similar sets connect within a bucket."""
 
-    def connect(batches):
-        for group in _groups(batches):
-            ids = group["id"].to_numpy()
-            linked = similar([read(c) for c in group["content"].to_pylist()], least)
-            np.fill_diagonal(linked, True)
-            label = np.arange(len(ids))
-            while True:
-                lower = np.where(linked, label, len(ids)).min(axis=1)
-                if (lower == label).all():
-                    break
-                label = lower
-            joined = np.flatnonzero(label != np.arange(len(ids)))
-            yield pa.RecordBatch.from_arrays([pa.array(ids[joined]), pa.array(ids[label[joined]])], ["a", "b"])
-
-    return _sorted_groups(members).mapInArrow(connect, "a long, b long")
+    def connect(group: dict[str, list]) -> tuple[list[int], list[int]]:
+        ids = group["id"]
+        sets = [read(c) for c in group["content"]]
+        for hub in range(min(len(ids), 3)):  # most groups hang together around any of their members
+            if _near(sets, hub, least).all():
+                others = ids[:hub] + ids[hub + 1:]
+                return others, [ids[hub]] * len(others)
+        linked = similar(sets, least)
+        np.fill_diagonal(linked, True)
+        label = np.arange(len(ids))
+        while True:
+            lower = np.where(linked, label, len(ids)).min(axis=1)
+            if (lower == label).all():
+                break
+            label = lower
+        joined = np.flatnonzero(label != np.arange(len(ids)))
+        return [ids[i] for i in joined], [ids[i] for i in label[joined]]
+
+    return _sorted_groups(members).mapInArrow(
+        lambda batches: _in_batches(map(connect, _groups(batches)), ["a", "b"]), "a long, b long")
 
 
 def link_counts(members: DataFrame, least: float) -> DataFrame:
     """(id, n_links): to how many others, counted by ``weight``, each of the members (bucket, pair, block, id, weight, content) is similar."""
 
-    def count(batches):
-        for group in _groups(batches):
-            linked = similar([id_array(c) for c in group["content"].to_pylist()], least)
-            np.fill_diagonal(linked, False)
-            block = group["block"].to_numpy()
-            if block.min() != block.max():  # links within a block are counted where it is alone
-                linked &= block[:, None] != block
-            yield pa.RecordBatch.from_arrays(
-                [group["id"].combine_chunks(), pa.array(linked @ group["weight"].to_numpy())], ["id", "n_links"])
-
-    return _sorted_groups(members).mapInArrow(count, "id long, n_links long") \
+    def count(group: dict[str, list]) -> tuple[list[int], list[int]]:
+        linked = similar([id_array(c) for c in group["content"]], least)
+        np.fill_diagonal(linked, False)
+        block = np.array(group["block"])
+        if block.min() != block.max():  # links within a block are counted where it is alone
+            linked &= block[:, None] != block
+        return group["id"], (linked @ np.array(group["weight"])).tolist()
+
+    return _sorted_groups(members).mapInArrow(
+        lambda batches: _in_batches(map(count, _groups(batches)), ["id", "n_links"]), "id long, n_links long") \
         .groupBy("id").agg(F.sum("n_links").alias("n_links"))
 
 

@@ -81,10 +81,18 @@ def fit_counts(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray
     return taken
 
 
-def _fit(group: pd.DataFrame) -> pd.DataFrame:
-    group = group.sort_values("size")
-    extra = fit_counts(group["size"].to_numpy(), group["n"].to_numpy(), int(group["budget"].iloc[0]))
-    return pd.DataFrame({"at": group["at"], "size": group["size"], "extra": extra})
+def _fit(most_repeats: int):
+    def fit(group: pd.DataFrame) -> pd.DataFrame:
+        """How many copies of each size the rest of a source's budget takes, again from all its documents if one round falls short."""
+        group = group.sort_values("size")
+        sizes, counts, left = group["size"].to_numpy(), group["n"].to_numpy(), int(group["budget"].iloc[0])
+        extra = np.zeros(len(group), np.int64)
+        for _ in range(int(group["whole"].iloc[0]), most_repeats):
+            more = fit_counts(sizes, counts, left)
+            extra += more
+            left -= int((sizes * more).sum())
+        return pd.DataFrame({"at": group["at"], "size": sizes, "extra": extra, "n": counts})
+    return fit
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...], most_repeats: int = 3, seed: int = 0) -> DataFrame:
@@ -106,12 +114,12 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...], most_repeats: int =
     table = spark.createDataFrame(rows, "at int, source string, source_size long, target double, whole long, budget long")
     placed = sized.alias("d").join(table.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source"))) \
         .select("d.doc_id", "d.source", "d.size", "t.at", "t.source_size", "t.target", "t.whole", "t.budget")
-    extra = placed.groupBy("at", "size", "budget").agg(F.count("*").alias("n")) \
-        .groupBy("at").applyInPandas(_fit, "at int, size long, extra long")
+    extra = placed.groupBy("at", "size", "whole", "budget").agg(F.count("*").alias("n")) \
+        .groupBy("at").applyInPandas(_fit(most_repeats), "at int, size long, extra long, n long")
     chosen = numbered(placed.drop("budget"), ["at", "size"], [F.xxhash64(F.lit(seed), "doc_id"), "doc_id"])
     return chosen.join(extra, ["at", "size"]).select(
         "doc_id", "source", "size", "source_size", "target",
-        (F.col("whole") + (F.col("nth") < F.col("extra")).cast("long")).alias("repeats"))
+        F.expr("whole + extra div n + if(nth < extra % n, 1, 0)").alias("repeats"))
 
 
 from benthica.functions.tasks import ship_with_tasks
