@@ -9,10 +9,8 @@ with vectorised operations, and shrinking is a box average via
 
 from __future__ import annotations
 
-import math
 import struct
 import zlib
-from fractions import Fraction
 from typing import NamedTuple
 
 import numpy as np
@@ -192,40 +190,36 @@ def decode_png(data: bytes) -> Decoded:
 def thumbnail_size(width: int, height: int, box: tuple[int, int] = (400, 400)) -> tuple[int, int]:
     """The size that fits ``box``, keeping the aspect ratio and never enlarging.
 
-    The computed side is the floor or ceiling of its exact value, whichever
-    gives the closer aspect ratio (the floor on a tie), and at least 1.
+    The side that the box leaves free is rounded to whichever neighbour keeps
+    width / height closer (down on a tie), and is at least 1. Fractions are
+    compared by cross-multiplication, so no rounding error decides.
     """
-    bw, bh = box
-    if width <= bw and height <= bh:
+    most_width, most_height = box
+    if width <= most_width and height <= most_height:
         return width, height
-    aspect = Fraction(width, height)
+    if width * most_height > height * most_width:
+        low = most_width * height // width
+        up = 2 * width * low * (low + 1) < most_width * height * (2 * low + 1)
+        return most_width, max(low + up, 1)
+    low = most_height * width // height
+    up = 2 * most_height * width > height * (2 * low + 1)
+    return max(low + up, 1), most_height
 
-    def pick(exact: Fraction, error) -> int:
-        candidates = sorted({math.floor(exact), math.ceil(exact)})
-        return max(min(candidates, key=error), 1)
 
-    if Fraction(bw, bh) >= aspect:
-        new_w = pick(bh * aspect, lambda n: abs(aspect - Fraction(n, bh)))
-        return new_w, bh
-    new_h = pick(bw / aspect, lambda n: abs(aspect - Fraction(bw, n)) if n else Fraction(10**9))
-    return bw, new_h
+def _box_sums(a: np.ndarray, width: int, height: int) -> np.ndarray:
+    """Sums of an (h, w, c) array over height x width boxes that together cover all of it."""
+    rows, columns = (np.arange(n) * size // n for n, size in ((height, a.shape[0]), (width, a.shape[1])))
+    return np.add.reduceat(np.add.reduceat(a, rows, axis=0, dtype=np.uint32), columns, axis=1, dtype=np.int64)
 
 
-def _box_sums(a: np.ndarray, width: int, height: int, top: int = 255) -> tuple[np.ndarray, int]:
-    """Sums over equal boxes of an (h, w, c) array; the ragged edge is left out.
-
-    Rows are summed first, then columns, each over a plain reshape, with the
-    narrowest integer type that cannot overflow for values up to ``top``.
-    """
-    h, w, c = a.shape
-    fy, fx = h // height, w // width
-    first = np.uint16 if fy * top < 2 ** 16 else np.uint32
-    rows = a[:height * fy, :width * fx].reshape(height, fy, width * fx, c).sum(axis=1, dtype=first)
-    return rows.reshape(height, width, fx, c).sum(axis=2, dtype=np.uint32), fy * fx
+def _box_areas(image: Decoded, width: int, height: int) -> np.ndarray:
+    """The number of pixels in each of those boxes, as a (height, width, 1) array."""
+    sides = [np.diff(np.arange(n + 1) * size // n) for n, size in ((height, image.height), (width, image.width))]
+    return (sides[0][:, None] * sides[1])[:, :, None]
 
 
 def thumbnail_pixels(image: Decoded, width: int, height: int, palette_limit: int = 16) -> np.ndarray:
-    """The image shrunk to (height, width) by averaging equal boxes of pixels.
+    """The image shrunk to (height, width) by averaging boxes of pixels.
 
     Small palettes are averaged in index space: the share of each colour in a
     box weights its palette entry, so the full-size colour image is never
@@ -233,24 +227,20 @@ def thumbnail_pixels(image: Decoded, width: int, height: int, palette_limit: int
     """
     if (image.width, image.height) == (width, height):
         return image.rgb()
+    area = _box_areas(image, width, height)
     if image.palette is not None and len(image.palette) <= palette_limit:
         index = image.samples
         colours = np.unique(index)
         palette = image.palette.astype(np.float64)
         total = np.zeros((height, width, 3), np.float64)
-        covered = None
-        area = 1
+        covered = np.zeros((height, width, 1), np.int64)
         for colour in colours[:-1]:
-            sums, area = _box_sums((index == colour).view(np.uint8), width, height, top=1)
+            sums = _box_sums((index == colour).view(np.uint8), width, height)
             total += sums * palette[colour]
-            covered = sums if covered is None else covered + sums
-        if covered is None:
-            area = (image.height // height) * (image.width // width)
-            covered = np.zeros((height, width, 1), np.uint32)
+            covered += sums
         total += (area - covered) * palette[colours[-1]]
         return np.rint(total / area).astype(np.uint8)
-    sums, area = _box_sums(image.rgb(), width, height)
-    return ((sums + area // 2) // area).astype(np.uint8)
+    return ((_box_sums(image.rgb(), width, height) + area // 2) // area).astype(np.uint8)
 
 
 def encode_png(pixels: np.ndarray) -> bytes:

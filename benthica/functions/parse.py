@@ -40,7 +40,7 @@ def parse_count(c: Column) -> Column:
     Forms without an exponent are cut at the decimal point, so long integers
     stay exact; forms with one go through a wide decimal.
     """
-    valid = c.rlike(f"^{COUNT_NUMBER}$")
+    valid = c.rlike(rf"^{COUNT_NUMBER}\z")
     has_exponent = c.contains("e") | c.contains("E")
     whole = F.regexp_extract(c, r"^([+-]?[0-9]+)", 1).try_cast("bigint")
     scaled = c.try_cast("decimal(38,18)").try_cast("bigint")

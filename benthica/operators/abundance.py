@@ -153,7 +153,10 @@ def equal_width_histogram(df: DataFrame, value_col: str, group_col: str,
         F.col("_v").isNotNull() & ~F.isnan("_v"))
     bounds = values.groupBy(group_col).agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
     width = (F.col("_hi") - F.col("_lo")) / bins
-    raw_bin = F.floor((F.col("_v") - F.col("_lo")) / width) + 1
+    near = F.floor((F.col("_v") - F.col("_lo")) / width) + 1
+    # The division may round across an edge, so the value is held against the edges themselves.
+    raw_bin = near + F.when(F.col("_v") < F.col("_lo") + (near - 1) * width, -1) \
+        .when(F.col("_v") >= F.col("_lo") + near * width, 1).otherwise(0)
     bin_col = F.when(F.col("_hi") == F.col("_lo"), F.lit(1)).otherwise(
         F.least(F.greatest(raw_bin, F.lit(1)), F.lit(bins))).cast("int")
     binned = values.join(F.broadcast(bounds), group_col).withColumn("bin", bin_col)

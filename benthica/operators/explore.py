@@ -52,18 +52,13 @@ def depth_predicate(lo: float, hi: float) -> Column:
     return F.col("depth_m").between(float(lo), float(hi))
 
 
-def _midnight(d) -> dt.datetime:
-    if isinstance(d, dt.datetime):
-        d = d.date()
-    if isinstance(d, str):
-        d = dt.date.fromisoformat(d)
-    return dt.datetime.combine(d, dt.time())
+def _midnight(d) -> Column:
+    """The start of a day given as a date, a datetime or ISO text, whatever the session's time zone."""
+    return F.lit(str(d)[:10]).cast("timestamp_ntz")
 
 
 def date_predicate(start, end) -> Column:
-    lo = F.lit(_midnight(start)).cast("timestamp_ntz")
-    hi = F.lit(_midnight(end)).cast("timestamp_ntz")
-    return F.col("collection_date_parsed").between(lo, hi)
+    return F.col("collection_date_parsed").between(_midnight(start), _midnight(end))
 
 
 def bbox_predicate(lat, lon) -> Column | None:
@@ -250,6 +245,8 @@ METADATA_FIELDS = ("sample_id", "collection_date", "latitude", "longitude", "dep
 def _as_text(c: Column, dtype: str) -> Column:
     if dtype == "double":
         text = c.cast("string")
+        plain = F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), r"(\.[0-9]+?)0+$", "$1")
+        text = F.when(text.contains("E"), F.coalesce(plain, text)).otherwise(text)
         return F.when(c.isNull(), None).when(text.rlike(r"[.eEIN]"), text).otherwise(F.concat(text, F.lit(".0")))
     return c.cast("string")
 

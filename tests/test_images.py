@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from benthica.functions.images import (ImageDecodeError, decode_png, encode_png, thumbnail_pixels,
+from benthica.functions.images import (Decoded, ImageDecodeError, decode_png, encode_png, thumbnail_pixels,
                                        thumbnail_size)
 from benthica.operators import assets
 
@@ -100,3 +100,14 @@ def test_thumbnail_job_is_incremental(spark, scratch):
     store = spark.read.parquet(f"{scratch}/store").collect()
     assert sorted(r["file_name"] for r in store) == ["a.png", "b.png"]
     assert all(decode_png(bytes(r["content"])).width == r["width"] for r in store)
+
+
+@pytest.mark.parametrize("with_palette", [False, True])
+def test_thumbnail_covers_the_whole_photo(with_palette):
+    index = np.zeros((480, 640, 1), np.uint8)
+    index[:, 320:] = 1
+    colours = np.array([[255, 0, 0], [0, 0, 255]], np.uint8)
+    photo = Decoded(index, colours) if with_palette else Decoded(colours[index[:, :, 0]], None)
+    small = thumbnail_pixels(photo, *thumbnail_size(640, 480))
+    assert small.shape == (300, 400, 3)
+    assert (small[:, :200] == colours[0]).all() and (small[:, 200:] == colours[1]).all()
