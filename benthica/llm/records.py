@@ -2,7 +2,8 @@
 
 A record is framed as: payload length (unsigned 64-bit), masked CRC-32 of
 those eight bytes, payload, masked CRC-32 of the payload; all little-endian.
-The payload is the document's ids as unsigned 32-bit integers. Files follow
+The payload is the number of bytes per id (2 if the vocabulary allows, else 4)
+and then the document's ids as unsigned integers of that size. Files follow
 each other in ascending document id. The index is a Parquet table with one row
 per record (doc_id, file, offset, size, part, start, n_tokens), so a loader can
 read any record in any order.
@@ -19,6 +20,7 @@ import struct
 import uuid
 import zlib
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.fs
 from pyspark import TaskContext
@@ -59,24 +61,25 @@ def write_sequences(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -
 
     ``tokenizer`` is the content of a tokenizer file; ``end_id`` closes every document.
     """
-    end = struct.pack("<I", end_id)
 
     def write(batches):
         part = TaskContext.get().partitionId()
         store, base = pyarrow.fs.FileSystem.from_uri(folder)
         store.create_dir(f"{base}/records")
         name = f"records/part-{part:06d}-{uuid.uuid4().hex}.rec"
-        encode = encoder(tokenizer).encode
+        encoding = encoder(tokenizer)
+        width = 2 if max(encoding.tokenizer.get_vocab_size() - 1, end_id) < 1 << 16 else 4
         offset = start = 0
         with store.open_output_stream(f"{base}/{name}") as out:
             for batch in batches:
                 for at in range(0, batch.num_rows, _GROUP):
                     rows = []
                     group = batch.slice(at, _GROUP)
-                    for doc_id, ids in zip(group["doc_id"].to_pylist(), encode(group["text"].to_pylist())):
-                        record = frame(ids + end)
+                    for doc_id, ids in zip(group["doc_id"].to_pylist(), encoding.encode(group["text"].to_pylist())):
+                        ids = np.append(np.frombuffer(ids, "<u4"), np.uint32(end_id))
+                        record = frame(bytes([width]) + ids.astype(f"<u{width}").tobytes())
                         out.write(record)
-                        tokens = len(ids) // 4 + 1
+                        tokens = len(ids)
                         rows.append((doc_id, name, offset, len(record), part, start, tokens))
                         offset += len(record)
                         start += tokens
@@ -89,7 +92,11 @@ def write_sequences(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -
 
 
 def read_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record of ``folder`` as (doc_id, start, ids): ``start`` counts the ids of all records before it."""
+    """Every record of ``folder`` as (doc_id, start, ids).
+
+    ``start`` counts the ids of all records before it; ``ids`` holds
+    little-endian unsigned 32-bit integers.
+    """
 
     def read(batches):
         store, base = pyarrow.fs.FileSystem.from_uri(folder)
@@ -103,7 +110,8 @@ def read_sequences(spark: SparkSession, folder: str) -> DataFrame:
                     if not window_at <= offset <= offset + size <= window_at + len(window):
                         # the last window may be asked for more bytes than the file has left
                         window, window_at = opened.read_at(min(max(size, _READ_BYTES), opened.size() - offset), offset), offset
-                    payloads.append(unframe(window[offset - window_at:offset - window_at + size]))
+                    payload = unframe(window[offset - window_at:offset - window_at + size])
+                    payloads.append(np.frombuffer(payload, f"<u{payload[0]}", offset=1).astype("<u4").tobytes())
                 yield pa.RecordBatch.from_arrays(
                     [group["doc_id"], group["part"], group["start"], pa.array(payloads, pa.binary())],
                     ["doc_id", "part", "start", "ids"])
