@@ -31,8 +31,8 @@ _LINES = "doc_id long, at int, id long, line string, bands array<long>"
 def shingles(line: bytes) -> np.ndarray:
     """The distinct shingles of one line, each as the integer its bytes spell."""
     line = line.ljust(SHINGLE_BYTES, b"\0")
-    return np.unique(np.lib.stride_tricks.sliding_window_view(np.frombuffer(line, np.uint8), SHINGLE_BYTES)
-                     .copy().view("<u8"))
+    found = np.sort(np.ndarray(len(line) - SHINGLE_BYTES + 1, "<u8", line, strides=1))
+    return found[np.append(True, found[1:] != found[:-1])]
 
 
 def _spelled(data: np.ndarray) -> np.ndarray:
