@@ -57,6 +57,25 @@ def counts_to_long(wide: DataFrame, id_col: str = "sample_id", prefix: str = "AS
     return typed.unpivot([id_col], variants, "asv_id", "abundance").withColumnRenamed(id_col, "sample_id")
 
 
+def read_count_matrices(lines: DataFrame) -> DataFrame:
+    """Submitted tab-separated matrices, given as numbered lines, as long text rows.
+
+    ``lines`` has file_name, line_no and line. A file's first line names a
+    variant for each column; every other line is a sample id and its cells.
+    Non-empty cells under a named column become (sample_id, asv_id, abundance)
+    rows, their text unchanged; an empty id is null. Only whole lines meet
+    their header in the join, and cells are taken apart after it.
+    """
+    cells = F.split("line", "\t", -1)
+    header = lines.where(F.col("line_no") == 1).select("file_name", cells.alias("_codes"))
+    rows = lines.where(F.col("line_no") != 1).select("file_name", cells.alias("_cells")).join(header, "file_name")
+    named = F.transform("_cells", lambda cell, i: F.struct(F.get("_codes", i).alias("asv_id"), cell.alias("abundance"),
+                                                           (i > 0).alias("counts")))
+    filled = F.filter(named, lambda c: c["counts"] & (c["abundance"] != "") & (c["asv_id"] != ""))
+    return rows.select(F.nullif(F.col("_cells")[0], F.lit("")).alias("sample_id"), F.explode(filled).alias("_c")) \
+        .select("sample_id", "_c.asv_id", "_c.abundance")
+
+
 def _diversity(total: Column, n: Column, sum_clnc: Column, sum_c2: Column) -> tuple[Column, Column]:
     t = total.cast("double")
     shannon = F.when(n == 1, F.lit(0.0)).otherwise(F.greatest(F.lit(0.0), F.ln(t) - sum_clnc / t))

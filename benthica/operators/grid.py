@@ -78,6 +78,16 @@ def grid_slice(grid: DataFrame, variable: str | None = None, time_index: int = 0
     return static.unionByName(timed)
 
 
+def timed_grid_slice(cells: DataFrame, variable: str, time_index: int = 0) -> DataFrame:
+    """One timed variable's lat-lon field at the time_index-th distinct time step, counted from 0.
+
+    A step counts whether or not the variable has values there; an index past
+    the last step gives no rows.
+    """
+    timed = cells.where(F.col("time").isNotNull())
+    return grid_slice(load_grid(timed, (variable,)), variable, time_index, timed)
+
+
 def grid_stats(grid: DataFrame) -> DataFrame:
     """Per variable: values, minimum, maximum, mean, population standard deviation."""
     return grid.groupBy("variable").agg(

@@ -243,17 +243,29 @@ def describe_dates(df: DataFrame, col: str = "collection_date_parsed") -> DataFr
 
 # Correlation -----------------------------------------------------------------
 
-_PAIR_STATS = ("n", "sa", "sb", "saa", "sbb", "sab")
+# Of each pair: rows with both values, whether both columns vary over them, and
+# n^2 times the variances and the covariance.
+_PAIR_STATS = ("n", "varies", "va", "vb", "cov")
 
 
-def _pearson(n: Column, sa, sb, saa, sbb, sab) -> Column:
-    va = n * saa - sa * sa
-    vb = n * sbb - sb * sb
-    cov = n * sab - sa * sb
-    constant = (va <= 1e-12 * F.greatest(F.abs(n * saa), F.lit(1e-300))) | \
-        (vb <= 1e-12 * F.greatest(F.abs(n * sbb), F.lit(1e-300)))
-    r = cov / F.sqrt(va * vb)
-    return F.when((n >= 2) & ~constant, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+def _pearson() -> Column:
+    spread = F.col("va") * F.col("vb")
+    r = F.col("cov") / F.sqrt(F.when(spread > 0, spread))
+    return F.when(F.col("varies"), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+
+
+def _centred(n: Column, product: Column, a: Column, b: Column) -> Column:
+    """n * product - a * b for sums of whole numbers, exact where they fit 19 digits."""
+    n_, p_, a_, b_ = (c.try_cast("decimal(19,0)") for c in (n, product, a, b))
+    exact = (n_ * p_).try_cast("decimal(38,0)") - (a_ * b_).try_cast("decimal(38,0)")
+    return F.coalesce(exact.cast("double"), n * product - a * b)
+
+
+def _varies(n: Column, entries: Column, lo: Column, hi: Column) -> Column:
+    """Whether a variant varies over n rows of which only ``entries`` store a value; the others hold 0."""
+    sparse = entries < n
+    return F.coalesce(F.when(sparse, F.least(lo, F.lit(0.0))).otherwise(lo)
+                      < F.when(sparse, F.greatest(hi, F.lit(0.0))).otherwise(hi), F.lit(False))
 
 
 def _numeric_pairs(df: DataFrame, numeric: list[str], shift: dict[str, float]) -> DataFrame:
@@ -262,53 +274,50 @@ def _numeric_pairs(df: DataFrame, numeric: list[str], shift: dict[str, float]) -
     for i, a in enumerate(ordered):
         for b in ordered[i:]:
             both = F.col(a).isNotNull() & F.col(b).isNotNull()
-            x, y = F.col(a) - shift[a], F.col(b) - shift[b]
-            key = f"{a}\u0001{b}"
-            pairs.append((a, b, key))
-            aggs += [F.count_if(both).alias(f"{key}n"), F.sum(F.when(both, x)).alias(f"{key}sa"),
-                     F.sum(F.when(both, y)).alias(f"{key}sb"), F.sum(F.when(both, x * x)).alias(f"{key}saa"),
-                     F.sum(F.when(both, y * y)).alias(f"{key}sbb"), F.sum(F.when(both, x * y)).alias(f"{key}sab")]
-    wide = df.agg(*aggs)
+            x, y = F.when(both, F.col(a) - shift[a]), F.when(both, F.col(b) - shift[b])
+            n, sx, sy = F.count(x).cast("double"), F.sum(x), F.sum(y)
+            pairs.append((a, b, f"_{len(pairs)}"))
+            aggs.append(F.struct(
+                n.alias("n"), ((F.min(x) < F.max(x)) & (F.min(y) < F.max(y))).alias("varies"),
+                (n * F.sum(x * x) - sx * sx).alias("va"), (n * F.sum(y * y) - sy * sy).alias("vb"),
+                (n * F.sum(x * y) - sx * sy).alias("cov")).alias(pairs[-1][2]))
     rows = [F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                     *[F.col(f"`{key}{s}`").cast("double").alias(s) for s in _PAIR_STATS]) for a, b, key in pairs]
-    return wide.select(F.inline(F.array(*rows)))
+                     *[F.col(key)[s].alias(s) for s in _PAIR_STATS]) for a, b, key in pairs]
+    return df.agg(*aggs).select(F.inline(F.array(*rows)))
 
 
 def _numeric_variant_pairs(entries: DataFrame, with_counts: DataFrame, numeric: list[str],
                            shift: dict[str, float], variants: DataFrame) -> DataFrame:
     # Per numeric column a, over rows that have counts and a value of a.
     base = with_counts.agg(*[F.struct(
-        F.count_if(F.col(a).isNotNull()).cast("double").alias("n"),
-        F.sum(F.col(a) - shift[a]).cast("double").alias("s"),
-        F.sum((F.col(a) - shift[a]) ** 2).cast("double").alias("ss")).alias(a) for a in numeric])
-    sums = entries.groupBy("column").agg(*[F.struct(
-        F.sum(F.when(F.col(a).isNotNull(), F.col("value"))).alias("s"),
-        F.sum(F.when(F.col(a).isNotNull(), F.col("value") ** 2)).alias("ss"),
-        F.sum(F.when(F.col(a).isNotNull(), (F.col(a) - shift[a]) * F.col("value"))).alias("sx")).alias(a)
-        for a in numeric])
-    per_variant = variants.join(sums, "column", "left").withColumn("_one", F.lit(1))
+        F.count(a).cast("double").alias("n"), (F.min(a) < F.max(a)).alias("varies"),
+        F.coalesce(F.sum(F.col(a) - shift[a]), F.lit(0.0)).alias("s"),
+        F.coalesce(F.sum((F.col(a) - shift[a]) ** 2), F.lit(0.0)).alias("ss")).alias(f"_{a}") for a in numeric])
+    sums = []
+    for a in numeric:
+        v = F.when(F.col(a).isNotNull(), F.col("value"))
+        sums.append(F.struct(
+            F.count(v).alias("k"), F.min(v).alias("lo"), F.max(v).alias("hi"), F.sum(v).alias("s"),
+            F.sum(v * v).alias("ss"), F.sum((F.col(a) - shift[a]) * v).alias("sx")).alias(a))
+    per_variant = variants.join(entries.groupBy("column").agg(*sums), "column", "left").withColumn("_one", F.lit(1))
     # The base figures are one row: attach them to every variant by a constant key.
-    scalars = base.select(F.lit(1).alias("_one"), *[F.col(a).alias(f"_{a}") for a in numeric])
-    stacked = per_variant.join(F.broadcast(scalars), "_one")
+    stacked = per_variant.join(F.broadcast(base.withColumn("_one", F.lit(1))), "_one")
     rows = []
     for a in numeric:
+        of, s = F.col(f"_{a}"), {k: F.coalesce(F.col(a)[k], F.lit(0.0)) for k in ("s", "ss", "sx")}
         rows.append(F.struct(
-            F.lit(a).alias("num"), F.col(f"_{a}.n").alias("n"), F.col(f"_{a}.s").alias("sx"),
-            F.col(f"_{a}.ss").alias("sxx"), F.coalesce(F.col(f"{a}.s"), F.lit(0.0)).alias("sv"),
-            F.coalesce(F.col(f"{a}.ss"), F.lit(0.0)).alias("svv"),
-            F.coalesce(F.col(f"{a}.sx"), F.lit(0.0)).alias("sxv")))
+            F.lit(a).alias("num"), of["n"].alias("n"),
+            (of["varies"] & _varies(of["n"], F.coalesce(F.col(a)["k"], F.lit(0)), F.col(a)["lo"], F.col(a)["hi"]))
+            .alias("varies"), (of["n"] * of["ss"] - of["s"] * of["s"]).alias("vx"),
+            _centred(of["n"], s["ss"], s["s"], s["s"]).alias("vv"),
+            (of["n"] * s["sx"] - of["s"] * s["s"]).alias("cov")))
     long = stacked.select("column", F.inline(F.array(*rows)))
     # Orient each pair so that col_a <= col_b in binary order.
     a_first = F.col("num") <= F.col("column")
-    return long.select(
-        F.when(a_first, F.col("num")).otherwise(F.col("column")).alias("col_a"),
-        F.when(a_first, F.col("column")).otherwise(F.col("num")).alias("col_b"),
-        "n",
-        F.when(a_first, F.col("sx")).otherwise(F.col("sv")).alias("sa"),
-        F.when(a_first, F.col("sv")).otherwise(F.col("sx")).alias("sb"),
-        F.when(a_first, F.col("sxx")).otherwise(F.col("svv")).alias("saa"),
-        F.when(a_first, F.col("svv")).otherwise(F.col("sxx")).alias("sbb"),
-        F.col("sxv").alias("sab"))
+    return long.select(F.when(a_first, F.col("num")).otherwise(F.col("column")).alias("col_a"),
+                       F.when(a_first, F.col("column")).otherwise(F.col("num")).alias("col_b"),
+                       "n", "varies", F.when(a_first, F.col("vx")).otherwise(F.col("vv")).alias("va"),
+                       F.when(a_first, F.col("vv")).otherwise(F.col("vx")).alias("vb"), "cov")
 
 
 _PAIRS_PER_CHUNK = 4_000_000
@@ -359,10 +368,14 @@ def _cooccurrence_sums(batches):
 
 
 def _variant_pairs(with_counts: DataFrame, entries: DataFrame, variants: DataFrame) -> DataFrame:
-    n = float(with_counts.count())
-    sums = entries.groupBy("column").agg(F.sum("value").alias("s"), F.sum(F.col("value") ** 2).alias("ss"))
+    n = F.lit(float(with_counts.count()))
+    sums = entries.groupBy("column").agg(
+        F.count("value").alias("k"), F.min("value").alias("lo"), F.max("value").alias("hi"), F.sum("value").alias("s"),
+        F.sum(F.col("value") * F.col("value")).alias("ss"))
+    s, ss = F.coalesce("s", F.lit(0.0)), F.coalesce("ss", F.lit(0.0))
     per_variant = variants.join(sums, "column", "left").select(
-        "column", F.coalesce(F.col("s"), F.lit(0.0)).alias("s"), F.coalesce(F.col("ss"), F.lit(0.0)).alias("ss"))
+        "column", s.alias("s"), _centred(n, ss, s, s).alias("v"),
+        _varies(n, F.coalesce("k", F.lit(0)), F.col("lo"), F.col("hi")).alias("varies"))
     nonzero = with_counts.select(F.map_filter("asv_counts", lambda k, v: v != 0).alias("m")) \
         .select(F.map_keys("m").alias("keys"), F.transform(F.map_values("m"), lambda v: v.cast("double"))
                 .alias("vals")).where(F.size("keys") > 0)
@@ -380,22 +393,23 @@ def _variant_pairs(with_counts: DataFrame, entries: DataFrame, variants: DataFra
     tasks = max(with_counts.sparkSession.sparkContext.defaultParallelism,
                 -(-(k * (k + 1) // 2) // PAIRS_PER_TASK))
     a = indexed.repartition(tasks, "_i").select(
-        F.col("column").alias("col_a"), F.col("s").alias("sa"), F.col("ss").alias("saa"),
+        F.col("column").alias("col_a"), F.col("s").alias("sa"), F.col("v").alias("va"), F.col("varies").alias("_a_varies"),
         F.explode(F.sequence(F.col("_i"), F.lit(k - 1))).alias("_j"))
     b = indexed.select(F.col("_i").alias("_j"), F.col("column").alias("col_b"), F.col("s").alias("sb"),
-                       F.col("ss").alias("sbb"))
+                       F.col("v").alias("vb"), F.col("varies").alias("_b_varies"))
     pairs = a.join(b, "_j").drop("_j")
     return pairs.join(products, ["col_a", "col_b"], "left").select(
-        "col_a", "col_b", F.lit(n).alias("n"), "sa", "sb", "saa", "sbb",
-        F.coalesce(F.col("sab"), F.lit(0.0)).alias("sab"))
+        "col_a", "col_b", n.alias("n"), (F.col("_a_varies") & F.col("_b_varies")).alias("varies"), "va", "vb",
+        _centred(n, F.coalesce("sab", F.lit(0.0)), F.col("sa"), F.col("sb")).alias("cov"))
 
 
 def correlation_matrix(df: DataFrame, variants: DataFrame | None = None,
                        numeric: tuple[str, ...] = NUMERIC_COLUMNS) -> DataFrame:
     """Pearson r and pairwise-complete n for every pair col_a <= col_b of numeric columns.
 
-    Numeric columns are shifted by their means before summing, so the one-pass
-    sums stay accurate; r is null for fewer than two rows or a constant column.
+    Numeric columns are shifted by their means before summing, and sums of counts
+    are combined in exact decimals, so large values with a small spread stay
+    accurate. r is null for fewer than two rows or a column constant over them.
     """
     present = [c for c in numeric if c in df.columns]
     typed = df.select(*[F.col(c).cast("double").alias(c) for c in present], "asv_counts")
@@ -414,7 +428,7 @@ def correlation_matrix(df: DataFrame, variants: DataFrame | None = None,
     for p in parts[1:]:
         stats = stats.unionByName(p)
     return stats.select("col_a", "col_b", F.col("n").cast("bigint").alias("n"),
-                        _pearson(*[F.col(s) for s in _PAIR_STATS]).alias("r"))
+                        _pearson().alias("r"))
 
 
 from benthica.functions.tasks import ship_with_tasks

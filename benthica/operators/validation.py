@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from benthica.functions.text import WHITESPACE, basename, image_join_key, is_blank
+from benthica.functions.text import WHITESPACE, basename, image_join_key, is_blank, trim_ws
 from benthica.operators.cleaning import CLEAN_SAMPLES_SQL
 from benthica.sqlref import with_views
 
@@ -115,6 +115,59 @@ def validate_samples(clean: DataFrame, images: DataFrame | None = None,
                      reasons.alias("invalid_reasons"), valid.alias("is_valid"))
 
 
+def judge_rows(clean: DataFrame) -> DataFrame:
+    """Cleaned rows with ``is_valid`` alone: no severe rule looks beyond its row, so nothing is joined."""
+    severe = [r for r in sample_rules() if r.severe]
+    return clean.withColumn("is_valid", collect_reasons(severe)[1])
+
+
+def reread_dates(quarantined: DataFrame, formats: tuple[str, ...]) -> DataFrame:
+    """Quarantined rows with unread dates read by the first fitting pattern of ``formats``.
+
+    A pattern must fit the whole trimmed text and give a date of the calendar;
+    the result is midnight of that day. A row whose date was found loses that
+    reason, and is valid if no severe reason remains.
+    """
+    text = trim_ws(F.col("collection_date"))
+    days = [F.try_to_date(text, f) for f in formats]
+    real = [F.when(d.between(F.lit("0001-01-01").cast("date"), F.lit("9999-12-31").cast("date")), d) for d in days]
+    found = F.coalesce(*real) if real else F.lit(None).cast("date")
+    rows = quarantined.withColumn("_found", F.when(F.col("collection_date_parsed").isNull(), found))
+    reasons = F.split("invalid_reasons", ";", -1)
+    left = F.when(F.col("_found").isNotNull(), F.array_remove(reasons, "invalid_collection_date")).otherwise(reasons)
+    severe = F.array(*[F.lit(r) for r in SEVERE_REASONS])
+    return rows.withColumn("_left", left).withColumns({
+        "collection_date_parsed": F.coalesce("collection_date_parsed", F.col("_found").cast("timestamp_ntz")),
+        "invalid_reasons": F.array_join("_left", ";"),
+        "is_valid": ~F.arrays_overlap("_left", severe)}).select(quarantined.columns)
+
+
+# The fields of a sample that its sheet rows should agree on.
+CONSOLIDATED_FIELDS: tuple[str, ...] = (
+    "collection_date_parsed", "latitude", "longitude", "depth_m", "species", "image_ref",
+    "asv_table_ref", "env_temperature", "remarks")
+
+
+def consolidate_samples(valid: DataFrame) -> DataFrame:
+    """One record per sample id: each field's only value, and the fields on which the rows disagree.
+
+    A field is filled from whichever row has it and is null where rows hold
+    different values. Smallest and largest value decide this, so a sample on
+    very many rows is combined in every task before the shuffle.
+    """
+    numbers = {name for name, dtype in valid.dtypes if dtype == "double"}
+    # Adding zero makes -0.0 the same text as 0.0.
+    fields = valid.select("sample_id", *[(F.col(c) + F.lit(0.0)).alias(c) if c in numbers else F.col(c)
+                                         for c in CONSOLIDATED_FIELDS])
+    ends = fields.groupBy("sample_id").agg(
+        F.count(F.lit(1)).alias("n_rows"), *[F.min(c).alias(f"_lo_{c}") for c in CONSOLIDATED_FIELDS],
+        *[F.max(c).alias(f"_hi_{c}") for c in CONSOLIDATED_FIELDS])
+    same = {c: F.col(f"_lo_{c}") == F.col(f"_hi_{c}") for c in CONSOLIDATED_FIELDS}
+    return ends.select("sample_id", "n_rows", *[F.when(same[c], F.col(f"_lo_{c}")).alias(c) for c in CONSOLIDATED_FIELDS],
+                       F.array_compact(F.array(*[F.when(~same[c], F.lit(c)) for c in CONSOLIDATED_FIELDS]))
+                       .alias("conflicts"))
+
+
 def split_valid(validated: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The valid rows and the quarantined rows, each with every column."""
     return validated.where(F.col("is_valid")), validated.where(~F.col("is_valid"))

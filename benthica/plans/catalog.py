@@ -4,9 +4,9 @@ The folder holds the survey's tables (``survey_samples``, ``asv_counts``,
 ``image_files``, ``thumbnail_index``, ``env_cells``, ``taxon_checklist``).
 Queries over raw rows (cleaning, validation, counts, grid) are lazy plans
 over those tables. Queries over the survey view read the unified table that
-the pipeline wrote into the folder's workspace (under the shared checkpoint
-folder), running the pipeline first when it has not run yet; the refresh and
-integration jobs rebuild it. Jobs with outputs write them into the
+the pipeline last wrote into the folder's workspace (under the shared
+checkpoint folder), running the pipeline first when it has not run on the
+tables' present files; the refresh job rebuilds it. Jobs with outputs write them into the
 workspace and return what they wrote, read back.
 
 Queries that take user parameters (a filter spec, a page, a sample id) are
@@ -21,14 +21,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from benthica.operators import (abundance, assets, cleaning, explore, grid, integration, reports,
+from benthica.operators import (abundance, areas, assets, cleaning, explore, grid, integration, reports,
                                 stats, taxa, validation)
 from benthica.plans import jobs
 from benthica.sinks.files import read_csv, read_json, write_csv, write_json, write_report
 from benthica.sources.files import read_processed as read_processed_rows
-from benthica.sources.tables import (CHECKLIST, COUNTS, GRID, IMAGES, SAMPLES, THUMBNAILS,
+from benthica.sources.tables import (CHECKLIST, COUNTS, GRID, IMAGES, MATRIX_LINES, SAMPLES, THUMBNAILS,
                                      read_table, table_path)
-from benthica.workspace import fresh_folder, read_parquet_or_none, workspace
+from benthica.workspace import current_run, files_version, fresh_folder, publish, read_parquet_or_none, workspace
 from benthica.operators.abundance import ALPHA_BODY_SQL, TOP_BODY_SQL, histogram_sql
 from benthica.operators.assets import DECODABLE_SQL
 from benthica.operators.grid import LOAD_GRID_BODY_SQL
@@ -48,6 +48,9 @@ EXAMPLE_LONGITUDE = (-90.0, 90.0)
 EXAMPLE_PATTERN = r"smp-0000001[0-9]{2}$|ensis\b"
 EXAMPLE_SORT = ("depth_m", False)
 EXAMPLE_PAGE = dict(by="species", ascending=True, page=3, size=50)
+EXAMPLE_STATISTICS = explore.FilterSpec(depth=(0.0, 200.0), has_asv=True)
+EXAMPLE_DATE_FORMATS = ("dd/MM/yyyy",)
+EXAMPLE_TIMED_VARIABLE = "chlorophyll_a"
 EXAMPLE_EXPLORER = dict(by="depth_m", ascending=False, page=2, size=50)
 
 
@@ -81,19 +84,36 @@ def _top(spark, d):
     return abundance.top_variants(_clean_counts(spark, d))
 
 
+# Raised whenever the pipeline's code gives other tables for the same input.
+PIPELINE_VERSION = 2
+
+
 def _pipeline_root(spark, d) -> str:
-    return f"{workspace(spark, d)}/pipeline"
+    """The pipeline's folder for the present input files, so that changed input is never answered from old tables."""
+    files = files_version(spark, [table_path(d, t) for t in (SAMPLES, COUNTS, IMAGES, THUMBNAILS)])
+    return f"{workspace(spark, d)}/pipeline-{PIPELINE_VERSION}-{files}"
 
 
 def _run_pipeline(spark, d) -> DataFrame:
     return jobs.run_pipeline(spark, _raw(spark, d), read_table(spark, d, COUNTS),
                              read_table(spark, d, IMAGES), read_table(spark, d, THUMBNAILS),
-                             _pipeline_root(spark, d))
+                             _pipeline_root(spark, d), table=_catalog_table(spark, d))
+
+
+def _catalog_table(spark, d) -> str:
+    return f"{jobs.DEFAULT_TABLE}_{workspace(spark, d)[-16:]}"
+
+
+def _current(spark, d) -> str:
+    """The folder of the current pipeline run, made first if there is none."""
+    root = _pipeline_root(spark, d)
+    if current_run(spark, root) is None:
+        _run_pipeline(spark, d)
+    return current_run(spark, root)
 
 
 def _unified(spark, d) -> DataFrame:
-    stored = read_parquet_or_none(spark, jobs.IntegrationPaths(f"{_pipeline_root(spark, d)}/integrate").unified)
-    return stored if stored is not None else _run_pipeline(spark, d)
+    return spark.read.parquet(jobs.IntegrationPaths(f"{_current(spark, d)}/integrate").unified)
 
 
 def _survey(spark, d) -> DataFrame:
@@ -101,8 +121,8 @@ def _survey(spark, d) -> DataFrame:
 
 
 def _made(spark, d) -> DataFrame:
-    _unified(spark, d)
-    store = read_parquet_or_none(spark, jobs.IntegrationPaths(f"{_pipeline_root(spark, d)}/integrate").thumbnails)
+    _current(spark, d)
+    store = read_parquet_or_none(spark, jobs.thumbnail_store(_pipeline_root(spark, d)))
     return assets.thumbnail_names(read_table(spark, d, THUMBNAILS), store)
 
 
@@ -148,7 +168,7 @@ def quarantine_samples(spark: SparkSession, d: str) -> DataFrame:
 
 
 def validation_summary(spark: SparkSession, d: str) -> DataFrame:
-    return validation.validation_summary(_validated(spark, d))
+    return validation.validation_summary(validation.judge_rows(_clean(spark, d)))
 
 
 def reason_counts(spark: SparkSession, d: str) -> DataFrame:
@@ -156,7 +176,7 @@ def reason_counts(spark: SparkSession, d: str) -> DataFrame:
 
 
 def acceptance_gate(spark: SparkSession, d: str) -> DataFrame:
-    return validation.acceptance_gate(_validated(spark, d))
+    return validation.acceptance_gate(validation.judge_rows(_clean(spark, d)))
 
 
 def duplicate_sample_ids(spark: SparkSession, d: str) -> DataFrame:
@@ -181,7 +201,21 @@ def provenance_record(spark: SparkSession, d: str) -> DataFrame:
 
 def ingest_samples(spark: SparkSession, d: str) -> DataFrame:
     return jobs.run_ingest(spark, _raw(spark, d), read_table(spark, d, IMAGES), read_table(spark, d, COUNTS),
-                           f"{_pipeline_root(spark, d)}/ingest", checklist=read_table(spark, d, CHECKLIST))
+                           fresh_folder(spark, d, "ingest"), checklist=read_table(spark, d, CHECKLIST),
+                           table=_catalog_table(spark, d))
+
+
+def release_quarantine(spark: SparkSession, d: str) -> DataFrame:
+    """Quarantined rows reread with day-first dates; the written valid and quarantined rows are updated."""
+    root = fresh_folder(spark, d, "release")
+    run = f"{root}/ingest"
+    jobs.run_ingest(spark, _raw(spark, d), read_table(spark, d, IMAGES), None, run, table=None)
+    publish(spark, root, run)
+    return jobs.release_quarantined(spark, root, EXAMPLE_DATE_FORMATS)
+
+
+def consolidate_samples(spark: SparkSession, d: str) -> DataFrame:
+    return validation.consolidate_samples(_valid(spark, d))
 
 
 # Counts and diversity -----------------------------------------------------------
@@ -195,6 +229,24 @@ def phylum_abundance(spark: SparkSession, d: str) -> DataFrame:
     return abundance.phylum_abundance(abundance.clean_counts(counts), abundance.variant_taxonomy(counts))
 
 
+def read_count_matrix(spark: SparkSession, d: str) -> DataFrame:
+    return abundance.read_count_matrices(read_table(spark, d, MATRIX_LINES))
+
+
+def add_count_matrices(spark: SparkSession, d: str) -> DataFrame:
+    """The stored counts with every submitted matrix added, in a new store."""
+    return jobs.add_count_matrices(spark, read_table(spark, d, COUNTS), read_table(spark, d, MATRIX_LINES),
+                                   fresh_folder(spark, d, "counts"))
+
+
+def biodiversity_atlas(spark: SparkSession, d: str) -> DataFrame:
+    return areas.biodiversity_atlas(_valid(spark, d), read_table(spark, d, CHECKLIST))
+
+
+def community_similarity(spark: SparkSession, d: str) -> DataFrame:
+    return areas.community_similarity(_valid(spark, d), _clean_counts(spark, d))
+
+
 def clean_counts(spark: SparkSession, d: str) -> DataFrame:
     return _clean_counts(spark, d)
 
@@ -252,10 +304,9 @@ def dangling_thumbnails(spark: SparkSession, d: str) -> DataFrame:
 # Unified table and survey view --------------------------------------------------
 
 def integrate_samples(spark: SparkSession, d: str) -> DataFrame:
-    valid = jobs.run_ingest(spark, _raw(spark, d), read_table(spark, d, IMAGES), None,
-                            f"{_pipeline_root(spark, d)}/ingest", table=None).where(F.col("is_valid"))
-    return jobs.run_integration(spark, valid, read_table(spark, d, COUNTS), read_table(spark, d, IMAGES),
-                                read_table(spark, d, THUMBNAILS), f"{_pipeline_root(spark, d)}/integrate")
+    return jobs.run_integration(spark, _valid(spark, d), read_table(spark, d, COUNTS), read_table(spark, d, IMAGES),
+                                read_table(spark, d, THUMBNAILS), fresh_folder(spark, d, "integrate"),
+                                jobs.thumbnail_store(_pipeline_root(spark, d)))
 
 
 def refresh_survey(spark: SparkSession, d: str) -> DataFrame:
@@ -267,8 +318,7 @@ def survey_view(spark: SparkSession, d: str) -> DataFrame:
 
 
 def read_processed(spark: SparkSession, d: str) -> DataFrame:
-    _unified(spark, d)
-    root = _pipeline_root(spark, d)
+    root = _current(spark, d)
     return read_processed_rows(spark, jobs.IngestPaths(f"{root}/ingest").valid_csv,
                                jobs.IntegrationPaths(f"{root}/integrate").unified)
 
@@ -407,6 +457,16 @@ def describe_columns(spark: SparkSession, d: str) -> DataFrame:
     return stats.describe_columns(_survey(spark, d), stats.variant_names(_clean_counts(spark, d)))
 
 
+def filtered_correlation_matrix(spark: SparkSession, d: str) -> DataFrame:
+    rows = explore.apply_filters(_survey(spark, d), EXAMPLE_STATISTICS)
+    return stats.correlation_matrix(rows, stats.variant_names(_clean_counts(spark, d)))
+
+
+def filtered_describe_columns(spark: SparkSession, d: str) -> DataFrame:
+    rows = explore.apply_filters(_survey(spark, d), EXAMPLE_STATISTICS)
+    return stats.describe_columns(rows, stats.variant_names(_clean_counts(spark, d)))
+
+
 def describe_columns_approx(spark: SparkSession, d: str) -> DataFrame:
     return stats.describe_columns_approx(_survey(spark, d), stats.variant_names(_clean_counts(spark, d)))
 
@@ -446,6 +506,10 @@ def grid_slice(spark: SparkSession, d: str) -> DataFrame:
     return grid.grid_slice(_grid(spark, d), cells=read_table(spark, d, GRID))
 
 
+def timed_grid_slice(spark: SparkSession, d: str) -> DataFrame:
+    return grid.timed_grid_slice(read_table(spark, d, GRID), EXAMPLE_TIMED_VARIABLE)
+
+
 def grid_stats(spark: SparkSession, d: str) -> DataFrame:
     return grid.grid_stats(_grid(spark, d))
 
@@ -458,7 +522,7 @@ def grid_spatial_mean(spark: SparkSession, d: str) -> DataFrame:
 
 def reconcile_taxa(spark: SparkSession, d: str) -> DataFrame:
     folder = fresh_folder(spark, d, "taxon_map")
-    write_report(taxa.reconcile_taxa(_valid(spark, d), read_table(spark, d, CHECKLIST)), folder)
+    write_json(taxa.reconcile_taxa(_valid(spark, d), read_table(spark, d, CHECKLIST)), folder)
     return read_json(spark, folder, "species string, usage_key bigint, matched_name string, status string, "
                                     "accepted_key bigint, matched boolean")
 

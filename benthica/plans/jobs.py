@@ -19,10 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from benthica.operators import assets, integration, reports, taxa, validation
-from benthica.operators.abundance import clean_counts
+from benthica.operators.abundance import clean_counts, read_count_matrices
 from benthica.operators.cleaning import clean_samples
-from benthica.sinks.files import write_csv, write_json, write_parquet, write_report, write_table
-from benthica.workspace import read_parquet_or_none
+from benthica.sinks.files import read_csv, write_csv, write_json, write_parquet, write_report, write_table
+from benthica.sources.files import VALIDATED_SCHEMA
+from benthica.workspace import current_run, new_run, publish, read_parquet_or_none
 
 log = logging.getLogger(__name__)
 
@@ -130,15 +131,17 @@ def run_ingest(spark: SparkSession, raw: DataFrame, images: DataFrame, counts: D
 
 
 def run_integration(spark: SparkSession, valid: DataFrame, counts: DataFrame, images: DataFrame,
-                    index: DataFrame, out_root: str) -> DataFrame:
+                    index: DataFrame, out_root: str, thumbnails: str | None = None) -> DataFrame:
     """Make pending thumbnails, then build and write the unified table and its report.
 
-    Returns the unified table as written. The thumbnail store lives in the
-    output folder, so a rerun makes no thumbnail twice.
+    Returns the unified table as written. ``thumbnails`` is the thumbnail
+    store, by default in the output folder; runs that share a store make no
+    thumbnail twice.
     """
     paths = IntegrationPaths(out_root)
-    assets.make_thumbnails(spark, images, index, paths.thumbnails, paths.thumbnail_run())
-    made = assets.thumbnail_names(index, read_parquet_or_none(spark, paths.thumbnails))
+    store = thumbnails or paths.thumbnails
+    assets.make_thumbnails(spark, images, index, store, paths.thumbnail_run())
+    made = assets.thumbnail_names(index, read_parquet_or_none(spark, store))
     unified = integration.integrate_samples(valid, clean_counts(counts), made)
     write_parquet(unified.sortWithinPartitions("sample_id"), paths.unified)
     stored = spark.read.parquet(paths.unified)
@@ -146,23 +149,79 @@ def run_integration(spark: SparkSession, valid: DataFrame, counts: DataFrame, im
     return stored
 
 
+def thumbnail_store(out_root: str) -> str:
+    """Where the pipeline runs under ``out_root`` keep their thumbnails."""
+    return f"{out_root}/thumbnail_store"
+
+
 def run_pipeline(spark: SparkSession, raw: DataFrame, counts: DataFrame, images: DataFrame,
                  index: DataFrame, out_root: str, checklist: DataFrame | None = None,
                  enforce_gate: bool = False, table: str | None = DEFAULT_TABLE) -> DataFrame:
     """Ingest, then integrate, in one application; returns the unified table.
 
     A failing ingest (a missing column, an enforced gate) stops the run
-    before integration. Cached data of earlier runs is dropped, and the
-    output paths are refreshed so that readers see the new tables.
+    before integration. Every run writes into its own folder under
+    ``out_root`` and becomes the current one only when all of it is written:
+    new readers see the new tables, and readers of an earlier run go on
+    undisturbed. All runs share one thumbnail store.
     """
-    ingest_root, integrate_root = f"{out_root}/ingest", f"{out_root}/integrate"
-    for path in (IngestPaths(ingest_root).validated, IntegrationPaths(integrate_root).unified):
-        spark.catalog.refreshByPath(path)
-    stage = run_ingest(spark, raw, images, counts, ingest_root, checklist, enforce_gate, table=table)
+    run = new_run(out_root)
+    stage = run_ingest(spark, raw, images, counts, f"{run}/ingest", checklist, enforce_gate, table=table)
     valid = stage.where(F.col("is_valid"))
-    unified = run_integration(spark, valid, counts, images, index, integrate_root)
-    for path in (IngestPaths(ingest_root).valid_csv, IntegrationPaths(integrate_root).unified):
-        spark.catalog.refreshByPath(path)
+    unified = run_integration(spark, valid, counts, images, index, f"{run}/integrate", thumbnail_store(out_root))
+    publish(spark, out_root, run)
     if table:
         spark.catalog.refreshTable(table)
     return unified
+
+
+def release_quarantined(spark: SparkSession, out_root: str, formats: tuple[str, ...]) -> DataFrame:
+    """Rereads the quarantined rows under ``formats`` and moves those that become valid to the valid rows.
+
+    ``out_root`` holds published runs with a valid and a quarantined CSV
+    folder (``IngestPaths``). Both are written anew in a run of their own,
+    which is published only when whole; a released row has then left the
+    quarantine, so no rerun releases it again. Returns every row that was in
+    quarantine, as reread.
+    """
+    source, run = IngestPaths(current_run(spark, out_root)), new_run(out_root)
+    paths = IngestPaths(run)
+    reread = validation.reread_dates(read_csv(spark, source.quarantine_csv, VALIDATED_SCHEMA), formats)
+    write_parquet(reread, paths.validated)
+    stage = spark.read.parquet(paths.validated)
+    released, kept = validation.split_valid(stage)
+    run_together([
+        lambda: write_csv(read_csv(spark, source.valid_csv, VALIDATED_SCHEMA).unionByName(released), paths.valid_csv),
+        lambda: write_csv(kept, paths.quarantine_csv)])
+    publish(spark, out_root, run)
+    return stage
+
+
+_COUNTS_SCHEMA = "sample_id string, asv_id string, abundance bigint"
+
+
+def add_count_matrices(spark: SparkSession, stored: DataFrame, lines: DataFrame, out_root: str) -> DataFrame:
+    """Adds submitted count matrices to the stored variant counts, each file once.
+
+    ``stored`` holds the raw counts to start from and is used by the first run
+    only; later runs start from the counts that the last one published under
+    ``out_root``. The list of added files is published together with the
+    counts, so a run that fails half-way adds nothing and can be repeated.
+    """
+    last = current_run(spark, out_root)
+    if last is None:
+        counts = clean_counts(stored)
+    else:
+        counts = spark.read.schema(_COUNTS_SCHEMA).parquet(f"{last}/counts")
+        added = spark.read.schema("file_name string").parquet(f"{last}/files")
+        lines = lines.join(added, "file_name", "left_anti")
+        if lines.isEmpty():
+            return counts
+    run = new_run(out_root)
+    new = clean_counts(read_count_matrices(lines))
+    write_parquet(counts.unionByName(new).groupBy("sample_id", "asv_id")
+                  .agg(F.sum("abundance").alias("abundance")), f"{run}/counts")
+    files = lines.select("file_name").distinct()
+    write_parquet(files if last is None else files.unionByName(added), f"{run}/files")
+    publish(spark, out_root, run)
+    return spark.read.schema(_COUNTS_SCHEMA).parquet(f"{run}/counts")

@@ -23,6 +23,7 @@ IMAGES = "image_files"
 THUMBNAILS = "thumbnail_index"
 GRID = "env_cells"
 CHECKLIST = "taxon_checklist"
+MATRIX_LINES = "count_matrix_lines"
 
 # Hash keys used to spread a table read as too few partitions; photo bytes
 # are never moved this way.

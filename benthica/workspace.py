@@ -14,6 +14,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _PACKAGE_FOLDER = "benthica"
 
@@ -51,6 +52,45 @@ def fresh_folder(spark: SparkSession, tables_dir: str, purpose: str) -> str:
     return f"{workspace(spark, tables_dir)}/runs/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def files_version(spark: SparkSession, paths: list[str]) -> str:
+    """A short text that changes when a file under ``paths`` is added, removed, replaced or rewritten.
+
+    Spark lists the files as rows (name, size, time) without reading them.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    seen = files.agg(F.count("*").alias("n"),
+                     F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("h")).first()
+    return hashlib.sha1(f"{seen['n']} {seen['h']}".encode()).hexdigest()[:16]
+
+
+_PUBLISHED_SCHEMA = "run string, finished timestamp"
+
+
+def new_run(root: str) -> str:
+    """An unused folder for the next run of a job that publishes its outputs under ``root``."""
+    return f"{root}/runs/{uuid.uuid4().hex[:12]}"
+
+
+def publish(spark: SparkSession, root: str, run: str) -> None:
+    """Makes ``run`` the current run of ``root``, by one appended record.
+
+    Earlier runs stay as they are, so whoever still reads one is not disturbed.
+    """
+    spark.range(1).select(F.lit(run).alias("run"), F.current_timestamp().alias("finished")) \
+        .coalesce(1).write.mode("append").json(f"{root}/published")
+
+
+def current_run(spark: SparkSession, root: str) -> str | None:
+    """The folder of the last run published under ``root``, or None before the first."""
+    try:
+        runs = spark.read.schema(_PUBLISHED_SCHEMA).json(f"{root}/published")
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    return runs.agg(F.max_by("run", "finished")).first()[0]
+
+
 def read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing was written there."""
     try:

@@ -87,12 +87,12 @@ def test_pipeline_twice_gives_same_tables_and_no_new_thumbnails(spark, sf0001, s
             read_table(spark, sf0001, "image_files"), read_table(spark, sf0001, "thumbnail_index"))
     first = sorted(map(tuple, jobs.run_pipeline(spark, *args, scratch, table=None).drop("asv_counts").collect()),
                    key=str)
-    store = spark.read.parquet(f"{scratch}/integrate/thumbnail_store").count()
+    store = spark.read.parquet(f"{scratch}/thumbnail_store").count()
     second = sorted(map(tuple, jobs.run_pipeline(spark, *args, scratch, table=None).drop("asv_counts").collect()),
                     key=str)
     assert first == second
-    assert spark.read.parquet(f"{scratch}/integrate/thumbnail_store").count() == store
-    names = spark.read.parquet(f"{scratch}/integrate/thumbnail_store").select("file_name")
+    assert spark.read.parquet(f"{scratch}/thumbnail_store").count() == store
+    names = spark.read.parquet(f"{scratch}/thumbnail_store").select("file_name")
     assert names.distinct().count() == names.count()
 
 
