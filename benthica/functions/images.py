@@ -28,13 +28,6 @@ class ImageDecodeError(ValueError):
     """The bytes are not a complete, well-formed PNG image."""
 
 
-def png_size(data: bytes) -> tuple[int, int]:
-    """Width and height from the PNG header, without decoding the pixels."""
-    if len(data) < 24 or not data.startswith(PNG_SIGNATURE) or data[12:16] != b"IHDR":
-        raise ImageDecodeError("not a PNG header")
-    return struct.unpack(">II", data[16:24])
-
-
 def _chunks(data: bytes):
     pos = len(PNG_SIGNATURE)
     while pos + 8 <= len(data):
@@ -63,32 +56,54 @@ def _unfilter(raw: bytes, offset: int, width: int, height: int, bits: int) -> tu
         raise ImageDecodeError("unknown scanline filter")
     if kinds.any():
         prev = np.zeros(stride, np.uint8)
-        for y in range(height):
-            row, kind = rows[y], kinds[y]
-            if kind == 1:
-                row[:] = np.cumsum(row.reshape(-1, bpp), axis=0, dtype=np.uint8).reshape(-1)
-            elif kind == 2:
-                row += prev
-            elif kind in (3, 4):
-                _unfilter_sequential(row, prev, bpp, kind)
-            prev = row
+        for top in range(0, height, _FILTER_ROWS):
+            part = slice(top, top + _FILTER_ROWS)
+            undo = _undo_by_diagonals if (kinds[part] > 2).any() else _undo_by_rows
+            undo(rows[part], kinds[part], prev, bpp)
+            prev = rows[part][-1]
     return rows, offset + need
 
 
-def _unfilter_sequential(row: np.ndarray, prev: np.ndarray, bpp: int, kind: int) -> None:
-    line = row.astype(np.int32)
-    up = prev.astype(np.int32)
-    for i in range(line.size):
-        left = line[i - bpp] if i >= bpp else 0
-        if kind == 3:
-            line[i] = (line[i] + ((left + up[i]) >> 1)) & 0xFF
-        else:
-            upper_left = up[i - bpp] if i >= bpp else 0
-            p = left + up[i] - upper_left
-            pa, pb, pc = abs(p - left), abs(p - up[i]), abs(p - upper_left)
-            pred = left if pa <= pb and pa <= pc else (up[i] if pb <= pc else upper_left)
-            line[i] = (line[i] + pred) & 0xFF
-    row[:] = line.astype(np.uint8)
+# Rows whose filters are undone together.
+_FILTER_ROWS = 512
+
+
+def _undo_by_rows(rows: np.ndarray, kinds: np.ndarray, prev: np.ndarray, bpp: int) -> None:
+    """Undoes the filters that add the pixel to the left (1) or above (2), in place."""
+    for row, kind in zip(rows, kinds):
+        if kind == 1:
+            row[:] = np.cumsum(row.reshape(-1, bpp), axis=0, dtype=np.uint8).reshape(-1)
+        elif kind == 2:
+            row += prev
+        prev = row
+
+
+def _undo_by_diagonals(rows: np.ndarray, kinds: np.ndarray, prev: np.ndarray, bpp: int) -> None:
+    """Undoes all filters in place, one diagonal of pixels at a time.
+
+    A pixel needs its neighbours to the left, above and above left, which lie
+    on the two diagonals before its own, so all rows advance together.
+    """
+    height, width = rows.shape[0], rows.shape[1] // bpp
+    framed = np.zeros((height + 1, width + 1, bpp), np.int16)
+    framed[0, 1:] = prev.reshape(width, bpp)
+    framed[1:, 1:] = rows.reshape(height, width, bpp)
+    pixels = framed.reshape(-1, bpp)
+    kinds = kinds.reshape(-1, 1)
+    for diagonal in range(2, height + width + 1):
+        first, last = max(1, diagonal - width), min(height, diagonal - 1)
+        # Neighbours on a diagonal are ``width`` apart in memory.
+        start, span = first * width + diagonal, (last - first) * width + 1
+        here, left, above, corner = (pixels[at:at + span:width] for at in
+                                     (start, start - 1, start - width - 1, start - width - 2))
+        kind = kinds[first - 1:last]
+        by_left, by_above = np.abs(above - corner), np.abs(left - corner)
+        by_corner = np.abs(left + above - 2 * corner)
+        nearest = np.where((by_left <= by_above) & (by_left <= by_corner), left,
+                           np.where(by_above <= by_corner, above, corner))
+        here += np.choose(kind, (np.int16(0), left, above, (left + above) >> 1, nearest))
+        here &= 0xFF
+    rows[:] = framed[1:, 1:].reshape(rows.shape)
 
 
 def _samples(rows: np.ndarray, width: int, depth: int, channels: int) -> np.ndarray:

@@ -9,7 +9,7 @@ Scale notes. Everything up to the decode uses only names and paths, so the
 photo bytes are read once, by the scan that feeds the decoder: pending paths
 are found with an anti join on names, and the scan is then narrowed to them
 with a semi join that is broadcast only when the pending list is small
-enough (checked with a count), and shuffled otherwise. The decode runs in
+enough (checked by its bytes), and shuffled otherwise. The decode runs in
 Arrow batches bounded in both rows and bytes.
 """
 
@@ -27,13 +27,14 @@ from benthica.functions.text import basename
 
 THUMBNAIL_BOX = (400, 400)
 THUMBNAIL_FOLDER = "thumbnails"
-# Pending lists up to this many rows are broadcast to the photo scan.
-BROADCAST_PENDING_LIMIT = 2_000_000
+# Pending lists up to this many bytes of paths are broadcast to the photo scan.
+BROADCAST_PENDING_BYTES = 32 << 20
 # Arrow batch bounds for the decoder: photos can be large.
 DECODE_BATCH_ROWS = 64
 DECODE_BATCH_BYTES = "64m"
-# Pending photos per decode task when spreading them over the cluster.
-PHOTOS_PER_TASK = 16
+# Most pending photos and photo bytes per decode task, on average.
+PHOTOS_PER_TASK = 64
+BYTES_PER_TASK = 32 << 20
 
 RENDER_SCHEMA = pa.schema([
     ("file_name", pa.string()), ("ok", pa.bool_()), ("width", pa.int32()), ("height", pa.int32()),
@@ -107,11 +108,14 @@ def pending_photos(spark: SparkSession, images: DataFrame, made: DataFrame) -> D
     spread over enough tasks (by a hash of their path, which is stable on
     retry) to keep every core busy even when they sit in a few large files.
     """
-    pending = pending_thumbnails(images, made).select("path")
-    n = pending.count()
-    keys = F.broadcast(pending) if n <= BROADCAST_PENDING_LIMIT else pending
+    pending = pending_thumbnails(images, made)
+    size = pending.agg(F.count("*").alias("photos"), F.coalesce(F.sum("length"), F.lit(0)).alias("bytes"),
+                       F.coalesce(F.sum(F.octet_length("path") + 16), F.lit(0)).alias("paths")).first()
+    keys = pending.select("path")
+    keys = F.broadcast(keys) if size["paths"] <= BROADCAST_PENDING_BYTES else keys
     photos = images.join(keys, "path", "left_semi")
-    tasks = max(1, min(spark.sparkContext.defaultParallelism * 4, -(-n // PHOTOS_PER_TASK)))
+    tasks = max(1, -(-size["photos"] // PHOTOS_PER_TASK), -(-size["bytes"] // BYTES_PER_TASK),
+                min(spark.sparkContext.defaultParallelism, size["photos"]))
     return photos.repartition(tasks, "path").select(basename(F.col("path")).alias("file_name"), "content")
 
 

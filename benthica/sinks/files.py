@@ -38,12 +38,6 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
 
 
-def write_split(valid: DataFrame, invalid: DataFrame, folder: str) -> tuple[str, str]:
-    """Writes the cleaned and the quarantined rows as two CSV folders."""
-    return (write_csv(valid, f"{folder}/valid_samples"),
-            write_csv(invalid, f"{folder}/quarantined_samples"))
-
-
 def write_json(df: DataFrame, path: str) -> str:
     """Replaces ``path`` with a JSON Lines folder; nulls are written as null."""
     df.write.mode("overwrite").options(**JSON_OPTIONS).json(path)
