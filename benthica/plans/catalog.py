@@ -21,7 +21,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from benthica.operators import (abundance, areas, assets, cleaning, explore, grid, integration, reports,
+from benthica.operators import (abundance, areas, assets, cleaning, environment, explore, grid, integration, reports,
                                 stats, taxa, validation)
 from benthica.plans import jobs
 from benthica.sinks.files import read_csv, read_json, write_csv, write_json, write_report
@@ -510,6 +510,10 @@ def timed_grid_slice(spark: SparkSession, d: str) -> DataFrame:
     return grid.timed_grid_slice(read_table(spark, d, GRID), EXAMPLE_TIMED_VARIABLE)
 
 
+def match_environment(spark: SparkSession, d: str) -> DataFrame:
+    return environment.match_environment(_valid(spark, d), read_table(spark, d, GRID))
+
+
 def grid_stats(spark: SparkSession, d: str) -> DataFrame:
     return grid.grid_stats(_grid(spark, d))
 
