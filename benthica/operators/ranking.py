@@ -8,8 +8,8 @@ tagged rows are checkpointed to the shared checkpoint folder in between, so
 both uses see the same partitioning.
 
 Exact quantiles then pick, per group, the values at the two ranks around
-q * (n - 1) and interpolate. The wanted ranks are a few rows per group, so
-they are broadcast to the range join.
+q * (n - 1) and interpolate. The wanted ranks are a few rows per group and
+meet the values in a join on the group.
 """
 
 from __future__ import annotations
@@ -72,7 +72,7 @@ def exact_quantiles(counts: DataFrame, group: str, value: str, weight: str,
         F.struct(F.lit("hi").alias("side"), F.col("_hi").alias("rank")))).alias("_r")) \
         .select(group, "q", (F.col("_base") + F.col("_r.rank")).alias("_at"), F.col("_r.side").alias("side"))
     hits = ranked.alias("v").join(
-        F.broadcast(ranks.alias("w")),
+        ranks.alias("w"),
         (F.col(f"v.{group}") == F.col(f"w.{group}")) & (F.col("v._start") <= F.col("w._at"))
         & (F.col("w._at") < F.col("v._cum_end")))
     picked = hits.groupBy(F.col(f"w.{group}").alias(group), F.col("w.q").alias("q")).agg(

@@ -164,7 +164,7 @@ def _moments(values: DataFrame) -> DataFrame:
     first = values.groupBy("column").agg(
         F.sum("c").alias("count"), (F.sum(F.col("c") * F.col("value")) / F.sum("c")).alias("mean"),
         F.min("value").alias("min"), F.max("value").alias("max"))
-    spread = values.join(F.broadcast(first.select("column", F.col("mean").alias("_m"))), "column") \
+    spread = values.join(first.select("column", F.col("mean").alias("_m")), "column") \
         .groupBy("column").agg(F.sum(F.col("c") * (F.col("value") - F.col("_m")) ** 2).alias("_ss"))
     std = F.when(F.col("count") >= 2, F.sqrt(F.col("_ss") / (F.col("count") - 1)))
     return first.join(spread, "column").select("column", "count", "mean", std.alias("std"), "min", "max")
