@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from benthica.llm.tables import written
+from benthica.llm.tables import takes_any_ids, written
 
 BLOCK_CHARS = 4096
 
@@ -48,11 +48,12 @@ def identities(texts: DataFrame) -> DataFrame:
     return names.select("doc_id", F.col("name").alias("identity"))
 
 
+@takes_any_ids("keep_id")
 def group_copies(docs: DataFrame, normalized: Column | None = None) -> DataFrame:
     """One row per row of ``docs``: doc_id, keep_id, group_size, kept, text_sha256.
 
     Texts are compared as ``normalized``, by default unchanged. Of equal texts
-    the largest doc_id stays.
+    the largest doc_id stays; where rows share it, one of them, and a null one is the smallest.
     """
     text = F.coalesce(F.col("text") if normalized is None else normalized, F.lit(""))
     texts = docs.select("doc_id", text.alias("text"))

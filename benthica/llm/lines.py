@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from benthica.llm.hashing import mixed, text_blocks
 from benthica.llm.links import components, distinct_groups, in_blocks, spanning_links
-from benthica.llm.tables import join_small, written
+from benthica.llm.tables import join_small, takes_any_ids, written
 
 SHINGLE_BYTES = 8
 BANDS, ROWS = 10, 4
@@ -100,8 +100,12 @@ def _drop(batches):
                  pa.array([len(r or ()) for r in rows["removed"].to_pylist()], pa.int64())], ["doc_id", "text", "n_removed"])
 
 
+@takes_any_ids()
 def deduplicate_lines(docs: DataFrame, least: float = 0.8) -> DataFrame:
-    """(doc_id, text, n_removed) for each row of ``docs`` (doc_id, text), whose doc_id is unique."""
+    """(doc_id, text, n_removed) for each row of ``docs`` (doc_id, text).
+
+    Rows that share a doc_id are documents of their own; those with a null one come first.
+    """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     lines = written(texts.mapInArrow(_sign, _LINES).withColumn("id", F.xxhash64("line")), "lines")
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from benthica.llm.hashing import mixed, text_blocks, window_hashes, word_hashes
-from benthica.llm.tables import join_small, written
+from benthica.llm.tables import join_small, takes_any_ids, written
 
 _ROUNDS = 2
 # Words that an anchor's longer symbol spans; they are part of every window that shares the anchor.
@@ -155,12 +155,13 @@ def _repeated(found: DataFrame) -> DataFrame:
     return found.join(shared, "name", "left_semi").groupBy("doc_id").agg(F.collect_list("at").alias("at"))
 
 
+@takes_any_ids()
 def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     """(doc_id, n_words, n_removed, kept_text) for each row of ``docs`` (doc_id, text).
 
     A word goes if a window of ``window`` words around it also starts anywhere
     else, in this or another document. Kept words are joined by one space.
-    doc_id must be unique.
+    Rows that share a doc_id, or have none, are documents of their own.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     place = "name long, doc_id long, at int"

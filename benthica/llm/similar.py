@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from benthica.llm.hashing import mixed, range_hashes, text_blocks, window_hashes, word_hashes
 from benthica.llm.links import components, distinct_groups, in_blocks, link_counts, spanning_links
-from benthica.llm.tables import join_small, written
+from benthica.llm.tables import join_small, takes_any_ids, written
 
 # Buckets with more members are split again, as long as there are levels left.
 BUCKET_MEMBERS = 200
@@ -101,12 +101,14 @@ def candidate_buckets(members: DataFrame, least: float, recall: float) -> DataFr
     return done
 
 
+@takes_any_ids("class_id")
 def join_similar(docs: DataFrame, n: int = 5, least: float = 0.8, recall: float = 0.995) -> DataFrame:
-    """(doc_id, class_id, n_links) for each row of ``docs`` (doc_id, text), whose doc_id is unique.
+    """(doc_id, class_id, n_links) for each row of ``docs`` (doc_id, text).
 
     ``class_id`` is the smallest doc_id that can be reached over links, the
     document's own if it has none; ``n_links`` counts the other documents whose
     n-gram sets have a Jaccard similarity of ``least`` or more, copies included.
+    Rows that share a doc_id are documents of their own; a null one is the smallest.
     """
     sets = written(ngram_sets(docs, n).withColumn("mark", F.when(F.octet_length("content") > 0, F.md5("content"))), "sets")
     classes = sets.where("mark is not null").groupBy("mark").agg(F.min("id").alias("first"), F.count("*").alias("weight")).where("weight > 1")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import functools
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -47,6 +49,36 @@ def numbered(df: DataFrame, keys: list[str], order: list[str | Column], out: str
         .drop("_at", "_task", "_of", "_from", "_n", "_before", *[f"_key_{k}" for k in keys])
 
 
+def with_unique_ids(docs: DataFrame, work: Callable[[DataFrame], DataFrame], *others: str) -> DataFrame:
+    """``work(docs)`` for a ``docs`` whose doc_id may be null or repeat.
+
+    Such a table is written with its rows numbered in the order of doc_id, nulls
+    first, and ``work`` sees the numbers as doc_id. In the result doc_id and the
+    columns ``others`` hold the rows' own ids again. Other tables are used as they are.
+    """
+    if docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 or doc_id is null").isEmpty():
+        return work(docs)
+    # the place in the input splits an id that very many rows share
+    rows = written(docs.withColumn("_at", F.monotonically_increasing_id()).repartitionByRange("doc_id", "_at")
+                   .sortWithinPartitions("doc_id", "_at").withColumn("_row", F.monotonically_increasing_id()).drop("_at"), "rows")
+    found = work(rows.withColumn("doc_id", F.col("_row")).drop("_row"))
+    columns = found.columns
+    for column in ("doc_id", *others):
+        own = rows.select(F.col("_row").alias(column), F.col("doc_id").alias("_own"))
+        found = found.join(own, column).drop(column).withColumnRenamed("_own", column)
+    return found.select(columns)
+
+
+def takes_any_ids(*others: str):
+    """Makes an operator on documents of unique doc_id take any table, see ``with_unique_ids``."""
+    def wrap(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @functools.wraps(operator)
+        def run(docs: DataFrame, *args, **kwargs) -> DataFrame:
+            return with_unique_ids(docs, lambda rows: operator(rows, *args, **kwargs), *others)
+        return run
+    return wrap
+
+
 # Bytes of a small table that may be sent whole to every executor.
 BROADCAST_BYTES = 64 << 20
 
