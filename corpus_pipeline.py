@@ -6,6 +6,8 @@ last return the columns of ``documents``. Every result is written as Parquet and
 read again before the next stage, so a lost executor never sets the run back by
 more than a stage.
 
+Rows that share a doc_id, or have none, are documents of their own in every stage.
+
 1. quality_rules: documents that the adaptive quality rules reject go.
 2. line_dedup: of nearly equal lines one stays; documents left without any text go.
 3. near_duplicates: of documents that share most five-word shingles one stays.
@@ -20,30 +22,38 @@ from pyspark.sql import functions as F
 
 from benthica.llm import lines, mixing, packing, quality, similar
 from benthica.llm.queries import SEQUENCE_TOKENS, SOURCE_WEIGHTS, documents, tokenizer
-from benthica.llm.tables import written
+from benthica.llm.tables import with_unique_ids, written
 
 
 def _quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    kept = quality.judge_quality(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    def keep(rows: DataFrame) -> DataFrame:
+        return rows.join(quality.judge_quality(rows).where("kept").select("doc_id"), "doc_id", "left_semi")
+
+    return with_unique_ids(docs, keep).select(docs.columns)
 
 
 def _line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    cut = lines.deduplicate_lines(docs)
-    rest = docs.drop("text", "n_chars")
-    return cut.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).join(rest, "doc_id") \
-        .withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    def cut(rows: DataFrame) -> DataFrame:
+        texts = lines.deduplicate_lines(rows).select("doc_id", "text").where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+        return texts.join(rows.drop("text", "n_chars"), "doc_id").withColumn("n_chars", F.length("text").cast("long"))
+
+    return with_unique_ids(docs, cut).select(docs.columns)
 
 
 def _near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    first = similar.join_similar(docs).where("doc_id = class_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    def first(rows: DataFrame) -> DataFrame:
+        return rows.join(similar.join_similar(rows).where("doc_id = class_id").select("doc_id"), "doc_id", "left_semi")
+
+    return with_unique_ids(docs, first).select(docs.columns)
 
 
 def _source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    taken = mixing.mix_sources(docs, SOURCE_WEIGHTS).where("repeats > 0").select("doc_id", "repeats")
-    return docs.join(taken, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("repeats").cast("int")))) \
-        .select(docs.columns)
+    def mix(rows: DataFrame) -> DataFrame:
+        taken = mixing.mix_sources(rows, SOURCE_WEIGHTS).where("repeats > 0")
+        copies = taken.select("doc_id", F.explode(F.sequence(F.lit(1), F.col("repeats").cast("int"))).alias("_copy"))
+        return rows.join(copies, "doc_id").drop("_copy")
+
+    return with_unique_ids(docs, mix).select(docs.columns)
 
 
 def _packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
