@@ -215,3 +215,33 @@ def test_chat_round_trip(spark):
         turns = sorted((t if t is not None else -1, r or "", x or "") for c, t, r, x in rows if c == conv)
         assert [tuple(t) for t in found[conv].turns] == [(r, x) for _, r, x in turns]
         assert found[conv].trained == "".join(x for _, r, x in turns if r == "assistant")
+
+
+# Made up: ids that are missing or shared, in the order of the rows
+SHARED_IDS = [None if i < 6 else i // 3 for i in range(len(TEXTS))]
+
+
+@pytest.mark.parametrize("operator", [copies.group_copies, passages.remove_repeats, similar.join_similar, lines.deduplicate_lines])
+def test_missing_and_shared_ids(spark, operator):
+    def run(ids):
+        rows = [(i, t) for i, t in zip(ids, TEXTS.values())]
+        return operator(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1))
+
+    unique = run(range(len(TEXTS)))
+    ids = {"doc_id", "class_id", "keep_id"} & set(unique.columns)
+    expected = [tuple(SHARED_IDS[v] if c in ids else v for c, v in r.asDict().items()) for r in unique.collect()]
+    assert Counter(map(tuple, run(SHARED_IDS).collect())) == Counter(expected)
+
+
+@pytest.mark.parametrize("stage", ["quality_rules", "line_dedup", "near_duplicates", "source_mix"])
+def test_pipeline_stages_take_odd_rows(spark, stage):
+    import corpus_pipeline
+    schema = "doc_id long, text string, lang string, source string, n_chars long, repeats string, kept string, size long"
+    rows = [(i, t, None, f"s{k % 3}" if k % 4 else None, len(t or ""), "x", str(k), 1)
+            for k, (i, t) in enumerate(zip(SHARED_IDS, TEXTS.values()))]
+    run = dict(corpus_pipeline.STAGES)[stage]
+    found = run(spark, spark.createDataFrame(rows, schema), "")
+    assert found.columns == [c.split()[0] for c in schema.split(", ")]
+    times = Counter(r.kept for r in found.collect())
+    assert set(times) <= {r[6] for r in rows} and max(times.values()) <= (3 if stage == "source_mix" else 1)
+    assert run(spark, spark.createDataFrame([], schema), "").count() == 0
