@@ -63,3 +63,12 @@ def image_join_key(image_ref: Column, *row: Column) -> Column:
     """
     salt = F.concat(F.lit("\u0000"), F.xxhash64(*row).cast("string"))
     return F.coalesce(basename(image_ref), salt)
+
+
+def split_key(name: str) -> Column:
+    """A text column as a join key whose most frequent values adaptive execution can split.
+
+    It splits a key only where both sides are shuffled for the join. A side grouped
+    by the plain column would not be; this expression of equal value makes it so.
+    """
+    return F.concat(F.col(name), F.lit(""))

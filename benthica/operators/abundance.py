@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from benthica.functions.parse import parse_count
+from benthica.functions.text import split_key
 from benthica.operators.validation import VALIDATED_VIEWS
 from benthica.sqlref import with_views
 
@@ -140,7 +141,8 @@ def top_variant_stats(top: DataFrame) -> DataFrame:
 
 def diversity_by_depth(valid: DataFrame, diversity: DataFrame) -> DataFrame:
     """Each valid row beside its id's diversity; an id on m rows gives m rows."""
-    return valid.select("sample_id", "depth_m").join(diversity, "sample_id", "inner").select(
+    of = diversity.withColumnRenamed("sample_id", "_of")
+    return valid.select("sample_id", "depth_m").join(of, split_key("sample_id") == split_key("_of"), "inner").select(
         "sample_id", "depth_m", "shannon", "simpson", "asv_count", "total_count")
 
 

@@ -9,7 +9,8 @@ columns) so that row numbers, pages and "first" rows do not depend on
 partitioning. Numbering every row is a range-partitioned global sort with
 per-partition offsets (``number_rows``), never a one-task window. A page, a
 first row or the map's first 2,000 rows is a sorted limit: each task keeps
-only its best ``offset + size`` rows before they are merged.
+only its best ``offset + size`` rows before they are merged; pages far into the
+table are found by row number.
 """
 
 from __future__ import annotations
@@ -21,12 +22,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from benthica.operators.integration import ORDER_COLUMNS
-from benthica.workspace import checkpointed
+from benthica.operators.ranking import number_rows
 
 SORT_KEYS = ("sample_id", "species", "collection_date", "depth_m")
 PAGE_SIZES = (25, 50, 100, 200)
 DEFAULT_PAGE_SIZE = 50
 MAP_POINT_LIMIT = 2000
+# A page that starts beyond so many rows is found by row numbers instead of a sorted limit.
+DEEP_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -172,27 +175,6 @@ def total_order(by: str, ascending: bool = True, columns: tuple[str, ...] = ORDE
     return [key] + [F.col(c).asc_nulls_last() for c in rest]
 
 
-def number_rows(df: DataFrame, order: list[Column], out: str = "position") -> DataFrame:
-    """Adds ``out``: the row number from 1 in a global order, computed without one-task windows.
-
-    Rows are range-partitioned and sorted by Spark, tagged with
-    ``monotonically_increasing_id`` (partition index in the high bits, row
-    index within the partition in the low bits) and checkpointed to the
-    shared checkpoint folder, so that the per-partition row counts and the
-    tagged rows come from the same materialised partitioning. The counts (one
-    row per partition) are turned into offsets and broadcast back.
-    """
-    tagged = checkpointed(df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()))
-    part = F.shiftright(F.col("_mid"), 33)
-    sizes = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(
-        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
-    local = F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
-    numbered = tagged.join(F.broadcast(offsets), part == F.col("_part"))
-    return numbered.withColumn(out, (F.col("_offset") + local + 1).cast("bigint")) \
-        .drop("_mid", "_part", "_offset")
-
-
 def sort_samples(df: DataFrame, by: str = "sample_id", ascending: bool = True) -> DataFrame:
     """Every row once, numbered by ``position`` from 1 in the chosen total order."""
     order = total_order(by, ascending)
@@ -208,6 +190,9 @@ def paginate(df: DataFrame, by: str = "sample_id", ascending: bool = True, page:
         raise ValueError("pages are numbered from 1")
     order = total_order(by, ascending)
     first = (page - 1) * size
+    if first >= DEEP_ROWS:
+        place = F.col("position")
+        return number_rows(df, order).where((place > first) & (place <= first + size)).select(*df.columns, "position")
     ranked = df.orderBy(*order).offset(first).limit(size)
     return ranked.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("bigint") + first)
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from benthica.functions.parse import as_double, as_timestamp
-from benthica.functions.text import basename, image_join_key
+from benthica.functions.text import basename, image_join_key, split_key
 from benthica.operators.abundance import CLEAN_COUNTS_SQL
 from benthica.operators.assets import THUMBNAIL_FOLDER, THUMBNAILS_AFTER_RUN_SQL
 from benthica.operators.cleaning import NUMERIC_COLUMNS
@@ -55,7 +55,8 @@ def integrate_samples(valid: DataFrame, clean: DataFrame, made: DataFrame) -> Da
     names = made.select(F.col("file_name").alias("_thumb"), F.lit(True).alias("_made"))
     rows = valid.drop("image_available", "is_valid")
     rows = rows.withColumn("_thumb_key", image_join_key(F.col("image_ref"), *[F.col(c) for c in rows.columns]))
-    joined = rows.join(counts_map(clean), "sample_id", "left") \
+    counts = counts_map(clean).withColumnRenamed("sample_id", "_counted")
+    joined = rows.join(counts, split_key("sample_id") == split_key("_counted"), "left") \
         .join(names, F.col("_thumb_key") == F.col("_thumb"), "left")
     return joined.select(
         *SURVEY_COLUMNS[:12],

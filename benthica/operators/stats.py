@@ -15,12 +15,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from benthica.operators.abundance import HISTOGRAM_BINS, equal_width_histogram
-from benthica.operators.ranking import QUARTILES, exact_quantiles
+from benthica.operators.ranking import QUARTILES, exact_quantiles, number_rows
 from benthica.workspace import checkpointed
 
 NUMERIC_COLUMNS: tuple[str, ...] = ("latitude", "longitude", "depth_m", "env_temperature")
 TOP_SPECIES = 10
-APPROX_ACCURACY = 1000
+# Ranks from a quantile sketch of this size are off by about 0.4 % of the values.
+SKETCH_SIZE = 800
+SKETCH_RANKS = 400
 # Variant pairs made per task when the correlation matrix lists every pair.
 PAIRS_PER_TASK = 2_000_000
 COVERAGE_THRESHOLDS = {"image_coverage": 0.2, "asv_coverage": 0.8, "geographic_coverage": 0.5}
@@ -197,28 +199,46 @@ def _describe_frame(columns: DataFrame, moments: DataFrame, quartiles: DataFrame
 
 def describe_columns_approx(df: DataFrame, variants: DataFrame | None = None,
                             numeric: tuple[str, ...] = NUMERIC_COLUMNS,
-                            accuracy: int = APPROX_ACCURACY) -> DataFrame:
+                            sketch_size: int = SKETCH_SIZE) -> DataFrame:
     """describe_columns with approximate quartiles, each an actual value of its column.
 
-    Dense numeric columns use mergeable quantile sketches over their raw
-    values (each task summarises its rows; sketches are merged; nothing is
-    sorted). Variant columns are sparse and mostly zero, so their quartiles
-    are picked by rank from the weighted (value, count) table, where the
-    zeros are a single row.
+    One pass: every task keeps moments and a quantile sketch for each column, and
+    these are merged. A variant's implicit zeros are in no sketch; they are added
+    to its moments and ranks afterwards.
     """
-    values = checkpointed(column_values(df, variants, numeric))
-    moments = _moments(values)
     present = [c for c in numeric if c in df.columns]
-    raw = df.select(*[F.col(c).cast("double").alias(c) for c in present]) \
+    values = df.select(*[F.col(c).cast("double").alias(c) for c in present]) \
         .unpivot([], present, "column", "value").where(F.col("value").isNotNull())
-    sketch = raw.groupBy("column").agg(F.percentile_approx("value", list(QUARTILES), accuracy).alias("_q"))
-    wide = sketch.select("column", *[F.col("_q")[i].alias(f"q{int(q * 100)}") for i, q in enumerate(QUARTILES)])
+    columns = _all_columns(df, None, numeric).withColumn("_rows", F.lit(0))
     if variants is not None:
-        sparse = values.join(variants, "column", "left_semi")
-        picked = exact_quantiles(sparse, "column", "value", "c").groupBy("column").agg(*[
-            F.max(F.when(F.col("q") == q, F.col("lo_value"))).alias(f"q{int(q * 100)}") for q in QUARTILES])
-        wide = wide.unionByName(picked)
-    return _describe_frame(_all_columns(df, variants, numeric), moments, wide)
+        with_counts = df.where(F.col("asv_counts").isNotNull())
+        values = values.unionByName(with_counts.select(F.explode("asv_counts").alias("column", "value"))
+                                    .withColumn("value", F.col("value").cast("double")))
+        columns = columns.unionByName(variants.withColumn("_rows", F.lit(with_counts.count())))
+    found = values.groupBy("column").agg(
+        F.count("value").alias("_k"), F.count_if(F.col("value") < 0).alias("_below"), F.avg("value").alias("_m"),
+        F.var_pop("value").alias("_var"), F.min("value").alias("_lo"), F.max("value").alias("_hi"),
+        F.kll_sketch_agg_double("value", F.lit(sketch_size)).alias("_sketch"))
+    k = F.coalesce("_k", F.lit(0))
+    # a sketch is asked for evenly spaced ranks, of which the nearest is taken
+    found = found.withColumn("_values", F.kll_sketch_get_quantile_double(
+        "_sketch", F.array(*[F.lit(i / SKETCH_RANKS) for i in range(SKETCH_RANKS + 1)])))
+    joined = columns.join(found, "column", "left").withColumn("_zeros", F.greatest(F.col("_rows") - k, F.lit(0))) \
+        .withColumn("count", k + F.col("_zeros")).withColumn("mean", F.try_divide(k * F.coalesce("_m", F.lit(0.0)), "count"))
+    squares = F.coalesce(k * (F.col("_var") + (F.col("_m") - F.col("mean")) ** 2), F.lit(0.0)) + F.col("_zeros") * F.col("mean") ** 2
+
+    def quartile(q: float) -> Column:
+        rank = q * F.col("count")
+        after = rank > F.col("_below") + F.col("_zeros")
+        share = F.least(F.try_divide(F.when(after, rank - F.col("_zeros")).otherwise(rank), k), F.lit(1.0))
+        stored = (k > 0) & (after | (rank <= F.col("_below")) | (F.col("_zeros") == 0))
+        return F.when(stored, F.get("_values", F.round(share * SKETCH_RANKS).cast("int"))).when(F.col("_zeros") > 0, 0.0)
+
+    zero = F.when(F.col("_zeros") > 0, 0.0)
+    return joined.select(
+        "column", F.col("count").cast("bigint").alias("count"), "mean",
+        F.when(F.col("count") >= 2, F.sqrt(squares / (F.col("count") - 1))).alias("std"), F.least("_lo", zero).alias("min"),
+        *[quartile(q).alias(f"q{int(q * 100)}") for q in QUARTILES], F.greatest("_hi", zero).alias("max"))
 
 
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
@@ -383,10 +403,8 @@ def _variant_pairs(with_counts: DataFrame, entries: DataFrame, variants: DataFra
         .groupBy("col_a", "col_b").agg(F.sum("sab").alias("sab"))
     # Every pair of variant columns is a result row, co-occurring or not: the
     # upper triangle of the variant list, generated by index.
-    # The index is one row per variant; it is numbered once and stored, and
-    # spread by index before the explode, so the k(k+1)/2 pairs are made by
-    # many tasks instead of the one that numbered the variants.
-    indexed = checkpointed(per_variant.withColumn("_i", F.row_number().over(Window.orderBy("column")) - 1))
+    # It is spread by index before the explode, so that many tasks make the k(k+1)/2 pairs.
+    indexed = checkpointed(number_rows(per_variant, [F.col("column")], "_i").withColumn("_i", F.col("_i") - 1))
     k = indexed.count()
     if not k:
         return None
