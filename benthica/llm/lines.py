@@ -1,9 +1,10 @@
 """Fuzzy line deduplication: of lines that are nearly equal across the corpus, one stays.
 
 Every line that holds more than white space is taken as a set of character
-shingles, eight UTF-8 bytes each (a shorter line is one shingle). MinHash
+shingles, five UTF-8 bytes each (a shorter line is one shingle), so that at a
+similarity of 0.8 lines from 49 bytes on may differ in a character. MinHash
 signatures are cut into bands; lines that agree in a whole band are candidates,
-and ten bands of four find 99.5 % of the pairs right at the threshold. Candidates
+and 18 bands of six find 99.5 % of the pairs right at the threshold. Candidates
 are compared by exact Jaccard similarity. Distributed union-find joins the links
 into components, and the line that comes first by document and place stays.
 
@@ -23,30 +24,36 @@ from benthica.llm.hashing import mixed, text_blocks
 from benthica.llm.links import components, distinct_groups, in_blocks, spanning_links
 from benthica.llm.tables import join_small, takes_any_ids, written
 
-SHINGLE_BYTES = 8
-BANDS, ROWS = 10, 4
+SHINGLE_BYTES = 5
+# Shingles are read as integers of eight bytes, of which these bits are theirs.
+_WORD_BYTES = 8
+_OWN_BITS = np.uint64((1 << 8 * SHINGLE_BYTES) - 1)
+# Unlike lines share common shingles; six rows keep them from meeting by chance.
+BANDS, ROWS = 18, 6
 _LINES = "doc_id long, at int, id long, line string, bands array<long>"
 
 
 def shingles(line: bytes) -> np.ndarray:
     """The distinct shingles of one line, each as the integer its bytes spell."""
     line = line.ljust(SHINGLE_BYTES, b"\0")
-    found = np.sort(np.ndarray(len(line) - SHINGLE_BYTES + 1, "<u8", line, strides=1))
+    padded = line + bytes(_WORD_BYTES - SHINGLE_BYTES)
+    found = np.sort(np.ndarray(len(line) - SHINGLE_BYTES + 1, "<u8", padded, strides=1) & _OWN_BITS)
     return found[np.append(True, found[1:] != found[:-1])]
 
 
 def _spelled(data: np.ndarray) -> np.ndarray:
-    """The eight bytes from each position on as an integer; ``data`` is padded by eight bytes."""
-    found = np.empty(len(data) - SHINGLE_BYTES, np.uint64)
-    for shift in range(SHINGLE_BYTES):
-        part = data[shift:shift + len(found[shift::SHINGLE_BYTES]) * SHINGLE_BYTES]
-        found[shift::SHINGLE_BYTES] = np.frombuffer(part.tobytes(), "<u8")
+    """The shingle from each position on as an integer; ``data`` is padded by eight bytes."""
+    found = np.empty(len(data) - _WORD_BYTES, np.uint64)
+    for shift in range(_WORD_BYTES):
+        part = data[shift:shift + len(found[shift::_WORD_BYTES]) * _WORD_BYTES]
+        found[shift::_WORD_BYTES] = np.frombuffer(part.tobytes(), "<u8")
+    found &= _OWN_BITS
     return found
 
 
 def line_bands(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """One row of band hashes for each line ``data[start:end]``; no line is empty."""
-    padded = np.concatenate([data, np.zeros(2 * SHINGLE_BYTES, np.uint8)])
+    """One row of band hashes, 48 bits each, for each line ``data[start:end]``; no line is empty."""
+    padded = np.concatenate([data, np.zeros(2 * _WORD_BYTES, np.uint8)])
     values = _spelled(padded)
     short = np.flatnonzero(ends - starts < SHINGLE_BYTES)
     values[starts[short]] &= (np.uint64(1) << (8 * (ends - starts)[short]).astype(np.uint64)) - np.uint64(1)
@@ -54,11 +61,13 @@ def line_bands(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     bounds = np.stack([starts, np.maximum(ends - SHINGLE_BYTES + 1, starts + 1)], 1).ravel()
     random = np.random.default_rng(0).integers(0, 2**32, (BANDS * ROWS, 2), np.uint32)
     bands = np.zeros((len(starts), BANDS), np.uint64)
+    turned = np.empty_like(hashed)
     for number, (flip, factor) in enumerate(random):
-        lowest = np.minimum.reduceat((hashed ^ flip) * (factor | np.uint32(1)), bounds)[::2]
+        np.multiply(np.bitwise_xor(hashed, flip, out=turned), factor | np.uint32(1), out=turned)
+        lowest = np.minimum.reduceat(turned, bounds)[::2]
         band = number // ROWS
         bands[:, band] = mixed(bands[:, band] + lowest + np.uint64(band + 1))
-    return bands
+    return bands >> np.uint64(16)
 
 
 def _sign(batches):
@@ -109,9 +118,10 @@ def deduplicate_lines(docs: DataFrame, least: float = 0.8) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     lines = written(texts.mapInArrow(_sign, _LINES).withColumn("id", F.xxhash64("line")), "lines")
 
-    # a band shows a candidate only if it holds two different lines
+    # a band shows a candidate only if it holds two different lines; half of an id tells them apart and is less to shuffle
     banded = lines.select("id", F.explode("bands").alias("bucket"))
-    met = written(banded.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+    half = F.shiftright("id", 32).cast("int")
+    met = written(banded.groupBy("bucket").agg(F.min(half).alias("low"), F.max(half).alias("high"))
                   .where("low < high").select("bucket"), "bands")
     buckets = written(join_small(banded, met, "bucket", "left_semi").distinct(), "buckets")
     placed = written(in_blocks(distinct_groups(buckets)), "blocks")

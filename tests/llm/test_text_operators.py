@@ -107,8 +107,8 @@ def test_similar_documents(docs, none):
 
 def test_fuzzy_lines(docs, none):
     def shingles(line: str) -> set[bytes]:
-        data = line.encode().ljust(8, b"\0")
-        return {data[k:k + 8] for k in range(len(data) - 7)}
+        data = line.encode().ljust(5, b"\0")
+        return {data[k:k + 5] for k in range(len(data) - 4)}
 
     places = [(i, at, line) for i, t in TEXTS.items() for at, line in enumerate((t or "").split("\n")) if WORD.search(line)]
     distinct = {line: shingles(line) for _, _, line in places}
@@ -131,6 +131,15 @@ def test_fuzzy_lines(docs, none):
     assert lines.deduplicate_lines(none).count() == 0
 
 
+def test_short_boilerplate_lines_that_differ_in_a_digit_are_one(spark):
+    # made-up page footers of 60 characters, and lines too short or too different to be near copies
+    footers = [f"Printed from the harbour archives, page {n} of 9, not for sale" for n in range(1, 9)]
+    others = ["page 1", "page 2", "Painted for the harbour museum, wall 3 of 9, no rights asked"]
+    rows = [(i, f"{line}\nown text {'abcdefghijk'[i] * 30}") for i, line in enumerate(footers + others)]
+    found = {r.doc_id: r.n_removed for r in lines.deduplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {i: int(0 < i < len(footers)) for i in range(len(rows))}
+
+
 def test_records_round_trip(spark, docs, none, tokenizer, scratch):
     content, start = tokenizer("word_bpe_49k.json"), 0
     records.write_sequences(docs, f"{scratch}/a", content, end_id=1)
