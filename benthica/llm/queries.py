@@ -12,15 +12,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from benthica.llm import copies, lines, mixing, packing, passages, quality, records, similar, unigram
+from benthica.llm import audit, copies, lines, mixing, packing, passages, quality, records, similar, unigram, urls
 from benthica.llm.tables import new_folder
 
 SEQUENCE_TOKENS = 1024
 SOURCE_WEIGHTS = (1.0, 2.0, 3.0)
+URL_RULES = [urls.Rule("allow", "org"), urls.Rule("block", "example.org", "/es/"), urls.Rule("block", "example.org", "/en/1"),
+             urls.Rule("allow", "com", "/fr/"), urls.Rule("block", "com", "/de/")]
+
+
+def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
+    return _table(spark, folder, "documents")
 
 
 def _tokenizer_path(name: str) -> str:
@@ -81,3 +87,23 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Removes lines that nearly equal an earlier line of any document."""
     return lines.deduplicate_lines(documents(spark, folder))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allows or blocks every page by the listed rules, else by the reputation of its host.
+
+    A page's path ends in the number of the document that it shows, so the
+    document's labels tell how the page turned out: good if of high quality and not toxic.
+    """
+    pages = _table(spark, folder, "pages").select("page_id", "url")
+    shown = F.regexp_extract(urls.split_url(F.col("url"))[1], "/([0-9]{1,18})(/|[.][a-z]+)?$", 1)
+    outcomes = pages.select("page_id", F.when(shown != "", shown).cast("long").alias("doc_id")) \
+        .join(_table(spark, folder, "labels"), "doc_id") \
+        .select("page_id", ((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("good"))
+    return urls.judge_urls(pages, outcomes, URL_RULES)
+
+
+def filter_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each source, in every order in which they could run."""
+    failures = audit.text_failures(documents(spark, folder), _table(spark, folder, "labels"))
+    return audit.audit_orders(failures, "part", list("ABCDE"), "good", "toxic")

@@ -90,3 +90,20 @@ def join_small(large: DataFrame, small: DataFrame, key: str, how: str, row_bytes
     """
     size = small.agg(F.sum(F.expr(row_bytes).cast("long"))).first()[0] or 0
     return large.join(F.broadcast(small) if size <= BROADCAST_BYTES else small, key, how)
+
+
+# A key with more than one in this many rows is joined apart from the others, so there are fewer such keys than this.
+HOT_SHARE = 10_000
+
+
+def join_counted(rows: DataFrame, table: DataFrame, key: str, count: str) -> DataFrame:
+    """The inner join of ``rows`` to ``table``, which has each ``key`` once and in ``count`` its number of rows.
+
+    Keys that hold a notable share of all rows are sent to all executors; they
+    are few by definition. The others are spread by a shuffle. ``count`` is not returned.
+    """
+    total = table.agg(F.sum(count)).first()[0] or 0
+    often = F.col(count) * HOT_SHARE > total
+    hot = F.broadcast(table.where(often).drop(count))
+    rare = rows.join(F.broadcast(table.where(often).select(key)), key, "left_anti").join(table.where(~often).drop(count), key)
+    return rows.join(hot, key).unionByName(rare)
