@@ -288,19 +288,19 @@ def _varies(n: Column, entries: Column, lo: Column, hi: Column) -> Column:
                       < F.when(sparse, F.greatest(hi, F.lit(0.0))).otherwise(hi), F.lit(False))
 
 
-def _numeric_pairs(df: DataFrame, numeric: list[str], shift: dict[str, float]) -> DataFrame:
+def _numeric_pairs(df: DataFrame, numeric: list[str]) -> DataFrame:
     aggs, pairs = [], []
     ordered = sorted(numeric)
     for i, a in enumerate(ordered):
         for b in ordered[i:]:
             both = F.col(a).isNotNull() & F.col(b).isNotNull()
-            x, y = F.when(both, F.col(a) - shift[a]), F.when(both, F.col(b) - shift[b])
-            n, sx, sy = F.count(x).cast("double"), F.sum(x), F.sum(y)
+            x, y = F.when(both, F.col(a)), F.when(both, F.col(b))
+            n = F.count(x).cast("double")
             pairs.append((a, b, f"_{len(pairs)}"))
             aggs.append(F.struct(
                 n.alias("n"), ((F.min(x) < F.max(x)) & (F.min(y) < F.max(y))).alias("varies"),
-                (n * F.sum(x * x) - sx * sx).alias("va"), (n * F.sum(y * y) - sy * sy).alias("vb"),
-                (n * F.sum(x * y) - sx * sy).alias("cov")).alias(pairs[-1][2]))
+                (n * n * F.var_pop(x)).alias("va"), (n * n * F.var_pop(y)).alias("vb"),
+                (n * n * F.covar_pop(x, y)).alias("cov")).alias(pairs[-1][2]))
     rows = [F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
                      *[F.col(key)[s].alias(s) for s in _PAIR_STATS]) for a, b, key in pairs]
     return df.agg(*aggs).select(F.inline(F.array(*rows)))
@@ -425,17 +425,17 @@ def correlation_matrix(df: DataFrame, variants: DataFrame | None = None,
                        numeric: tuple[str, ...] = NUMERIC_COLUMNS) -> DataFrame:
     """Pearson r and pairwise-complete n for every pair col_a <= col_b of numeric columns.
 
-    Numeric columns are shifted by their means before summing, and sums of counts
+    Spreads are taken around the means of the pair's own rows, and sums of counts
     are combined in exact decimals, so large values with a small spread stay
     accurate. r is null for fewer than two rows or a column constant over them.
     """
     present = [c for c in numeric if c in df.columns]
     typed = df.select(*[F.col(c).cast("double").alias(c) for c in present], "asv_counts")
-    means = typed.agg(*[F.avg(c).alias(c) for c in present]).first()
-    shift = {c: float(means[c]) if means[c] is not None else 0.0 for c in present}
-    parts = [_numeric_pairs(typed, present, shift)]
+    parts = [_numeric_pairs(typed, present)]
     if variants is not None:
         with_counts = typed.where(F.col("asv_counts").isNotNull())
+        means = with_counts.agg(*[F.avg(c).alias(c) for c in present]).first()
+        shift = {c: float(means[c]) if means[c] is not None else 0.0 for c in present}
         entries = with_counts.select(*present, F.explode("asv_counts").alias("column", "value")) \
             .withColumn("value", F.col("value").cast("double"))
         parts.append(_numeric_variant_pairs(entries, with_counts, present, shift, variants))

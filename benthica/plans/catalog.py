@@ -581,7 +581,7 @@ def ingest_samples_stream(spark: SparkSession, d: str) -> DataFrame:
     """The sample sheet ingested as a stream of arriving files, from a new checkpoint."""
     out = fresh_folder(spark, d, "ingest_stream")
     ingest_stream.run_ingest_stream(spark, d, read_table(spark, d, IMAGES), out, glob=f"{SAMPLES}.parquet")
-    return ingest_stream.ingested_rows(spark, out)
+    return ingest_stream.publish_ingested(spark, out)
 
 
 def thumbnail_stream(spark: SparkSession, d: str) -> DataFrame:

@@ -1,142 +1,120 @@
 """Continuous ingest of sample sheet rows with validation and quarantine.
 
-Rows arrive as files in a landing folder. Each micro-batch is handled in
-``foreachBatch``:
-
-1. its rows are cleaned and checked against every rule except the duplicate
-   rule, and stored under ``rows/ingest_batch=N``;
-2. its ids are counted into ``id_counts/ingest_batch=N``;
-3. the batch's valid and quarantined rows are written under
-   ``valid_samples/ingest_batch=N`` and ``quarantined_samples/ingest_batch=N`` with the
-   duplicate warning as of now (an id counts as repeated once its total over
-   all batches so far reaches two);
-4. earlier batches holding an id that has just become repeated get their
-   output partitions rewritten, so that the warning appears on rows that
-   arrived before the repeat.
-
-Every write replaces only the partitions of the batch it concerns (dynamic
-partition overwrite), so a batch replayed after a failure rewrites the same
-files and nothing is lost or doubled; the stream's checkpoint records which
-files have been read. Warnings never change validity, so rows never move
-between the valid and the quarantined outputs.
+Rows arrive as files in a landing folder and are read by two streams:
+
+1. Every row is cleaned, checked against all rules but the duplicate rule, and
+   appended to ``rows``, once and for good.
+2. Sample ids are counted in a state store keyed by id. Ids that now occur on two
+   or more rows are appended to ``repeated_ids``.
+
+Reading joins the two, so the duplicate warning also appears on rows that
+arrived before the repeat, and nothing written is ever written again: a batch
+costs as much as its own rows, however many came before. Each stream resumes
+from its checkpoint; if only one of them got through before a stop, the next run
+brings the other up to date. Warnings never change validity, so no row moves
+between the valid and the quarantined ones.
+
+The state store holds one count per sample id. For more ids than fit in the
+executors' memory, set ``spark.sql.streaming.stateStore.providerClass`` to
+Spark's RocksDB provider before the first run.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from benthica.functions.text import image_join_key
 from benthica.operators.cleaning import clean_samples
-from benthica.operators.validation import collect_reasons, image_names, sample_rules
-from benthica.sinks.files import CSV_WRITE_OPTIONS, read_csv
+from benthica.operators.validation import collect_reasons, image_names, sample_rules, split_valid
+from benthica.sinks.files import read_csv, write_csv
 from benthica.sources.files import VALIDATED_SCHEMA
-from benthica.workspace import read_parquet_or_none
+from benthica.workspace import current_run, new_run, publish, read_parquet_or_none
 
 RAW_SHEET_SCHEMA = ("sample_id string, collection_date string, latitude string, longitude string, "
                     "depth_m string, species string, image_ref string, asv_table_ref string, "
                     "env_temperature string, remarks string")
 OUTPUT_COLUMNS = [c.split()[0] for c in VALIDATED_SCHEMA.split(", ")]
+DUPLICATE_REASON = "duplicate_sample_id"
 
 
 def _paths(out: str) -> dict[str, str]:
-    return {name: f"{out}/{name}" for name in
-            ("rows", "id_counts", "valid_samples", "quarantined_samples", "checkpoint")}
+    return {name: f"{out}/{name}" for name in ("rows", "repeated_ids", "checkpoint", "outputs")}
 
 
-def _checked_rows(batch: DataFrame, names: DataFrame) -> DataFrame:
-    """Cleaned rows with image availability and the image test, before the duplicate rule."""
-    clean = clean_samples(batch)
+def checked_rows(raw: DataFrame, names: DataFrame) -> DataFrame:
+    """Cleaned rows with image availability, their reasons except the duplicate warning, and their validity."""
+    clean = clean_samples(raw)
     found = names.select(F.col("file_name").alias("_image_name"), F.lit(True).alias("_image_found"))
     key = image_join_key(F.col("image_ref"), *[F.col(c) for c in clean.columns])
+    rules = [r for r in sample_rules(check_images=True) if r.reason != DUPLICATE_REASON]
+    reasons, valid = collect_reasons(rules)
     return clean.join(found, key == F.col("_image_name"), "left") \
         .withColumn("image_available", F.coalesce(F.col("_image_found"), F.lit(False))) \
-        .drop("_image_name", "_image_found")
-
-
-def _with_reasons(rows: DataFrame, totals: DataFrame) -> DataFrame:
-    flagged = rows.join(totals.select(F.col("sample_id").alias("_k"), F.col("_total")),
-                        F.col("sample_id").eqNullSafe(F.col("_k")), "left") \
-        .withColumn("_duplicate", F.coalesce(F.col("_total"), F.lit(0)) > 1)
-    reasons, valid = collect_reasons(sample_rules(check_images=True))
-    return flagged.select(*[c for c in OUTPUT_COLUMNS if c not in ("invalid_reasons", "is_valid")],
-                          reasons.alias("invalid_reasons"), valid.alias("is_valid"), "ingest_batch")
-
-
-def _write_outputs(rows: DataFrame, paths: dict[str, str]) -> None:
-    for name, keep in (("valid_samples", F.col("is_valid")), ("quarantined_samples", ~F.col("is_valid"))):
-        (rows.where(keep).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .options(**CSV_WRITE_OPTIONS).partitionBy("ingest_batch").csv(paths[name]))
-
-
-def _totals(spark: SparkSession, paths: dict[str, str], ids: DataFrame, upto: int) -> DataFrame:
-    counts = spark.read.parquet(paths["id_counts"]).where(F.col("ingest_batch") <= upto)
-    picked = counts.join(ids.select(F.col("sample_id").alias("_id")),
-                         F.col("sample_id").eqNullSafe(F.col("_id")), "left_semi")
-    return picked.groupBy("sample_id").agg(F.sum("n").alias("_total"))
-
-
-def _process_batch(spark: SparkSession, names: DataFrame, paths: dict[str, str]):
-    def process(batch: DataFrame, batch_id: int) -> None:
-        rows = _checked_rows(batch, names).withColumn("ingest_batch", F.lit(batch_id))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("ingest_batch").parquet(paths["rows"]))
-        stored = spark.read.parquet(paths["rows"]).where(F.col("ingest_batch") == batch_id)
-        counts = stored.groupBy("sample_id").agg(F.count(F.lit(1)).alias("n")).withColumn("ingest_batch", F.lit(batch_id))
-        (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("ingest_batch").parquet(paths["id_counts"]))
-        ids = counts.select("sample_id")
-        totals = _totals(spark, paths, ids, batch_id)
-        _write_outputs(_with_reasons(stored, totals), paths)
-        # Ids seen exactly once before this batch and again now: their earlier
-        # rows gain the duplicate warning.
-        earlier = spark.read.parquet(paths["id_counts"]).where(F.col("ingest_batch") < batch_id)
-        before = earlier.join(ids.select(F.col("sample_id").alias("_id")),
-                              F.col("sample_id").eqNullSafe(F.col("_id")), "left_semi") \
-            .groupBy("sample_id").agg(F.sum("n").alias("_before"), F.max("ingest_batch").alias("_last"))
-        revised = before.where(F.col("_before") == 1)
-        touched = [r["_last"] for r in revised.select("_last").distinct().collect()]
-        if touched:
-            old = spark.read.parquet(paths["rows"]).where(F.col("ingest_batch").isin(touched))
-            old_totals = _totals(spark, paths, old.select("sample_id").distinct(), batch_id)
-            _write_outputs(_with_reasons(old, old_totals), paths)
-    return process
+        .withColumns({"invalid_reasons": reasons, "is_valid": valid}).select(*OUTPUT_COLUMNS)
 
 
 def run_ingest_stream(spark: SparkSession, landing: str, images: DataFrame, out: str,
                       glob: str | None = None, files_per_batch: int | None = None) -> None:
     """Ingest every sheet file that has arrived in ``landing`` and stop.
 
-    Resumes from the checkpoint in ``out``: files already read are skipped,
-    and a batch cut short by a failure is redone in place.
+    Resumes from the checkpoints in ``out``: files already read are skipped,
+    and a batch cut short by a failure is redone.
     """
     paths = _paths(out)
-    names = image_names(images)
     reader = spark.readStream.schema(RAW_SHEET_SCHEMA)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    query = (reader.parquet(landing).writeStream
-             .foreachBatch(_process_batch(spark, names, paths))
-             .option("checkpointLocation", paths["checkpoint"])
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+
+    def add_repeated(counts: DataFrame, batch_id: int) -> None:
+        # a batch that is redone replaces its own ids only
+        (counts.where(F.col("n") > 1).select("sample_id").withColumn("ingest_batch", F.lit(batch_id))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("ingest_batch").parquet(paths["repeated_ids"]))
+
+    arriving = reader.parquet(landing)
+    ids = clean_samples(arriving).groupBy("sample_id").agg(F.count(F.lit(1)).alias("n"))
+    queries = [
+        checked_rows(arriving, image_names(images)).writeStream.format("parquet").option("path", paths["rows"])
+        .option("checkpointLocation", f"{paths['checkpoint']}/rows").trigger(availableNow=True).start(),
+        ids.writeStream.outputMode("update").foreachBatch(add_repeated)
+        .option("checkpointLocation", f"{paths['checkpoint']}/ids").trigger(availableNow=True).start()]
+    for query in queries:
+        query.awaitTermination()
 
 
 def ingested_rows(spark: SparkSession, out: str) -> DataFrame | None:
-    """All rows written so far, valid and quarantined, with their current reasons."""
+    """All rows that have arrived, valid and quarantined, with their current reasons; None before the first."""
     paths = _paths(out)
-    if read_parquet_or_none(spark, paths["rows"]) is None:
+    rows = read_parquet_or_none(spark, paths["rows"])
+    if rows is None:
         return None
-    parts = []
-    for name in ("valid_samples", "quarantined_samples"):
-        try:
-            parts.append(read_csv(spark, paths[name], VALIDATED_SCHEMA + ", ingest_batch bigint"))
-        except AnalysisException as exc:
-            if exc.getCondition() != "PATH_NOT_FOUND":
-                raise
-    return reduce(DataFrame.unionByName, parts).select(*OUTPUT_COLUMNS) if parts else None
+    repeated = read_parquet_or_none(spark, paths["repeated_ids"])
+    if repeated is None:
+        return rows
+    repeated = repeated.select(F.col("sample_id").alias("_id")).distinct().withColumn("_repeated", F.lit(DUPLICATE_REASON))
+    reasons = F.concat_ws(";", F.nullif("invalid_reasons", F.lit("")), "_repeated")
+    return rows.join(repeated, F.col("sample_id").eqNullSafe(F.col("_id")), "left") \
+        .withColumn("invalid_reasons", reasons).select(*OUTPUT_COLUMNS)
+
+
+def publish_ingested(spark: SparkSession, out: str) -> DataFrame:
+    """Writes the rows that have arrived as a valid and a quarantined CSV folder and returns them as written.
+
+    This reads everything once, so it belongs at the end of a day or a survey and not after each batch.
+    """
+    root = _paths(out)["outputs"]
+    run = new_run(root)
+    for name, rows in zip(("valid_samples", "quarantined_samples"), split_valid(ingested_rows(spark, out))):
+        write_csv(rows, f"{run}/{name}")
+    publish(spark, root, run)
+    return published_rows(spark, out)
+
+
+def published_rows(spark: SparkSession, out: str) -> DataFrame:
+    """The valid and the quarantined rows last written by ``publish_ingested``."""
+    run = current_run(spark, _paths(out)["outputs"])
+    return read_csv(spark, f"{run}/valid_samples", VALIDATED_SCHEMA) \
+        .unionByName(read_csv(spark, f"{run}/quarantined_samples", VALIDATED_SCHEMA))

@@ -179,3 +179,16 @@ def test_approximate_quartiles_are_values_within_rank_bounds(spark):
             assert row[name] in ordered
             ranks = [i for i, v in enumerate(ordered) if v == row[name]]
             assert min(abs(r - q * len(ordered)) for r in ranks) <= max(1, 0.01 * len(ordered))
+
+
+@pytest.mark.parametrize("step", [1e-5, 1e-6, 1e-7])
+def test_correlation_of_close_latitudes_far_from_the_mean(spark, step):
+    """Made-up rows: only those of one small bay have a temperature, and they lie far from all others."""
+    bay = [(78.5 + step * (i * 37 % 101), float(i * i % 89 + i * 37 % 101)) for i in range(1000)]
+    rows = [(lat, t, {"ASV1": i % 7}) for i, (lat, t) in enumerate(bay)] + [(i / 100 - 40, None, None) for i in range(5000)]
+    df = spark.createDataFrame(rows, "latitude double, env_temperature double, asv_counts map<string, bigint>")
+    got = {(r["col_a"], r["col_b"]): r["r"] for r in stats.correlation_matrix(df, df.sparkSession.createDataFrame([("ASV1",)], "column string")).collect()}
+    want = df.where("env_temperature is not null").selectExpr(
+        "corr(env_temperature, latitude)", "corr(cast(asv_counts['ASV1'] as double), latitude)").first()
+    assert got["env_temperature", "latitude"] == pytest.approx(want[0], abs=1e-6)
+    assert got["ASV1", "latitude"] == pytest.approx(want[1], abs=1e-6)

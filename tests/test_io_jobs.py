@@ -50,6 +50,11 @@ def raw_rows(ids):
             for i in ids]
 
 
+def _data_files(folder):
+    found = [os.path.join(at, name) for at, _, names in os.walk(folder) for name in names if name.endswith(".parquet")]
+    return {path: os.stat(path).st_mtime_ns for path in found}
+
+
 def test_stream_revises_earlier_rows_and_resumes(spark, scratch):
     landing, out = f"{scratch}/landing", f"{scratch}/out"
     images = spark.createDataFrame([("file:/m/A.png",)], "path string")
@@ -58,6 +63,7 @@ def test_stream_revises_earlier_rows_and_resumes(spark, scratch):
         spark.createDataFrame(raw_rows(ids), RAW).coalesce(1).write.mode("append").parquet(landing)
     ingest_stream.run_ingest_stream(spark, landing, images, out, files_per_batch=1)
     assert ingest_stream.ingested_rows(spark, out).count() == 5
+    written = _data_files(out)
     spark.createDataFrame(raw_rows(batches[2]), RAW).coalesce(1).write.mode("append").parquet(landing)
     ingest_stream.run_ingest_stream(spark, landing, images, out, files_per_batch=1)
     streamed = ingest_stream.ingested_rows(spark, out)
@@ -66,6 +72,10 @@ def test_stream_revises_earlier_rows_and_resumes(spark, scratch):
     assert sorted(map(tuple, streamed.collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
     first_b = [r["invalid_reasons"] for r in streamed.collect() if r["sample_id"] == "B"]
     assert first_b == ["image_not_found;duplicate_sample_id"] * 2
+    # the files of earlier batches stay as they were
+    assert written and written.items() <= _data_files(out).items()
+    published = ingest_stream.publish_ingested(spark, out)
+    assert sorted(map(tuple, published.collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
 
 
 def test_thumbnail_stream_makes_each_file_once(spark, scratch):
