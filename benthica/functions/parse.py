@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType
 
-from benthica.functions.text import COUNT_NUMBER, DECIMAL, ISO_DATETIME, WHITESPACE
+from benthica.functions.text import COUNT_NUMBER, DECIMAL, ISO_DATETIME, WHITESPACE, trim_ws
 
 
 def _is_text(dtype: DataType) -> bool:
@@ -34,6 +34,16 @@ def parse_timestamp(c: Column) -> Column:
     return F.when(text != "", text.try_cast("timestamp_ntz"))
 
 
+def parse_day(c: Column, formats: tuple[str, ...]) -> Column:
+    """Midnight of the day that the first fitting pattern of ``formats`` reads from the whole trimmed text, else null.
+
+    A fitting pattern gives a date of the calendar; others are tried in turn.
+    """
+    days = [F.try_to_date(trim_ws(c), f) for f in formats]
+    real = [F.when(d.between(F.lit("0001-01-01").cast("date"), F.lit("9999-12-31").cast("date")), d) for d in days]
+    return (F.coalesce(*real) if real else F.lit(None).cast("date")).cast("timestamp_ntz")
+
+
 def parse_count(c: Column) -> Column:
     """An integer read count: decimals truncate toward zero, anything else is 0.
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
 
-from benthica.functions.parse import as_double, parse_timestamp
+from benthica.functions.parse import as_double, parse_day, parse_timestamp
 from benthica.functions.text import (DECIMAL, ISO_DATETIME, MISSING_MARKERS, WHITESPACE,
                                      null_markers)
 from benthica.sqlref import sql_list
@@ -111,17 +111,21 @@ def coerce_numeric(df: DataFrame, cols: tuple[str, ...] = NUMERIC_COLUMNS) -> Da
     return df.withColumns({c: as_double(F.col(c), types[c]) for c in cols if c in types})
 
 
-def parse_dates(df: DataFrame, col: str = DATE_COLUMN,
-                out: str = PARSED_DATE_COLUMN) -> DataFrame:
-    """Adds the parsed collection date and keeps its text."""
-    return df.withColumn(out, parse_timestamp(F.col(col)))
+def parse_dates(df: DataFrame, col: str = DATE_COLUMN, out: str = PARSED_DATE_COLUMN,
+                formats: tuple[str, ...] = ()) -> DataFrame:
+    """Adds the parsed collection date and keeps its text.
+
+    Text that is no ISO date is read by the first fitting pattern of ``formats``.
+    """
+    return df.withColumn(out, F.coalesce(parse_timestamp(F.col(col)), parse_day(F.col(col), formats)) if formats
+                         else parse_timestamp(F.col(col)))
 
 
 def clean_samples(raw: DataFrame, markers: tuple[str, ...] = MISSING_MARKERS,
-                  required: tuple[str, ...] = REQUIRED_COLUMNS) -> DataFrame:
+                  required: tuple[str, ...] = REQUIRED_COLUMNS, date_formats: tuple[str, ...] = ()) -> DataFrame:
     """The raw sheet typed: header repaired, markers nulled, numbers and dates read."""
     df = require_columns(repair_headers(raw, required), required)
-    return parse_dates(coerce_numeric(normalize_missing(df, markers)))
+    return parse_dates(coerce_numeric(normalize_missing(df, markers)), formats=date_formats)
 
 
 # Reference SQL over the view survey_samples: what clean_samples returns.

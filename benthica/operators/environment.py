@@ -81,19 +81,19 @@ def nearest_cells(places: DataFrame, cells: DataFrame, values: tuple[str, ...])
         .select("week", "latitude", "longitude", "_best.*")
 
 
-def match_environment(valid: DataFrame, cells: DataFrame) -> DataFrame:
+def match_environment(valid: DataFrame, cells: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every valid row with the conditions of the nearest cell in its week, or nulls without a week.
 
     Only cells with a sea surface temperature count. Rows of the same place
-    and week share one search.
+    and week share one search. The columns ``keep`` of ``valid`` are returned too.
     """
     known = {v: F.when(~F.isnan(v), F.col(v)) for v in TIMED_VARIABLES}
     usable = cells.select(F.col("time").cast("timestamp_ntz").alias("week"), "lat", "lon",
                           *[c.alias(v) for v, c in known.items()]) \
         .where(F.col("week").isNotNull() & F.col("sea_surface_temp").isNotNull())
-    rows = valid.select("sample_id", "collection_date_parsed", "latitude", "longitude") \
+    rows = valid.select("sample_id", "collection_date_parsed", "latitude", "longitude", *keep) \
         .join(sample_weeks(valid, usable.select("week").distinct()), "collection_date_parsed", "left")
     places = rows.where(F.col("week").isNotNull()).select("week", "latitude", "longitude").distinct()
     return rows.join(nearest_cells(places, usable, TIMED_VARIABLES), ["week", "latitude", "longitude"], "left").select(
-        "sample_id", "collection_date_parsed", "latitude", "longitude", "week", "cell_lat", "cell_lon", "distance_km",
+        "sample_id", "collection_date_parsed", "latitude", "longitude", *keep, "week", "cell_lat", "cell_lon", "distance_km",
         *TIMED_VARIABLES)

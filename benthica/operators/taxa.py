@@ -8,7 +8,7 @@ multiplies rows and the checklist side stays one row per key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from benthica.functions.text import WHITESPACE, trim_ws
@@ -50,6 +50,49 @@ def taxon_match_rate(taxa: DataFrame, threshold: float = MATCH_THRESHOLD) -> Dat
                       F.coalesce(rate >= threshold, F.lit(False)).alias("passed"))
 
 
+MOST_EDITS = 2
+
+
+def _with_letters_left_out(text: Column, most: int) -> Column:
+    """``text`` and every text that leaves out up to ``most`` of its characters."""
+    found = F.array(text)
+    for _ in range(most):
+        shorter = F.transform(found, lambda t: F.transform(
+            F.sequence(F.lit(1), F.greatest(F.length(t), F.lit(1))), lambda i: F.concat(F.substr(t, F.lit(1), i - 1), F.substr(t, i + 1))))
+        found = F.array_distinct(F.concat(found, F.flatten(shorter)))
+    return found
+
+
+def correct_species_names(valid: DataFrame, checklist: DataFrame, most_edits: int = MOST_EDITS) -> DataFrame:
+    """The checklist entry that each unmatched species text most likely means.
+
+    An entry is at most ``most_edits`` inserted, deleted or replaced characters
+    away. Two such names share a text that leaves out that many characters of
+    each, so names are joined on those texts and only the pairs found are
+    compared. The nearest entry is taken, of several the one with the smallest
+    key; ``rivals`` counts the other names at the same distance. A text longer
+    than any entry could be is not taken apart.
+    """
+    texts = valid.groupBy("species").agg(F.count(F.lit(1)).alias("n_rows")).withColumn("_key", match_key(F.col("species"))) \
+        .where(F.col("_key").isNotNull())
+    entries = checklist.withColumn("_key", match_key(F.col("name"))).where(F.col("_key").isNotNull()) \
+        .groupBy("_key").agg(F.min(F.struct("usage_key", "name", "status", "accepted_key")).alias("_entry"))
+    unmatched = texts.join(entries, "_key", "left_anti")
+    longest = entries.agg(F.max(F.length("_key"))).first()[0] or 0
+
+    names = unmatched.select(F.col("_key").alias("_typed")).distinct().where(F.length("_typed") <= longest + most_edits)
+    typed = names.withColumn("_part", F.explode(_with_letters_left_out(F.col("_typed"), most_edits)))
+    listed = entries.withColumn("_part", F.explode(_with_letters_left_out(F.col("_key"), most_edits)))
+    pairs = typed.join(listed, "_part").select("_typed", "_entry").distinct() \
+        .withColumn("_distance", F.levenshtein("_typed", match_key(F.col("_entry.name")), most_edits)).where("_distance >= 0")
+    nearest = pairs.groupBy("_typed", "_distance").agg(F.min("_entry").alias("_entry"), (F.count(F.lit(1)) - 1).alias("_rivals")) \
+        .groupBy("_typed").agg(F.min(F.struct("_distance", "_entry", "_rivals")).alias("_best"))
+    return unmatched.join(nearest, F.col("_key") == F.col("_typed"), "left").select(
+        "species", "n_rows", F.col("_best._entry.usage_key").alias("usage_key"), F.col("_best._entry.name").alias("matched_name"),
+        F.col("_best._entry.status").alias("status"), F.col("_best._entry.accepted_key").alias("accepted_key"),
+        F.col("_best._distance").alias("distance"), F.col("_best._rivals").alias("rivals"))
+
+
 # Reference SQL over validated rows and taxon_checklist.
 _KEY_SQL = "NULLIF(lower(regexp_replace({c}, '^" + WHITESPACE + "+|" + WHITESPACE + "+$', '', 'g')), '')"
 RECONCILE_BODY_SQL = f"""

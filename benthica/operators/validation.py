@@ -19,7 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from benthica.functions.text import WHITESPACE, basename, image_join_key, is_blank, trim_ws
+from benthica.functions.parse import parse_day
+from benthica.functions.text import WHITESPACE, basename, image_join_key, is_blank
 from benthica.operators.cleaning import CLEAN_SAMPLES_SQL
 from benthica.sqlref import with_views
 
@@ -128,16 +129,13 @@ def reread_dates(quarantined: DataFrame, formats: tuple[str, ...]) -> DataFrame:
     the result is midnight of that day. A row whose date was found loses that
     reason, and is valid if no severe reason remains.
     """
-    text = trim_ws(F.col("collection_date"))
-    days = [F.try_to_date(text, f) for f in formats]
-    real = [F.when(d.between(F.lit("0001-01-01").cast("date"), F.lit("9999-12-31").cast("date")), d) for d in days]
-    found = F.coalesce(*real) if real else F.lit(None).cast("date")
+    found = parse_day(F.col("collection_date"), formats)
     rows = quarantined.withColumn("_found", F.when(F.col("collection_date_parsed").isNull(), found))
     reasons = F.split("invalid_reasons", ";", -1)
     left = F.when(F.col("_found").isNotNull(), F.array_remove(reasons, "invalid_collection_date")).otherwise(reasons)
     severe = F.array(*[F.lit(r) for r in SEVERE_REASONS])
     return rows.withColumn("_left", left).withColumns({
-        "collection_date_parsed": F.coalesce("collection_date_parsed", F.col("_found").cast("timestamp_ntz")),
+        "collection_date_parsed": F.coalesce("collection_date_parsed", "_found"),
         "invalid_reasons": F.array_join("_left", ";"),
         "is_valid": ~F.arrays_overlap("_left", severe)}).select(quarantined.columns)
 

@@ -21,12 +21,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from benthica.operators import (abundance, areas, assets, cleaning, environment, explore, grid, integration, reports,
-                                stats, taxa, validation)
+from benthica.operators import (abundance, areas, assets, cleaning, environment, explore, grid, heatwaves,
+                                integration, reports, stats, taxa, validation)
 from benthica.plans import jobs
 from benthica.sinks.files import read_csv, read_json, write_csv, write_json, write_report
 from benthica.sources.files import read_processed as read_processed_rows
-from benthica.sources.tables import (CHECKLIST, COUNTS, GRID, IMAGES, MATRIX_LINES, SAMPLES, THUMBNAILS,
+from benthica.sources.tables import (CHECKLIST, COUNTS, GRID, IMAGES, MATRIX_LINES, SAMPLES, SHEETS, THUMBNAILS,
                                      read_table, table_path)
 from benthica.workspace import current_run, files_version, fresh_folder, publish, read_parquet_or_none, workspace
 from benthica.operators.abundance import ALPHA_BODY_SQL, TOP_BODY_SQL, histogram_sql
@@ -214,6 +214,22 @@ def release_quarantine(spark: SparkSession, d: str) -> DataFrame:
     return jobs.release_quarantined(spark, root, EXAMPLE_DATE_FORMATS)
 
 
+def _imported(spark, d) -> DataFrame:
+    return jobs.import_sheets(spark, read_table(spark, d, SHEETS), read_table(spark, d, IMAGES),
+                              fresh_folder(spark, d, "import"), EXAMPLE_DATE_FORMATS).drop("columns")
+
+
+def import_sheets(spark: SparkSession, d: str) -> DataFrame:
+    """The records of all submitted sheet files, cleaned and validated together."""
+    return _imported(spark, d)
+
+
+def update_survey(spark: SparkSession, d: str) -> DataFrame:
+    """What the submitted sheets changed for each sample of the stored survey, in a new store."""
+    return jobs.update_survey(spark, _valid(spark, d), read_table(spark, d, SHEETS), read_table(spark, d, IMAGES),
+                              fresh_folder(spark, d, "update"), EXAMPLE_DATE_FORMATS)
+
+
 def consolidate_samples(spark: SparkSession, d: str) -> DataFrame:
     return validation.consolidate_samples(_valid(spark, d))
 
@@ -510,6 +526,15 @@ def timed_grid_slice(spark: SparkSession, d: str) -> DataFrame:
     return grid.timed_grid_slice(read_table(spark, d, GRID), EXAMPLE_TIMED_VARIABLE)
 
 
+def marine_heatwaves(spark: SparkSession, d: str) -> DataFrame:
+    return heatwaves.marine_heatwaves(read_table(spark, d, GRID))
+
+
+def heatwave_samples(spark: SparkSession, d: str) -> DataFrame:
+    cells = read_table(spark, d, GRID)
+    return heatwaves.heatwave_samples(_valid(spark, d), cells, heatwaves.marine_heatwaves(cells))
+
+
 def match_environment(spark: SparkSession, d: str) -> DataFrame:
     return environment.match_environment(_valid(spark, d), read_table(spark, d, GRID))
 
@@ -531,6 +556,12 @@ def reconcile_taxa(spark: SparkSession, d: str) -> DataFrame:
                                     "accepted_key bigint, matched boolean")
 
 
+def correct_species_names(spark: SparkSession, d: str) -> DataFrame:
+    """Likely meanings of the misspelt species names in stored and submitted rows."""
+    species = _valid(spark, d).select("species").unionByName(_imported(spark, d).where("is_valid").select("species"))
+    return taxa.correct_species_names(species, read_table(spark, d, CHECKLIST))
+
+
 def taxon_match_rate(spark: SparkSession, d: str) -> DataFrame:
     return taxa.taxon_match_rate(taxa.reconcile_taxa(_valid(spark, d), read_table(spark, d, CHECKLIST)))
 

@@ -18,11 +18,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from benthica.operators import assets, integration, reports, taxa, validation
+from benthica.operators import assets, integration, reports, taxa, updates, validation
 from benthica.operators.abundance import clean_counts, read_count_matrices
 from benthica.operators.cleaning import clean_samples
 from benthica.sinks.files import read_csv, write_csv, write_json, write_parquet, write_report, write_table
 from benthica.sources.files import VALIDATED_SCHEMA
+from benthica.sources.sheets import SHEET_COLUMNS, read_sheets, rejected
 from benthica.workspace import current_run, new_run, publish, read_parquet_or_none
 
 log = logging.getLogger(__name__)
@@ -58,6 +59,10 @@ class IngestPaths:
     def taxon_map(self) -> str:
         return f"{self.root}/taxon_map"
 
+    @property
+    def rejected(self) -> str:
+        return f"{self.root}/rejected"
+
     @property
     def table(self) -> str:
         return f"{self.root}/catalog_table"
@@ -197,6 +202,65 @@ def release_quarantined(spark: SparkSession, out_root: str, formats: tuple[str,
     return stage
 
 
+def import_sheets(spark: SparkSession, sheets: DataFrame, images: DataFrame, out_root: str,
+                  date_formats: tuple[str, ...] = ()) -> DataFrame:
+    """Reads submitted sheet files, cleans and validates all their records as one sheet, and writes the outcome.
+
+    ``sheets`` has file_name and content. Writes the valid and the quarantined
+    rows (CSV folders) and the rejected files and records with the reason.
+    Returns every row that was read, with its file, the columns of that file,
+    and the columns of ``validate_samples``.
+    """
+    paths = IngestPaths(out_root)
+    write_parquet(read_sheets(sheets), f"{out_root}/records")
+    records = spark.read.parquet(f"{out_root}/records")
+    # in a struct, the file's name is no cell that could be a missing-value marker
+    raw = records.where("problem is null").select(F.struct("file_name", "columns").alias("_file"), *SHEET_COLUMNS)
+    validated = validation.validate_samples(clean_samples(raw, date_formats=date_formats), images)
+    write_parquet(validated.select("_file.*", *[c for c in validated.columns if c != "_file"]), paths.validated)
+    stage = spark.read.parquet(paths.validated)
+    valid, invalid = validation.split_valid(stage.drop("columns"))
+    run_together([lambda: write_csv(valid, paths.valid_csv), lambda: write_csv(invalid, paths.quarantine_csv),
+                  lambda: write_json(rejected(records), paths.rejected)])
+    return stage
+
+
+def update_survey(spark: SparkSession, stored: DataFrame, sheets: DataFrame, images: DataFrame, out_root: str,
+                  date_formats: tuple[str, ...] = ()) -> DataFrame:
+    """Brings the stored survey up to date with submitted sheets and returns the log of changes by sample.
+
+    ``sheets`` has file_name, received_at and content. ``stored`` holds the valid
+    rows to start from and is used by the first run only; later runs start from
+    the rows that the last one published under ``out_root`` and skip the files it
+    had. Rows, change log and list of files are published together, so a run that
+    fails half-way changes nothing. A file that arrives late never undoes a later one.
+    """
+    last, run = current_run(spark, out_root), new_run(out_root)
+    if last is None:
+        survey = stored.withColumns({"received_at": F.lit(None).cast("timestamp"), "file_name": F.lit(None).cast("string")})
+        new = sheets
+    else:
+        survey = spark.read.parquet(f"{last}/survey")
+        done = spark.read.parquet(f"{last}/files")
+        new = sheets.join(done, "file_name", "left_anti")
+    received = new.select("file_name", "received_at")
+    submitted = import_sheets(spark, new, images, f"{run}/import", date_formats).where("is_valid").join(received, "file_name")
+    rows = updates.fill_lacking_columns(updates.latest_rows(submitted, survey), survey)
+    write_parquet(rows.select(survey.columns), f"{run}/replacements")
+    rows = spark.read.schema(survey.schema).parquet(f"{run}/replacements")
+    ids = rows.select("sample_id", F.col("file_name").alias("_from")).distinct()
+    replaced = survey.join(ids, "sample_id", "left_semi")
+    changes = updates.compare_rows(replaced, rows).join(ids, "sample_id") \
+        .select("sample_id", F.col("_from").alias("file_name"), "change", "rows_before", "rows_after", "changed_columns")
+    files = received.select("file_name")
+    run_together([
+        lambda: write_parquet(survey.join(ids, "sample_id", "left_anti").unionByName(rows), f"{run}/survey"),
+        lambda: write_parquet(changes, f"{run}/changes"),
+        lambda: write_parquet(files if last is None else files.unionByName(done), f"{run}/files")])
+    publish(spark, out_root, run)
+    return spark.read.parquet(f"{run}/changes")
+
+
 _COUNTS_SCHEMA = "sample_id string, asv_id string, abundance bigint"
 
 

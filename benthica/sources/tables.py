@@ -24,6 +24,7 @@ THUMBNAILS = "thumbnail_index"
 GRID = "env_cells"
 CHECKLIST = "taxon_checklist"
 MATRIX_LINES = "count_matrix_lines"
+SHEETS = "survey_sheet_csv"
 
 # Hash keys used to spread a table read as too few partitions; photo bytes
 # are never moved this way.
