@@ -19,16 +19,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from benthica.llm.tables import takes_any_ids, written
+from benthica.llm.tables import join_counted, takes_any_ids, written
 
 BLOCK_CHARS = 4096
+# A block in more than one of this many rows is named without a shuffle; so many blocks fit in any executor.
+HOT_BLOCKS = 1000
 
 
 def _named(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """``rows`` with ``name``: the place of the row's ``keys`` among their sorted distinct values."""
-    names = written(rows.select(*keys).distinct().sortWithinPartitions(*keys)
+    """The written ``rows`` with ``name``: the place of the row's ``keys`` among their sorted distinct values."""
+    names = written(rows.groupBy(*keys).agg(F.count("*").alias("n")).sortWithinPartitions(*keys)
                     .withColumn("name", F.monotonically_increasing_id()), "names")
-    return rows.join(names, keys)
+    return join_counted(rows, names, keys, "n", HOT_BLOCKS)
 
 
 def identities(texts: DataFrame) -> DataFrame:
@@ -59,8 +61,8 @@ def group_copies(docs: DataFrame, normalized: Column | None = None) -> DataFrame
     texts = docs.select("doc_id", text.alias("text"))
     mark = [F.xxhash64("text").alias("mark"), F.octet_length("text").alias("bytes")]
     marked = written(texts.select("doc_id", *mark, F.sha2("text", 256).alias("text_sha256")), "marks")
-    shared = marked.groupBy("mark", "bytes").agg(F.count("*").alias("n")).where("n > 1").select("mark", "bytes")
-    candidates = texts.select("doc_id", "text", *mark).join(shared, ["mark", "bytes"], "left_semi")
+    shared = written(marked.groupBy("mark", "bytes").agg(F.count("*").alias("n")).where("n > 1"), "shared")
+    candidates = join_counted(texts.select("doc_id", "text", *mark), shared, ["mark", "bytes"], "n")
     named = identities(candidates.select("doc_id", "text"))
     groups = named.groupBy("identity").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     members = named.join(groups, "identity").select("doc_id", "keep_id", "group_size")

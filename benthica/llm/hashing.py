@@ -17,6 +17,7 @@ from benthica.llm.workers import kept
 # Bytes of text hashed at a time; a longer text is taken alone.
 BLOCK_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
+_LENGTH = 0xD6E8FEB86659FD93
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -42,7 +43,8 @@ def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     power, inverse = _powers(len(values) + 1)
     total = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values.astype(np.uint64) * power[:len(values)], out=total[1:])
-    return mixed((total[ends] - total[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+    # a length is worth a large odd number, which no zero or other last value can make up for
+    return mixed((total[ends] - total[starts]) * inverse[starts] + (ends - starts).astype(np.uint64) * np.uint64(_LENGTH))
 
 
 def text_blocks(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:

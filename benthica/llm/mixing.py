@@ -44,8 +44,31 @@ def targets(sizes: list[int], weights: list[float], most_repeats: float) -> list
     return found
 
 
+def _sums(sizes: np.ndarray, free: np.ndarray, most: int, enough: int) -> tuple[np.ndarray, list[tuple[int, int]]]:
+    """For each sum up to ``most`` the part that first reached it (-1: none), and the parts (size's place, number).
+
+    No more parts are added once the sum ``enough`` is reached.
+    """
+    last = np.full(most + 1, -1)
+    last[0] = -2
+    parts: list[tuple[int, int]] = []
+    for i in np.flatnonzero((sizes > 0) & (sizes <= most) & (free > 0)):
+        left, power = min(int(free[i]), most // int(sizes[i])), 1
+        while left and (enough > most or last[enough] == -1):
+            number = min(power, left)
+            words = number * int(sizes[i])
+            reached = np.flatnonzero((last[:most + 1 - words] != -1) & (last[words:] == -1)) + words
+            last[reached] = len(parts)
+            parts.append((i, number))
+            left, power = left - number, 2 * power
+    return last, parts
+
+
 def fit_counts(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """How many documents of each size to take so that their words come as near to ``budget`` as can be, not above it."""
+    """How many documents of each size to take so that their words come as near to ``budget`` as can be.
+
+    Of a sum below and one above it that are equally near, the one below is taken.
+    """
     total = int((sizes * counts).sum())
     if total <= budget:
         return counts.copy()
@@ -58,24 +81,17 @@ def fit_counts(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray
         if more > 0:
             taken[i] += more
             rest -= more * int(sizes[i])
-    room = min(rest, _EXACT_WORDS)
-    last = np.full(room + 1, -1)  # the part that first reached a sum
-    last[0] = -2
-    parts: list[tuple[int, int]] = []
-    for i in np.flatnonzero((sizes > 0) & (sizes <= room) & (counts > taken)):
-        left, power = min(int(counts[i] - taken[i]), room // int(sizes[i])), 1
-        while left and last[room] == -1:
-            number = min(power, left)
-            words = number * int(sizes[i])
-            reached = np.flatnonzero((last[:room + 1 - words] != -1) & (last[words:] == -1)) + words
-            last[reached] = len(parts)
-            parts.append((i, number))
-            left, power = left - number, 2 * power
-        if last[room] != -1:
-            break
-    at = int(np.flatnonzero(last != -1)[-1])
+    goal = min(rest, _EXACT_WORDS)
+    free = counts - taken
+    reached, parts = _sums(sizes, free, goal, goal)
+    at = int(np.flatnonzero(reached != -1)[-1])
+    if at < goal:  # a sum above the goal may be nearer
+        over, over_parts = _sums(sizes, free, 2 * goal - at - 1, goal + 1)
+        above = np.flatnonzero(over[goal + 1:] != -1)
+        if len(above):
+            reached, parts, at = over, over_parts, goal + 1 + int(above[0])
     while at:
-        i, number = parts[last[at]]
+        i, number = parts[reached[at]]
         taken[i] += number
         at -= number * int(sizes[i])
     return taken
@@ -90,7 +106,7 @@ def _fit(most_repeats: int):
         for _ in range(int(group["whole"].iloc[0]), most_repeats):
             more = fit_counts(sizes, counts, left)
             extra += more
-            left -= int((sizes * more).sum())
+            left = max(left - int((sizes * more).sum()), 0)
         return pd.DataFrame({"at": group["at"], "size": sizes, "extra": extra, "n": counts})
     return fit
 

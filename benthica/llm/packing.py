@@ -7,8 +7,9 @@ The linear program "cover every piece with as few configurations as possible"
 is solved by multiplicative weights: lengths that are covered least get the
 highest price, and a knapsack dynamic program finds the dearest configurations.
 Whole multiples are taken from that solution, prices are made anew for what is
-left, and the last few pieces are placed by best fit. Each piece then finds its
-place from its length and its number among the pieces of that length.
+left, and the last few pieces are placed by best fit. Where best fit alone needs
+fewer sequences, its plan is taken. Each piece then finds its place from its
+length and its number among the pieces of that length.
 
 Null texts count as empty and give a piece that holds only the end id. Repeated
 documents are packed as often as they occur. An empty table gives no pieces.
@@ -77,9 +78,9 @@ def _configurations(left: np.ndarray, rounds: int, at_once: int) -> dict[tuple[i
     need = left[lengths].astype(float)
     covered = np.zeros(len(lengths))
     used: Counter = Counter()
-    for _ in range(rounds):
+    for number in range(rounds):
         share = covered / need
-        price = np.exp(-8 * (share - share.min()) / max(share.max(), 1e-9)) / need
+        price = np.exp(-5 * np.clip(share / max(share.mean(), 1e-9) - 1, -10, 10)) / need
         value = np.full(len(left), -np.inf)
         value[lengths] = price
         first = _best_fills(value)
@@ -90,11 +91,16 @@ def _configurations(left: np.ndarray, rounds: int, at_once: int) -> dict[tuple[i
                     lengths_in.append(int(first[room]))
                 room -= int(first[room]) or 1
             counts = Counter(lengths_in)
-            step = min(left[n] / k for n, k in counts.items()) / 2
-            used[tuple(sorted(lengths_in, reverse=True))] += step
+            step = min(left[n] / k for n, k in counts.items()) / 5
+            if 2 * number >= rounds:  # until then prices only settle
+                used[tuple(sorted(lengths_in, reverse=True))] += step
             for n, k in counts.items():
                 covered[np.searchsorted(lengths, n)] += k * step
-    scale = 1 / np.median(covered / need)
+    settled = np.zeros(len(left))
+    for lengths_in, times in used.items():
+        for n in lengths_in:
+            settled[n] += times
+    scale = 1 / np.median(settled[lengths] / need)
     return {c: x * scale for c, x in used.items()}
 
 
@@ -121,14 +127,15 @@ def _best_fit(left: np.ndarray, capacity: int) -> Plan:
     return [(contents, times) for group in open_.values() for contents, times in group.items()]
 
 
-def plan_sequences(counts: dict[int, int], capacity: int, rounds: int = 24, at_once: int = 48) -> Plan:
+def plan_sequences(counts: dict[int, int], capacity: int, rounds: int = 100, at_once: int = 16) -> Plan:
     """Configurations (lengths in one sequence) and how many sequences each fills; every piece is in exactly one."""
     left = np.zeros(capacity + 1, dtype=np.int64)
     for length, n in counts.items():
         left[length] = n
     plan: Plan = [((capacity,), int(left[capacity]))] if left[capacity] else []
     left[capacity] = 0
-    while left.sum() > 4 * capacity:
+    whole_fit = plan + _best_fit(left, capacity)
+    while left.any():
         before = left.sum()
         for lengths, times in sorted(_configurations(left, rounds, at_once).items(), key=lambda x: (-x[1], x[0])):
             each = Counter(lengths)
@@ -139,7 +146,8 @@ def plan_sequences(counts: dict[int, int], capacity: int, rounds: int = 24, at_o
                     left[n] -= k * whole
         if left.sum() > 0.9 * before:
             break
-    return plan + _best_fit(left, capacity)
+    plan += _best_fit(left, capacity)
+    return min(plan, whole_fit, key=lambda p: sum(times for _, times in p))
 
 
 def _slots(plan: Plan) -> tuple[np.ndarray, ...]:
@@ -174,11 +182,14 @@ def pack(pieces: DataFrame, capacity: int, order: list[str]) -> DataFrame:
         *pieces.columns, "_place.sequence_id", "_place.offset")
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
-    """Each token piece of ``docs`` (doc_id, text) with its place: doc_id, piece, start, length, ids_crc32, sequence_id, offset."""
+def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, keep_ids: bool = False) -> DataFrame:
+    """Each token piece of ``docs`` (doc_id, text) with its place: doc_id, piece, start, length, ids_crc32, sequence_id, offset.
+
+    With ``keep_ids`` also its ``ids``, as ``token_pieces`` gives them.
+    """
     pieces = written(token_pieces(docs, tokenizer, end_id, capacity)
                      .withColumn("ids_crc32", F.crc32("ids")), "pieces")
-    return pack(pieces.drop("ids"), capacity, ["doc_id", "piece"])
+    return pack(pieces if keep_ids else pieces.drop("ids"), capacity, ["doc_id", "piece"])
 
 
 from benthica.functions.tasks import ship_with_tasks

@@ -1,15 +1,15 @@
 """Repeated passages: removes every word inside a long window that occurs elsewhere.
 
-Texts are recompressed: in each round neighbouring symbols, at first words, are
-paired and named. Whether two symbols pair depends on their names alone, and a
+Repeats are found by symbols that grow in rounds: neighbouring symbols, at first
+words, are paired and named. Whether two symbols pair depends on their names alone, and a
 pair's name on its parts alone, so equal passages get equal symbols except for
 a few at their ends. After two rounds a symbol spans at most four words, and a
 repeated window holds a stretch of equal symbols wherever it stands. The symbol
 with the lowest name of each such stretch is its anchor, and the twelve words
 from there on name a longer symbol. Only windows around longer symbols that
-occur more than once can repeat; these are compared as a whole.
+occur more than once can repeat; these are compared as a whole, by 128 bits.
 
-Names are 64-bit hashes of what they stand for, so they agree over all tasks
+Names are hashes of what they stand for, so they agree over all tasks
 without a shuffle; equal neighbours stay apart, so long runs of one word keep
 whole symbols in every window. Null and empty texts have no words. Copies of a
 document repeat each other's windows. An empty table gives no rows.
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from benthica.llm.hashing import mixed, text_blocks, window_hashes, word_hashes
-from benthica.llm.tables import join_small, takes_any_ids, written
+from benthica.llm.tables import join_counted, join_small, takes_any_ids, written
 
 _ROUNDS = 2
 # Words that an anchor's longer symbol spans; they are part of every window that shares the anchor.
@@ -103,6 +103,7 @@ def _windows_near(window: int):
             for rows, data, bounds in text_blocks(batch):
                 words, at = word_hashes(data, bounds)
                 names, whole = window_hashes(words, at, window)
+                more, _ = window_hashes(mixed(words + np.uint64(1)), at, window)
                 found = rows["anchors"]
                 text = np.repeat(np.arange(len(rows)), np.diff(found.offsets.to_numpy()))
                 anchor = at[text] + found.flatten().to_numpy()
@@ -113,8 +114,8 @@ def _windows_near(window: int):
                 near = np.flatnonzero((np.cumsum(change)[:len(names)] > 0) & whole)
                 text = np.searchsorted(at, near, side="right") - 1
                 yield pa.RecordBatch.from_arrays(
-                    [_signed(names[near]), rows["doc_id"].take(pa.array(text)), pa.array((near - at[text]).astype(np.int32))],
-                    ["name", "doc_id", "at"])
+                    [_signed(names[near]), _signed(more[near]), rows["doc_id"].take(pa.array(text)),
+                     pa.array((near - at[text]).astype(np.int32))], ["name", "more", "doc_id", "at"])
     return hashes
 
 
@@ -149,10 +150,10 @@ def _cut(batches):
                                              ["doc_id", "n_words", "n_removed", "kept_text"])
 
 
-def _repeated(found: DataFrame) -> DataFrame:
-    """The rows of ``found`` whose name occurs more than once, as (doc_id, at: array)."""
-    shared = found.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name")
-    return found.join(shared, "name", "left_semi").groupBy("doc_id").agg(F.collect_list("at").alias("at"))
+def _repeated(found: DataFrame, *name: str) -> DataFrame:
+    """The rows of the written table ``found`` whose ``name`` occurs more than once, as (doc_id, at: array)."""
+    shared = written(found.groupBy(*name).agg(F.count("*").alias("n")).where("n > 1"), "shared")
+    return join_counted(found, shared, list(name), "n").groupBy("doc_id").agg(F.collect_list("at").alias("at"))
 
 
 @takes_any_ids()
@@ -165,11 +166,11 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     place = "name long, doc_id long, at int"
-    near = written(_repeated(written(texts.mapInArrow(_find_anchors(window), place), "anchors"))
+    near = written(_repeated(written(texts.mapInArrow(_find_anchors(window), place), "anchors"), "name")
                    .withColumnRenamed("at", "anchors"), "anchors")
     windows = written(join_small(texts, near, "doc_id", "inner", "32 + 4 * size(anchors)")
-                      .mapInArrow(_windows_near(window), place), "windows")
-    covered = written(_repeated(windows).mapInArrow(
+                      .mapInArrow(_windows_near(window), "name long, more long, doc_id long, at int"), "windows")
+    covered = written(_repeated(windows, "name", "more").mapInArrow(
         _covered(window), "doc_id long, firsts array<int>, ends array<int>"), "covered")
     return join_small(texts, covered, "doc_id", "left", "48 + 8 * size(firsts)") \
         .mapInArrow(_cut, "doc_id long, n_words long, n_removed long, kept_text string")

@@ -96,14 +96,15 @@ def join_small(large: DataFrame, small: DataFrame, key: str, how: str, row_bytes
 HOT_SHARE = 10_000
 
 
-def join_counted(rows: DataFrame, table: DataFrame, key: str, count: str) -> DataFrame:
+def join_counted(rows: DataFrame, table: DataFrame, key: str | list[str], count: str, hot_share: int = HOT_SHARE) -> DataFrame:
     """The inner join of ``rows`` to ``table``, which has each ``key`` once and in ``count`` its number of rows.
 
-    Keys that hold a notable share of all rows are sent to all executors; they
-    are few by definition. The others are spread by a shuffle. ``count`` is not returned.
+    Keys that hold more than one in ``hot_share`` rows are sent to all executors;
+    they are fewer than that by definition. The others are spread by a shuffle.
+    Both tables are read more than once, so they should be written. ``count`` is not returned.
     """
     total = table.agg(F.sum(count)).first()[0] or 0
-    often = F.col(count) * HOT_SHARE > total
+    often = F.col(count) * hot_share > total
     hot = F.broadcast(table.where(often).drop(count))
     rare = rows.join(F.broadcast(table.where(often).select(key)), key, "left_anti").join(table.where(~often).drop(count), key)
     return rows.join(hot, key).unionByName(rare)

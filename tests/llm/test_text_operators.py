@@ -88,6 +88,13 @@ def test_repeated_passages(docs, none):
     assert passages.remove_repeats(none).count() == 0
 
 
+def test_words_that_differ_in_nul_characters_stay_apart(spark):
+    # made up: 34 shared words, then one that ends in NUL where the other text has the next letter
+    shared = " ".join(f"w{k}" for k in range(34))
+    rows = [(1, f"{shared} a\0"), (2, f"{shared} b")]
+    assert {r.n_removed for r in passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()} == {0}
+
+
 def test_similar_documents(docs, none):
     grams = {}
     for i, text in TEXTS.items():
@@ -174,6 +181,34 @@ def test_packing(docs, none, tokenizer):
     assert packing.pack_documents(none, content, 2, 128).count() == 0
 
 
+@pytest.mark.parametrize("low, high, n, most", [(400, 640, 1500, 1.0), (300, 420, 20_000, 0.97), (1, 1024, 60, 1.0)])
+def test_plan_needs_no_more_sequences_than_best_fit(low, high, n, most):
+    counts = Counter(np.random.default_rng(0).integers(low, high, n).tolist())
+    plan = packing.plan_sequences(counts, 1024)
+    placed = Counter()
+    for lengths, times in plan:
+        assert sum(lengths) <= 1024
+        placed.update({length: k * times for length, k in Counter(lengths).items()})
+    assert +placed == counts
+    rooms: list[int] = []
+    for length in sorted(counts.elements(), reverse=True):
+        at = min((k for k, room in enumerate(rooms) if room >= length), key=rooms.__getitem__, default=None)
+        if at is None:
+            rooms.append(1024 - length)
+        else:
+            rooms[at] -= length
+            if not rooms[at]:
+                del rooms[at]
+    best_fit = sum(counts[k] * k for k in counts) + sum(rooms)
+    assert sum(times for _, times in plan) * 1024 <= most * best_fit
+
+
+def test_mix_comes_nearest_to_the_budget():
+    sizes, counts = np.array([0, 7, 1000]), np.array([3, 1, 2])
+    assert mixing.fit_counts(sizes, counts, 900).tolist() == [1, 0, 1]  # 1000 words are nearer than 7
+    assert mixing.fit_counts(sizes, counts, 400)[1:].tolist() == [1, 0]
+
+
 def test_source_mix(docs, none):
     rows = mixing.mix_sources(docs, (1.0, 2.0, 3.0)).collect()
     assert len(rows) == len(TEXTS)
@@ -226,6 +261,21 @@ def test_chat_round_trip(spark):
         assert found[conv].trained == "".join(x for _, r, x in turns if r == "assistant")
 
 
+def test_pipeline_gives_packed_token_ids(spark, scratch):
+    import corpus_pipeline
+    rng = random.Random(2)
+    texts = [" ".join(f"word{rng.randrange(900)}" for _ in range(rng.randint(60, 900))) for _ in range(60)]
+    rows = [(i, t, "en", f"s{i % 2}", len(t or "")) for i, t in enumerate([*texts, *texts[:9], "short", None])]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{scratch}/documents.parquet")
+    pieces = corpus_pipeline.run(spark, scratch).collect()
+    assert len({p.doc_id for p in pieces} & set(range(9))) + len({p.doc_id for p in pieces} & set(range(60, 69))) <= 9
+    filled = Counter()
+    for p in pieces:
+        assert len(p.ids) == 4 * p.length and zlib.crc32(p.ids) == p.ids_crc32
+        filled[p.sequence_id] += p.length
+    assert pieces and max(filled.values()) <= 1024
+
+
 # Made up: ids that are missing or shared, in the order of the rows
 SHARED_IDS = [None if i < 6 else i // 3 for i in range(len(TEXTS))]
 
