@@ -57,7 +57,7 @@ def _source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def _packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return packing.pack_documents(docs, tokenizer("byte_bpe_50k.json"), 2, SEQUENCE_TOKENS)
+    return packing.pack_documents(docs, tokenizer("byte_bpe_50k.json"), 2, SEQUENCE_TOKENS, keep_ids=True)
 
 
 STAGES = [
@@ -70,7 +70,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the folder's documents; returns the packed pieces."""
+    """All stages over the folder's documents; returns the packed pieces with their token ids."""
     docs = documents(spark, folder)
     for name, stage in STAGES:
         docs = written(stage(spark, docs, folder), name)
