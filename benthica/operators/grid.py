@@ -8,9 +8,10 @@ statistic is then a ``groupBy`` on the variable, with partial aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from benthica.operators.areas import area_corner
 from benthica.sqlref import with_views
 
 TIMED_VARIABLES: tuple[str, ...] = ("sea_surface_temp", "chlorophyll_a", "salinity", "dissolved_oxygen")
@@ -30,6 +31,37 @@ def load_grid(cells: DataFrame, variables: tuple[str, ...] = VARIABLES) -> DataF
         .select("variable", "time", "lat", "lon", "value")
 
 
+REGRID_DEGREES = 5
+
+
+def regrid(long: DataFrame, degrees: int = REGRID_DEGREES) -> DataFrame:
+    """The long grid on cells of ``degrees``, a divisor of 90: (variable, time, cell_lat, cell_lon, value, n_cells, filled).
+
+    A value is the mean of the source cells in it, weighted by area. A cell without
+    any takes the weighted mean of the cells that touch it, also across the 180th
+    meridian; such filled values fill no other cell.
+    """
+    def mean(value: str, lat: Column) -> Column:
+        weight = F.cos(F.radians(lat))
+        # rounding must not push a mean out of the range of its values
+        return F.greatest(F.least(F.sum(F.col(value) * weight) / F.sum(weight), F.max(value)), F.min(value))
+
+    lat, lon = area_corner(F.col("lat"), F.col("lon"), degrees)
+    field = ["variable", "time"]
+    cells = long.withColumns({"cell_lat": lat, "cell_lon": lon}).groupBy(*field, "cell_lat", "cell_lon").agg(
+        mean("value", F.col("lat")).alias("value"), F.count(F.lit(1)).alias("n_cells"))
+    steps = [(a, b) for a in (-degrees, 0, degrees) for b in (-degrees, 0, degrees)]
+    # every value goes to its own cell and the eight around it; a cell that gets its own keeps only that
+    around = F.explode(F.array(*[F.struct((F.col("cell_lat") + a).alias("lat"), (F.pmod(F.col("cell_lon") + 180 + b, F.lit(360)) - 180)
+                                          .alias("lon"), F.lit(a == b == 0).alias("own")) for a, b in steps]))
+    spread = cells.withColumn("_to", around).where(F.col("_to.lat").between(-90, 90 - degrees))
+    own = F.max(F.when(F.col("_to.own"), F.struct("value", "n_cells")))
+    return spread.groupBy(*field, F.col("_to.lat").alias("cell_lat"), F.col("_to.lon").alias("cell_lon")).agg(
+        own.alias("_own"), mean("value", spread["cell_lat"] + degrees / 2).alias("_near")).select(
+            *field, "cell_lat", "cell_lon", F.coalesce("_own.value", "_near").alias("value"),
+            F.coalesce("_own.n_cells", F.lit(0)).cast("bigint").alias("n_cells"), F.col("_own").isNull().alias("filled"))
+
+
 def grid_catalog(cells: DataFrame, timed: tuple[str, ...] = TIMED_VARIABLES,
                  static: tuple[str, ...] = STATIC_VARIABLES) -> DataFrame:
     """Each variable with its dimensions and the number of distinct coordinates.

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from benthica.operators import (abundance, areas, assets, cleaning, environment, explore, grid, heatwaves,
-                                integration, reports, stats, taxa, validation)
+                                integration, reports, stats, taxa, totals, validation)
 from benthica.plans import jobs
 from benthica.sinks.files import read_csv, read_json, write_csv, write_json, write_report
 from benthica.sources.files import read_processed as read_processed_rows
@@ -38,6 +38,7 @@ from benthica.operators.validation import VALIDATE_SAMPLES_SQL, VALIDATED_VIEWS
 from benthica.sqlref import with_views
 from benthica.streaming import ingest as ingest_stream
 from benthica.streaming import thumbnails as thumbnail_streams
+from benthica.streaming import weekly
 
 # Example parameters of the parameterised queries.
 EXAMPLE_SPECIES_COUNT = 3
@@ -216,7 +217,7 @@ def release_quarantine(spark: SparkSession, d: str) -> DataFrame:
 
 def _imported(spark, d) -> DataFrame:
     return jobs.import_sheets(spark, read_table(spark, d, SHEETS), read_table(spark, d, IMAGES),
-                              fresh_folder(spark, d, "import"), EXAMPLE_DATE_FORMATS).drop("columns")
+                              fresh_folder(spark, d, "import"), EXAMPLE_DATE_FORMATS).drop("received_at", "columns")
 
 
 def import_sheets(spark: SparkSession, d: str) -> DataFrame:
@@ -255,6 +256,13 @@ def add_count_matrices(spark: SparkSession, d: str) -> DataFrame:
                                    fresh_folder(spark, d, "counts"))
 
 
+def survey_totals(spark: SparkSession, d: str) -> DataFrame:
+    """Reads and samples by area, month and phylum with subtotals, from a new store of all months."""
+    counts, store = read_table(spark, d, COUNTS), fresh_folder(spark, d, "totals")
+    totals.add_months(totals.month_totals(_valid(spark, d), abundance.clean_counts(counts), abundance.variant_taxonomy(counts)), store)
+    return totals.survey_totals(totals.stored_months(spark, store))
+
+
 def biodiversity_atlas(spark: SparkSession, d: str) -> DataFrame:
     return areas.biodiversity_atlas(_valid(spark, d), read_table(spark, d, CHECKLIST))
 
@@ -526,6 +534,10 @@ def timed_grid_slice(spark: SparkSession, d: str) -> DataFrame:
     return grid.timed_grid_slice(read_table(spark, d, GRID), EXAMPLE_TIMED_VARIABLE)
 
 
+def regrid_environment(spark: SparkSession, d: str) -> DataFrame:
+    return grid.regrid(_grid(spark, d))
+
+
 def marine_heatwaves(spark: SparkSession, d: str) -> DataFrame:
     return heatwaves.marine_heatwaves(read_table(spark, d, GRID))
 
@@ -615,6 +627,13 @@ def ingest_samples_stream(spark: SparkSession, d: str) -> DataFrame:
     return ingest_stream.publish_ingested(spark, out)
 
 
+def weekly_counts_stream(spark: SparkSession, d: str) -> DataFrame:
+    """Samples per week of collection, counted as the sheet files arrive, from a new checkpoint."""
+    out = fresh_folder(spark, d, "weekly_counts")
+    weekly.run_weekly_counts(spark, d, out, EXAMPLE_DATE_FORMATS, glob=f"{SHEETS}.parquet")
+    return weekly.weekly_counts(spark, out)
+
+
 def thumbnail_stream(spark: SparkSession, d: str) -> DataFrame:
     """Thumbnails made as the photo listing arrives as a stream, from a new checkpoint."""
     out = fresh_folder(spark, d, "thumbnail_stream")

@@ -206,20 +206,20 @@ def import_sheets(spark: SparkSession, sheets: DataFrame, images: DataFrame, out
                   date_formats: tuple[str, ...] = ()) -> DataFrame:
     """Reads submitted sheet files, cleans and validates all their records as one sheet, and writes the outcome.
 
-    ``sheets`` has file_name and content. Writes the valid and the quarantined
+    ``sheets`` has file_name, received_at and content. Writes the valid and the quarantined
     rows (CSV folders) and the rejected files and records with the reason.
-    Returns every row that was read, with its file, the columns of that file,
-    and the columns of ``validate_samples``.
+    Returns every row that was read, with its file, when that was received, the
+    columns it has, and the columns of ``validate_samples``.
     """
     paths = IngestPaths(out_root)
     write_parquet(read_sheets(sheets), f"{out_root}/records")
     records = spark.read.parquet(f"{out_root}/records")
     # in a struct, the file's name is no cell that could be a missing-value marker
-    raw = records.where("problem is null").select(F.struct("file_name", "columns").alias("_file"), *SHEET_COLUMNS)
+    raw = records.where("problem is null").select(F.struct("file_name", "received_at", "columns").alias("_file"), *SHEET_COLUMNS)
     validated = validation.validate_samples(clean_samples(raw, date_formats=date_formats), images)
     write_parquet(validated.select("_file.*", *[c for c in validated.columns if c != "_file"]), paths.validated)
     stage = spark.read.parquet(paths.validated)
-    valid, invalid = validation.split_valid(stage.drop("columns"))
+    valid, invalid = validation.split_valid(stage.drop("received_at", "columns"))
     run_together([lambda: write_csv(valid, paths.valid_csv), lambda: write_csv(invalid, paths.quarantine_csv),
                   lambda: write_json(rejected(records), paths.rejected)])
     return stage
@@ -243,8 +243,7 @@ def update_survey(spark: SparkSession, stored: DataFrame, sheets: DataFrame, ima
         survey = spark.read.parquet(f"{last}/survey")
         done = spark.read.parquet(f"{last}/files")
         new = sheets.join(done, "file_name", "left_anti")
-    received = new.select("file_name", "received_at")
-    submitted = import_sheets(spark, new, images, f"{run}/import", date_formats).where("is_valid").join(received, "file_name")
+    submitted = import_sheets(spark, new, images, f"{run}/import", date_formats).where("is_valid")
     rows = updates.fill_lacking_columns(updates.latest_rows(submitted, survey), survey)
     write_parquet(rows.select(survey.columns), f"{run}/replacements")
     rows = spark.read.schema(survey.schema).parquet(f"{run}/replacements")
@@ -252,7 +251,7 @@ def update_survey(spark: SparkSession, stored: DataFrame, sheets: DataFrame, ima
     replaced = survey.join(ids, "sample_id", "left_semi")
     changes = updates.compare_rows(replaced, rows).join(ids, "sample_id") \
         .select("sample_id", F.col("_from").alias("file_name"), "change", "rows_before", "rows_after", "changed_columns")
-    files = received.select("file_name")
+    files = new.select("file_name")
     run_together([
         lambda: write_parquet(survey.join(ids, "sample_id", "left_anti").unionByName(rows), f"{run}/survey"),
         lambda: write_parquet(changes, f"{run}/changes"),

@@ -19,7 +19,7 @@ OPTIONAL_COLUMNS: tuple[str, ...] = ("env_temperature", "remarks")
 SHEET_COLUMNS = REQUIRED_COLUMNS + OPTIONAL_COLUMNS
 # A quoted or a plain cell, and the comma, line end or end of text behind it.
 _CELL = re.compile(r'(?:"([^"]*(?:""[^"]*)*)"|([^,\n]*?))(,|\r?\n|\Z)')
-_SCHEMA = ("file_name string, record bigint, problem string, columns array<string>, "
+_SCHEMA = ("file_name string, received_at timestamp, record bigint, problem string, columns array<string>, "
            + ", ".join(f"{c} string" for c in SHEET_COLUMNS))
 
 
@@ -38,7 +38,7 @@ def csv_records(text: str) -> list[list[str]]:
     return records
 
 
-def _sheet_rows(name: str, text: str) -> list[tuple]:
+def _sheet_rows(text: str) -> list[tuple]:
     """One row per record after the header, or one that tells why the file is rejected."""
     records = csv_records(text)
     header = [cell.strip().lower() for cell in records[0]] if records else []
@@ -46,34 +46,35 @@ def _sheet_rows(name: str, text: str) -> list[tuple]:
     lacking = next((c for c in REQUIRED_COLUMNS if c not in place), None)
     empty = (None,) * len(SHEET_COLUMNS)
     if lacking:
-        return [(name, None, f"required column missing: {lacking}", None, *empty)]
+        return [(None, f"required column missing: {lacking}", None, *empty)]
     rows = []
     for number, cells in enumerate(records[1:], 1):
         if len(cells) > len(header):
-            rows.append((name, number, "more cells than the header", list(place), *empty))
+            rows.append((number, "more cells than the header", list(place), *empty))
         else:
             found = (cells[place[c]] if c in place and place[c] < len(cells) else None for c in SHEET_COLUMNS)
-            rows.append((name, number, None, list(place), *found))
+            rows.append((number, None, list(place), *found))
     return rows
 
 
 def read_sheets(sheets: DataFrame) -> DataFrame:
-    """Every record of ``sheets`` (file_name, content) as text cells under the sheet's columns.
+    """Every record of ``sheets`` (file_name, received_at, content) as text cells under the sheet's columns.
 
     ``columns`` names the columns its file has. A record with ``problem`` is
     rejected; one without a number stands for a whole file that lacks a required column.
     """
     names = [field.split()[0] for field in _SCHEMA.split(", ")]
-    types = [pa.string(), pa.int64(), pa.string(), pa.list_(pa.string()), *[pa.string()] * len(SHEET_COLUMNS)]
+    types = [pa.int64(), pa.string(), pa.list_(pa.string()), *[pa.string()] * len(SHEET_COLUMNS)]
 
     def read(batches):
         for batch in batches:
-            for name, text in zip(batch["file_name"].to_pylist(), batch["content"].to_pylist()):
-                columns = list(zip(*_sheet_rows(name, text or "")))
+            for at, text in enumerate(batch["content"].to_pylist()):
+                columns = list(zip(*_sheet_rows(text or "")))
                 if columns:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+                    file = batch.select(["file_name", "received_at"]).take(pa.array([at] * len(columns[0])))
+                    yield pa.RecordBatch.from_arrays([*file.columns, *[pa.array(c, t) for c, t in zip(columns, types)]], names)
 
-    return sheets.select("file_name", "content").mapInArrow(read, _SCHEMA)
+    return sheets.select("file_name", "received_at", "content").mapInArrow(read, _SCHEMA)
 
 
 def rejected(rows: DataFrame) -> DataFrame:
