@@ -84,7 +84,7 @@ def _configurations(left: np.ndarray, rounds: int, at_once: int) -> dict[tuple[i
         value = np.full(len(left), -np.inf)
         value[lengths] = price
         first = _best_fills(value)
-        for rarest in lengths[np.argsort(share, kind="stable")[:at_once]]:
+        for rarest in lengths[np.argsort(share, kind="stable")[:max(at_once, len(lengths) // at_once)]]:
             lengths_in, room = [int(rarest)], len(left) - 1 - int(rarest)
             while room > 0:
                 if first[room]:
@@ -100,7 +100,8 @@ def _configurations(left: np.ndarray, rounds: int, at_once: int) -> dict[tuple[i
     for lengths_in, times in used.items():
         for n in lengths_in:
             settled[n] += times
-    scale = 1 / np.median(settled[lengths] / need)
+    share = settled[lengths] / need
+    scale = 1 / np.median(share[share > 0])
     return {c: x * scale for c, x in used.items()}
 
 
