@@ -72,6 +72,7 @@ def line_bands(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
 
 def _sign(batches):
     for batch in batches:
+        seen: set[bytes] = set()  # a line that repeats within the batch is signed once
         for rows, data, bounds in text_blocks(batch):
             breaks = data == 10
             newlines = np.append(np.flatnonzero(breaks), len(data))
@@ -87,11 +88,14 @@ def _sign(batches):
             before = np.concatenate([[0], np.cumsum(breaks)])
             whole = data.tobytes()
             lines = [whole[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
-            bands = line_bands(data, starts, ends).view(np.int64)
+            new = np.fromiter((not (line in seen or seen.add(line)) for line in lines), bool, len(lines))
+            stops = np.cumsum((ends - starts)[new])
+            signed = np.frombuffer(b"".join([line for line, first in zip(lines, new.tolist()) if first]), np.uint8)
+            bands = line_bands(signed, np.append(0, stops[:-1]), stops).view(np.int64) if len(stops) else np.zeros((0, BANDS), np.int64)
             yield pa.RecordBatch.from_arrays(
                 [rows["doc_id"].take(pa.array(text)), pa.array((before[starts] - before[bounds[text]]).astype(np.int32)),
                  pa.nulls(len(lines), pa.int64()), pa.array(lines, pa.binary()).cast(pa.string()),
-                 pa.ListArray.from_arrays(np.arange(0, bands.size + 1, BANDS, dtype=np.int32), bands.ravel())],
+                 pa.ListArray.from_arrays(pa.array(np.concatenate([[0], BANDS * np.cumsum(new)]).astype(np.int32)), pa.array(bands.ravel()))],
                 ["doc_id", "at", "id", "line", "bands"])
 
 

@@ -118,6 +118,8 @@ def spanning_links(members: DataFrame, least: float, read: Callable[[bytes], np.
     def connect(group: dict[str, list]) -> tuple[list[int], list[int]]:
         ids = group["id"]
         sets = [read(c) for c in group["content"]]
+        if len(ids) == 2:  # by far the most groups
+            return ([ids[1]], [ids[0]]) if _near(sets, 0, least).all() else ([], [])
         for hub in range(min(len(ids), 3)):  # most groups hang together around any of their members
             if _near(sets, hub, least).all():
                 others = ids[:hub] + ids[hub + 1:]
