@@ -274,7 +274,7 @@ def _pearson() -> Column:
     return F.when(F.col("varies"), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
-def _centred(n: Column, product: Column, a: Column, b: Column) -> Column:
+def centred(n: Column, product: Column, a: Column, b: Column) -> Column:
     """n * product - a * b for sums of whole numbers, exact where they fit 19 digits."""
     n_, p_, a_, b_ = (c.try_cast("decimal(19,0)") for c in (n, product, a, b))
     exact = (n_ * p_).try_cast("decimal(38,0)") - (a_ * b_).try_cast("decimal(38,0)")
@@ -329,7 +329,7 @@ def _numeric_variant_pairs(entries: DataFrame, with_counts: DataFrame, numeric:
             F.lit(a).alias("num"), of["n"].alias("n"),
             (of["varies"] & _varies(of["n"], F.coalesce(F.col(a)["k"], F.lit(0)), F.col(a)["lo"], F.col(a)["hi"]))
             .alias("varies"), (of["n"] * of["ss"] - of["s"] * of["s"]).alias("vx"),
-            _centred(of["n"], s["ss"], s["s"], s["s"]).alias("vv"),
+            centred(of["n"], s["ss"], s["s"], s["s"]).alias("vv"),
             (of["n"] * s["sx"] - of["s"] * s["s"]).alias("cov")))
     long = stacked.select("column", F.inline(F.array(*rows)))
     # Orient each pair so that col_a <= col_b in binary order.
@@ -394,7 +394,7 @@ def _variant_pairs(with_counts: DataFrame, entries: DataFrame, variants: DataFra
         F.sum(F.col("value") * F.col("value")).alias("ss"))
     s, ss = F.coalesce("s", F.lit(0.0)), F.coalesce("ss", F.lit(0.0))
     per_variant = variants.join(sums, "column", "left").select(
-        "column", s.alias("s"), _centred(n, ss, s, s).alias("v"),
+        "column", s.alias("s"), centred(n, ss, s, s).alias("v"),
         _varies(n, F.coalesce("k", F.lit(0)), F.col("lo"), F.col("hi")).alias("varies"))
     nonzero = with_counts.select(F.map_filter("asv_counts", lambda k, v: v != 0).alias("m")) \
         .select(F.map_keys("m").alias("keys"), F.transform(F.map_values("m"), lambda v: v.cast("double"))
@@ -418,7 +418,7 @@ def _variant_pairs(with_counts: DataFrame, entries: DataFrame, variants: DataFra
     pairs = a.join(b, "_j").drop("_j")
     return pairs.join(products, ["col_a", "col_b"], "left").select(
         "col_a", "col_b", n.alias("n"), (F.col("_a_varies") & F.col("_b_varies")).alias("varies"), "va", "vb",
-        _centred(n, F.coalesce("sab", F.lit(0.0)), F.col("sa"), F.col("sb")).alias("cov"))
+        centred(n, F.coalesce("sab", F.lit(0.0)), F.col("sa"), F.col("sb")).alias("cov"))
 
 
 def correlation_matrix(df: DataFrame, variants: DataFrame | None = None,

@@ -21,14 +21,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from benthica.operators import (abundance, areas, assets, cleaning, environment, explore, grid, heatwaves,
-                                integration, reports, stats, taxa, totals, validation)
+from benthica.operators import (abundance, areas, assets, cleaning, environment, explore, grid, heatwaves, integration,
+                                network, occurrences, outliers, reports, sites, stats, taxa, totals, validation)
 from benthica.plans import jobs
-from benthica.sinks.files import read_csv, read_json, write_csv, write_json, write_report
+from benthica.sinks.files import read_csv, read_json, read_tsv, write_csv, write_json, write_report, write_tsv
 from benthica.sources.files import read_processed as read_processed_rows
 from benthica.sources.tables import (CHECKLIST, COUNTS, GRID, IMAGES, MATRIX_LINES, SAMPLES, SHEETS, THUMBNAILS,
                                      read_table, table_path)
-from benthica.workspace import current_run, files_version, fresh_folder, publish, read_parquet_or_none, workspace
+from benthica.workspace import checkpointed, current_run, files_version, fresh_folder, publish, read_parquet_or_none, workspace
 from benthica.operators.abundance import ALPHA_BODY_SQL, TOP_BODY_SQL, histogram_sql
 from benthica.operators.assets import DECODABLE_SQL
 from benthica.operators.grid import LOAD_GRID_BODY_SQL
@@ -267,6 +267,18 @@ def biodiversity_atlas(spark: SparkSession, d: str) -> DataFrame:
     return areas.biodiversity_atlas(_valid(spark, d), read_table(spark, d, CHECKLIST))
 
 
+def sampling_sites(spark: SparkSession, d: str) -> DataFrame:
+    return sites.sampling_sites(_valid(spark, d))
+
+
+def species_outliers(spark: SparkSession, d: str) -> DataFrame:
+    return outliers.species_outliers(_valid(spark, d), read_table(spark, d, CHECKLIST))
+
+
+def variant_network(spark: SparkSession, d: str) -> DataFrame:
+    return network.variant_network(_clean_counts(spark, d))
+
+
 def community_similarity(spark: SparkSession, d: str) -> DataFrame:
     return areas.community_similarity(_valid(spark, d), _clean_counts(spark, d))
 
@@ -618,6 +630,17 @@ def export_json(spark: SparkSession, d: str) -> DataFrame:
     return read_json(spark, folder, EXPORT_SCHEMA + ", asv_counts map<string,bigint>")
 
 
+def publish_occurrences(spark: SparkSession, d: str) -> DataFrame:
+    """The survey as occurrence records, written as tab-separated text beside the list of samples held back."""
+    counts, folder = read_table(spark, d, COUNTS), fresh_folder(spark, d, "occurrences")
+    samples = checkpointed(consolidate_samples(spark, d))
+    records = occurrences.occurrence_records(samples, abundance.clean_counts(counts), abundance.variant_taxonomy(counts),
+                                             read_table(spark, d, CHECKLIST))
+    write_tsv(records, f"{folder}/occurrence")
+    write_tsv(occurrences.held_back(samples), f"{folder}/held_back")
+    return read_tsv(spark, f"{folder}/occurrence", occurrences.RECORD_SCHEMA)
+
+
 # Streams ------------------------------------------------------------------------------
 
 def ingest_samples_stream(spark: SparkSession, d: str) -> DataFrame:

@@ -38,6 +38,17 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
 
 
+def write_tsv(df: DataFrame, path: str) -> str:
+    """Replaces ``path`` with a folder of tab-separated text with headers."""
+    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS, sep="\t").csv(path)
+    return path
+
+
+def read_tsv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A folder written by ``write_tsv``, read with the given schema."""
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS, sep="\t").csv(path)
+
+
 def write_json(df: DataFrame, path: str) -> str:
     """Replaces ``path`` with a JSON Lines folder; nulls are written as null."""
     df.write.mode("overwrite").options(**JSON_OPTIONS).json(path)
