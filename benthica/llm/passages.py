@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from benthica.llm.hashing import mixed, text_blocks, window_hashes, word_hashes
@@ -165,9 +165,12 @@ def _cut(batches):
 
 
 def _repeated(found: DataFrame, *name: str) -> DataFrame:
-    """The rows of ``found`` whose ``name`` occurs more than once, as (doc_id, at: array)."""
-    shared = found.groupBy(*name).agg(F.count("*").alias("n")).where("n > 1").select(*name)
-    return found.join(shared, list(name), "left_semi").groupBy("doc_id").agg(F.collect_list("at").alias("at"))
+    """The rows of ``found`` whose ``name`` occurs more than once, as (doc_id, at: array).
+
+    Counting beside the rows moves them once; a name with very many rows spills to disk.
+    """
+    return found.withColumn("n", F.count("*").over(Window.partitionBy(*name))).where("n > 1") \
+        .groupBy("doc_id").agg(F.collect_list("at").alias("at"))
 
 
 @takes_any_ids()
