@@ -98,11 +98,13 @@ def _find_anchors(window: int):
 
 
 def _windows_near(window: int):
+    """The windows around the ``anchors`` of each text, named by two hashes of their words that know nothing of each other."""
     def hashes(batches):
         for batch in batches:
             for rows, data, bounds in text_blocks(batch):
                 words, at = word_hashes(data, bounds)
                 names, whole = window_hashes(words, at, window)
+                more = window_hashes(mixed(words + np.uint64(1)), at, window)[0]
                 found = rows["anchors"]
                 text = np.repeat(np.arange(len(rows)), np.diff(found.offsets.to_numpy()))
                 anchor = at[text] + found.flatten().to_numpy()
@@ -113,23 +115,8 @@ def _windows_near(window: int):
                 near = np.flatnonzero((np.cumsum(change)[:len(names)] > 0) & whole)
                 text = np.searchsorted(at, near, side="right") - 1
                 yield pa.RecordBatch.from_arrays(
-                    [_signed(names[near]), rows["doc_id"].take(pa.array(text)), pa.array((near - at[text]).astype(np.int32))],
-                    ["name", "doc_id", "at"])
-    return hashes
-
-
-def _named_twice(window: int):
-    """The windows at the places ``at`` of each text, named by two hashes of their words that know nothing of each other."""
-    def hashes(batches):
-        for batch in batches:
-            for rows, data, bounds in text_blocks(batch):
-                words, first = word_hashes(data, bounds)
-                text = np.repeat(np.arange(len(rows)), np.diff(rows["at"].offsets.to_numpy()))
-                place = first[text] + rows["at"].flatten().to_numpy()
-                names, more = (window_hashes(w, first, window)[0][place] for w in (words, mixed(words + np.uint64(1))))
-                yield pa.RecordBatch.from_arrays(
-                    [_signed(names), _signed(more), rows["doc_id"].take(pa.array(text)), rows["at"].flatten()],
-                    ["name", "more", "doc_id", "at"])
+                    [_signed(names[near]), _signed(more[near]), rows["doc_id"].take(pa.array(text)),
+                     pa.array((near - at[text]).astype(np.int32))], ["name", "more", "doc_id", "at"])
     return hashes
 
 
@@ -186,11 +173,7 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     near = written(_repeated(written(texts.mapInArrow(_find_anchors(window), place), "anchors"), "name")
                    .withColumnRenamed("at", "anchors"), "anchors")
     windows = written(join_small(texts, near, "doc_id", "inner", "32 + 4 * size(anchors)")
-                      .mapInArrow(_windows_near(window), place), "windows")
-    # few windows are left now, so a second hash that rules out chance costs little
-    alike = written(_repeated(windows, "name"), "alike")
-    windows = written(join_small(texts, alike, "doc_id", "inner", "32 + 4 * size(at)")
-                      .mapInArrow(_named_twice(window), "name long, more long, doc_id long, at int"), "windows")
+                      .mapInArrow(_windows_near(window), "name long, more long, doc_id long, at int"), "windows")
     covered = written(_repeated(windows, "name", "more").mapInArrow(
         _covered(window), "doc_id long, firsts array<int>, ends array<int>"), "covered")
     return join_small(texts, covered, "doc_id", "left", "48 + 8 * size(firsts)") \
