@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from benthica.functions.images import encode_png
 from benthica.operators import cleaning, validation
-from benthica.plans import jobs
+from benthica.plans import catalog, jobs
 from benthica.sinks.files import read_csv, read_json, write_csv, write_json
 from benthica.sources.tables import read_table
 from benthica.streaming import ingest as ingest_stream
@@ -78,6 +78,12 @@ def test_stream_revises_earlier_rows_and_resumes(spark, scratch):
     assert sorted(map(tuple, published.collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
 
 
+def test_ingest_stream_reads_a_table_of_several_files(spark, scratch):
+    spark.createDataFrame(raw_rows(["A", "B", "B", "C"]), RAW).repartition(3).write.parquet(f"{scratch}/survey_samples.parquet")
+    spark.createDataFrame([("file:/m/A.png",)], "path string").write.parquet(f"{scratch}/image_files.parquet")
+    assert sorted(r["sample_id"] for r in catalog.ingest_samples_stream(spark, scratch).collect()) == ["A", "B", "B", "C"]
+
+
 def test_thumbnail_stream_makes_each_file_once(spark, scratch):
     folder, out = f"{scratch}/photos", f"{scratch}/out"
     png = encode_png(np.zeros((10, 900, 3), np.uint8))
