@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from benthica.operators import grid, totals
+from benthica.plans import catalog
 from benthica.streaming import weekly
 
 VALID = "sample_id string, latitude double, longitude double, collection_date_parsed timestamp_ntz"
@@ -74,6 +75,13 @@ def _sheet(name, received, *dates):
     return name, received, "\n".join([HEADER, *rows])
 
 
+def test_weekly_counts_read_a_table_of_several_files(spark, scratch):
+    received = dt.datetime(2024, 1, 9, tzinfo=dt.timezone.utc)
+    sheets = [_sheet(f"{i}.csv", received, "2024-01-02") for i in range(3)]
+    spark.createDataFrame(sheets, weekly.SHEETS_SCHEMA).repartition(3).write.parquet(f"{scratch}/survey_sheet_csv.parquet")
+    assert [tuple(r) for r in catalog.weekly_counts_stream(spark, scratch).collect()] == [(dt.date(2024, 1, 1), 3, 0)]
+
+
 @pytest.mark.parametrize("at_once", [1, 10])
 def test_weeks_close_once_and_late_records_are_counted_apart(spark, scratch, at_once):
     landing, out = f"{scratch}/landing", f"{scratch}/out"
