@@ -129,3 +129,10 @@ def test_sheet_and_matrix_readers(spark, scratch):
     got = sorted((r["sample_id"], r["asv_id"], r["abundance"]) for r in clean_counts(long).collect())
     assert got == [("S1", "ASV1", 3), ("S1", "ASV2", 0), ("S2", "ASV1", 1), ("S2", "ASV2", 0)]
     assert read_counts(spark, f"{scratch}/missing.tsv", optional=True) is None
+
+
+def test_thumbnail_stream_reads_a_table_of_several_files(spark, scratch):
+    photos = [(f"file:/m/{name}.png", None, 0, encode_png(np.zeros((4, 4, 3), np.uint8))) for name in "abc"]
+    spark.createDataFrame(photos, thumbnail_stream.IMAGE_LISTING_SCHEMA).repartition(3).write.parquet(f"{scratch}/image_files.parquet")
+    spark.createDataFrame([("c.png",)], "file_name string").write.parquet(f"{scratch}/thumbnail_index.parquet")
+    assert sorted(r["file_name"] for r in catalog.thumbnail_stream(spark, scratch).collect()) == ["a.png", "b.png"]
