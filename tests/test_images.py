@@ -111,3 +111,12 @@ def test_thumbnail_covers_the_whole_photo(with_palette):
     small = thumbnail_pixels(photo, *thumbnail_size(640, 480))
     assert small.shape == (300, 400, 3)
     assert (small[:, :200] == colours[0]).all() and (small[:, 200:] == colours[1]).all()
+
+
+def test_shrinking_averages_only_colours_that_occur():
+    # the first and the last colour meet in the middle column; the one between them occurs nowhere
+    index = np.zeros((3, 9, 1), np.uint8)
+    index[:, 4:] = 2
+    palette = np.array([[0, 30, 90], [255, 255, 255], [90, 0, 30]], np.uint8)
+    small = thumbnail_pixels(Decoded(index, palette), 3, 1)
+    assert small.tolist() == [[[0, 30, 90], [60, 10, 50], [90, 0, 30]]]
