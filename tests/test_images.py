@@ -102,6 +102,12 @@ def test_thumbnail_job_is_incremental(spark, scratch):
     assert all(decode_png(bytes(r["content"])).width == r["width"] for r in store)
 
 
+def test_small_photos_share_tasks(spark):
+    photos = photo_table(spark, {f"{i}.png": (2, 2) for i in range(600)})
+    none = spark.createDataFrame([], "file_name string")
+    assert assets.pending_photos(spark, photos, none).rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+
+
 @pytest.mark.parametrize("with_palette", [False, True])
 def test_thumbnail_covers_the_whole_photo(with_palette):
     index = np.zeros((480, 640, 1), np.uint8)
