@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from benthica.operators.abundance import HISTOGRAM_BINS, equal_width_histogram
-from benthica.operators.ranking import QUARTILES, exact_quantiles, number_rows
+from benthica.operators.ranking import QUARTILES, exact_quantiles
 from benthica.workspace import checkpointed
 
 NUMERIC_COLUMNS: tuple[str, ...] = ("latitude", "longitude", "depth_m", "env_temperature")
@@ -23,8 +23,8 @@ TOP_SPECIES = 10
 # Ranks from a quantile sketch of this size are off by about 0.4 % of the values.
 SKETCH_SIZE = 800
 SKETCH_RANKS = 400
-# Variant pairs made per task when the correlation matrix lists every pair.
-PAIRS_PER_TASK = 2_000_000
+# Variants in a block of the correlation matrix, on average; two blocks at a time are held in memory.
+VARIANTS_PER_BLOCK = 1000
 COVERAGE_THRESHOLDS = {"image_coverage": 0.2, "asv_coverage": 0.8, "geographic_coverage": 0.5}
 
 
@@ -276,9 +276,12 @@ def _pearson() -> Column:
 
 def centred(n: Column, product: Column, a: Column, b: Column) -> Column:
     """n * product - a * b for sums of whole numbers, exact where they fit 19 digits."""
+    # doubles hold whole numbers up to 2^53 exactly; only larger ones need the slower decimals
+    left, right = n.cast("double") * product.cast("double"), a.cast("double") * b.cast("double")
+    small = F.greatest(F.abs(left), F.abs(right)) <= F.lit(float(1 << 53))
     n_, p_, a_, b_ = (c.try_cast("decimal(19,0)") for c in (n, product, a, b))
     exact = (n_ * p_).try_cast("decimal(38,0)") - (a_ * b_).try_cast("decimal(38,0)")
-    return F.coalesce(exact.cast("double"), n * product - a * b)
+    return F.when(small, left - right).otherwise(F.coalesce(exact.cast("double"), n * product - a * b))
 
 
 def _varies(n: Column, entries: Column, lo: Column, hi: Column) -> Column:
@@ -387,38 +390,61 @@ def _cooccurrence_sums(batches):
             row = stop
 
 
-def _variant_pairs(with_counts: DataFrame, entries: DataFrame, variants: DataFrame) -> DataFrame:
+def _block_pairs(variants: pa.Table, products: pa.Table) -> pa.Table:
+    """Every pair col_a <= col_b of the variants of two blocks, with the sum of products of those that occur together."""
+    import pyarrow.compute as pc
+
+    names = np.array(variants["column"].to_pylist(), dtype=object)
+    order = np.argsort(names)
+    column, block = pa.array(names[order], pa.string()), variants["block"].to_numpy()[order]
+    left, right = np.triu_indices(len(order))
+    if block.size and block.min() != block.max():
+        # pairs within one block are made where that block meets itself
+        across = block[left] != block[right]
+        left, right = left[across], right[across]
+    sums = np.zeros((len(order), len(order)))
+    sums[tuple(pc.index_in(products[c], value_set=column).to_numpy() for c in ("col_a", "col_b"))] = products["sab"].to_numpy()
+    of = {c: variants[c].to_numpy()[order] for c in ("s", "v", "varies")}
+    return pa.table({"col_a": column.take(pa.array(left)), "col_b": column.take(pa.array(right)),
+                     "varies": of["varies"][left] & of["varies"][right], "va": of["v"][left], "vb": of["v"][right],
+                     "sa": of["s"][left], "sb": of["s"][right], "sab": sums[left, right]})
+
+
+def _variant_pairs(with_counts: DataFrame, entries: DataFrame, variants: DataFrame, block_size: int = VARIANTS_PER_BLOCK) -> DataFrame:
+    """The figures of every pair of variants, occurring together or not.
+
+    Variants are dealt into blocks by a hash of their name, and each pair of blocks is one
+    group: it meets its own sums of products only, so neither the pairs nor the sums are
+    ever broadcast, and a group's memory does not grow with the number of variants.
+    """
     n = F.lit(float(with_counts.count()))
     sums = entries.groupBy("column").agg(
         F.count("value").alias("k"), F.min("value").alias("lo"), F.max("value").alias("hi"), F.sum("value").alias("s"),
         F.sum(F.col("value") * F.col("value")).alias("ss"))
     s, ss = F.coalesce("s", F.lit(0.0)), F.coalesce("ss", F.lit(0.0))
-    per_variant = variants.join(sums, "column", "left").select(
+    per_variant = checkpointed(variants.join(sums, "column", "left").select(
         "column", s.alias("s"), centred(n, ss, s, s).alias("v"),
-        _varies(n, F.coalesce("k", F.lit(0)), F.col("lo"), F.col("hi")).alias("varies"))
+        _varies(n, F.coalesce("k", F.lit(0)), F.col("lo"), F.col("hi")).alias("varies")))
+    blocks = max(1, -(-per_variant.count() // block_size))
+    groups = max(with_counts.sparkSession.sparkContext.defaultParallelism, blocks * (blocks + 1) // 2)
+
+    def block(name: str) -> Column:
+        return F.pmod(F.xxhash64(name), F.lit(blocks)).cast("int")
+
+    def grouped(df: DataFrame, a: Column, b: Column) -> DataFrame:
+        return df.withColumns({"_low": F.least(a, b), "_high": F.greatest(a, b)}).repartition(groups, "_low", "_high")
+
+    dealt = grouped(per_variant.withColumn("block", block("column")).withColumn("_other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))),
+                    F.col("block"), F.col("_other"))
     nonzero = with_counts.select(F.map_filter("asv_counts", lambda k, v: v != 0).alias("m")) \
         .select(F.map_keys("m").alias("keys"), F.transform(F.map_values("m"), lambda v: v.cast("double"))
                 .alias("vals")).where(F.size("keys") > 0)
-    products = nonzero.mapInArrow(_cooccurrence_sums, "col_a string, col_b string, sab double") \
-        .groupBy("col_a", "col_b").agg(F.sum("sab").alias("sab"))
-    # Every pair of variant columns is a result row, co-occurring or not: the
-    # upper triangle of the variant list, generated by index.
-    # It is spread by index before the explode, so that many tasks make the k(k+1)/2 pairs.
-    indexed = checkpointed(number_rows(per_variant, [F.col("column")], "_i").withColumn("_i", F.col("_i") - 1))
-    k = indexed.count()
-    if not k:
-        return None
-    tasks = max(with_counts.sparkSession.sparkContext.defaultParallelism,
-                -(-(k * (k + 1) // 2) // PAIRS_PER_TASK))
-    a = indexed.repartition(tasks, "_i").select(
-        F.col("column").alias("col_a"), F.col("s").alias("sa"), F.col("v").alias("va"), F.col("varies").alias("_a_varies"),
-        F.explode(F.sequence(F.col("_i"), F.lit(k - 1))).alias("_j"))
-    b = indexed.select(F.col("_i").alias("_j"), F.col("column").alias("col_b"), F.col("s").alias("sb"),
-                       F.col("v").alias("vb"), F.col("varies").alias("_b_varies"))
-    pairs = a.join(b, "_j").drop("_j")
-    return pairs.join(products, ["col_a", "col_b"], "left").select(
-        "col_a", "col_b", n.alias("n"), (F.col("_a_varies") & F.col("_b_varies")).alias("varies"), "va", "vb",
-        centred(n, F.coalesce("sab", F.lit(0.0)), F.col("sa"), F.col("sb")).alias("cov"))
+    products = grouped(nonzero.mapInArrow(_cooccurrence_sums, "col_a string, col_b string, sab double"), block("col_a"), block("col_b")) \
+        .groupBy("_low", "_high", "col_a", "col_b").agg(F.sum("sab").alias("sab"))
+    pairs = dealt.groupBy("_low", "_high").cogroup(products.groupBy("_low", "_high")).applyInArrow(
+        _block_pairs, "col_a string, col_b string, varies boolean, va double, vb double, sa double, sb double, sab double")
+    return pairs.select("col_a", "col_b", n.alias("n"), "varies", "va", "vb",
+                        centred(n, F.col("sab"), F.col("sa"), F.col("sb")).alias("cov"))
 
 
 def correlation_matrix(df: DataFrame, variants: DataFrame | None = None,
@@ -439,9 +465,7 @@ def correlation_matrix(df: DataFrame, variants: DataFrame | None = None,
         entries = with_counts.select(*present, F.explode("asv_counts").alias("column", "value")) \
             .withColumn("value", F.col("value").cast("double"))
         parts.append(_numeric_variant_pairs(entries, with_counts, present, shift, variants))
-        vv = _variant_pairs(with_counts, entries, variants)
-        if vv is not None:
-            parts.append(vv)
+        parts.append(_variant_pairs(with_counts, entries, variants))
     stats = parts[0]
     for p in parts[1:]:
         stats = stats.unionByName(p)

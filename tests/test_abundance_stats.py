@@ -192,3 +192,19 @@ def test_correlation_of_close_latitudes_far_from_the_mean(spark, step):
         "corr(env_temperature, latitude)", "corr(cast(asv_counts['ASV1'] as double), latitude)").first()
     assert got["env_temperature", "latitude"] == pytest.approx(want[0], abs=1e-6)
     assert got["ASV1", "latitude"] == pytest.approx(want[1], abs=1e-6)
+
+
+def test_variant_pairs_of_several_blocks_are_whole_and_never_broadcast(spark):
+    rng = np.random.default_rng(5)
+    variants = [f"ASV{i}" for i in range(30)]
+    counts = [{v: int(c) for v, c in zip(variants, rng.integers(0, 3, 30)) if c} for _ in range(50)]
+    df = survey_rows(spark, [(f"s{i}", None, None, None, None, c) for i, c in enumerate(counts)])
+    names = spark.createDataFrame([(v,) for v in variants + ["never seen"]], "column string")
+    with_counts = df.select("asv_counts")
+    entries = with_counts.selectExpr("explode(asv_counts) as (column, value)").selectExpr("column", "cast(value as double) as value")
+    pairs = stats._variant_pairs(with_counts, entries, names, block_size=7)
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+    got = {(r["col_a"], r["col_b"]): r["cov"] for r in pairs.collect()}
+    values = {v: np.array([c.get(v, 0) for c in counts]) for v in variants + ["never seen"]}
+    assert got == {(a, b): 50 * (values[a] @ values[b]) - values[a].sum() * values[b].sum() for a in values for b in values if a <= b}
+    assert pairs.count() == len(got)
