@@ -1,32 +1,33 @@
 """Ocean conditions at each sample's place and week, from the gridded environment.
 
-The nearest cell is searched top-down. Places and cells are points on the unit
-sphere, which has no edge at the poles or the 180th meridian. Cells are sorted
-into large and small cubes; a cube is followed only if its nearest possible
-point is no farther than the farthest possible one of the best cube so far. No
-cell that could be the nearest is lost, and a place meets only the cells
-around it, however many the grid has.
+The nearest cell is searched week by week. Places and cells are points on the
+unit sphere, which has no edge at the poles or the 180th meridian. The places of
+a week are dealt into blocks of bounded size, and so are its cells; each block of
+places meets each block of cells in one group. There, places that lie close
+together share one look at all cells, which leaves the few that can be the
+nearest of any of them.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from benthica.operators.grid import TIMED_VARIABLES
+from benthica.workspace import checkpointed
 
 EARTH_KM = 6371.0
-# Edges of the cubes, in radii of the sphere; a large cube is 8 small ones wide.
-_SMALL, _LARGE = 1 / 16, 1 / 2
-# Far more than the rounding of distances, so that cells at equal rounded distance are all compared.
+# Places and cells of one week that meet in a group, on average.
+PLACES_PER_BLOCK = 200_000
+CELLS_PER_BLOCK = 1_000_000
+# Places that share one look at all cells of their group.
+_NEIGHBOURS = 128
+# In radii of the sphere. Far more than the rounding of distances, so that cells at equal rounded distance are all compared.
 _SLACK = 1e-6
 
 
-def _point(lat: Column, lon: Column) -> Column:
-    phi, theta = F.radians(lat), F.radians(lon)
-    return F.struct((F.cos(phi) * F.cos(theta)).alias("x"), (F.cos(phi) * F.sin(theta)).alias("y"), F.sin(phi).alias("z"))
-
-
 def distance_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
     """The great-circle distance between two positions, to the metre."""
     a, b = F.radians(lat_a), F.radians(lat_b)
@@ -34,23 +35,36 @@ def distance_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> C
     return F.round(2 * EARTH_KM * F.asin(F.sqrt(F.least(h, F.lit(1.0)))), 3)
 
 
-def _cube(point: Column, edge: float) -> Column:
-    return F.struct(*[F.floor(point[c] / edge).cast("int").alias(c) for c in "xyz"])
+def _points(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
+    phi, theta = np.radians(lat), np.radians(lon)
+    return np.stack([np.cos(phi) * np.cos(theta), np.cos(phi) * np.sin(theta), np.sin(phi)], axis=1)
 
 
-def _follow(places: DataFrame, cubes: DataFrame, keys: list[str], edge: float, out: str) -> DataFrame:
-    """Each place with those cubes of its group that may hold its nearest cell; ``bound`` is how far that is at most."""
-    reach = edge * 3 ** 0.5 / 2 + _SLACK
+def _apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The straight distance of every point of ``a`` from every point of ``b``."""
+    return np.sqrt(np.maximum((a * a).sum(axis=1)[:, None] + (b * b).sum(axis=1) - 2 * (a @ b.T), 0))
 
-    def centre_distance(cube: Column) -> Column:
-        return F.sqrt(sum((F.pow((cube[c] + 0.5) * edge - F.col("point")[c], 2) for c in "xyz"), F.lit(0.0)))
 
-    scored = places.join(cubes, keys).withColumn(
-        "_scored", F.transform("_cubes", lambda c: F.struct(centre_distance(c).alias("d"), c.alias("cube"))))
-    bound = scored.withColumn("bound", F.least("bound", F.array_min("_scored")["d"] + reach))
-    kept = F.filter("_scored", lambda s: s["d"] - reach <= F.col("bound"))
-    return bound.withColumn("_kept", F.explode(kept)) \
-        .select("week", "latitude", "longitude", "point", "bound", F.col("_kept.cube").alias(out))
+def _near_cells(places: pa.Table, cells: pa.Table) -> pa.Table:
+    """Each place with the nearest of the cells, and with any other that only the exact distance can tell from it."""
+    lat, lon = places["latitude"].to_numpy(), places["longitude"].to_numpy()
+    points, targets = _points(lat, lon), _points(cells["lat"].to_numpy(), cells["lon"].to_numpy())
+    # by longitude within bands of equal area, so that neighbours in this order make up a compact patch
+    bands = max(1.0, (len(lat) / _NEIGHBOURS / np.pi) ** 0.5)
+    order = np.lexsort((lon, np.floor(points[:, 2] * bands / 2)))
+    place, cell = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    for start in range(0, len(order) if len(targets) else 0, _NEIGHBOURS):
+        patch = order[start:start + _NEIGHBOURS]
+        centre = points[patch].mean(axis=0, keepdims=True)
+        away = _apart(centre, targets)[0]
+        able = np.flatnonzero(away <= away.min() + 2 * _apart(centre, points[patch]).max() + _SLACK)
+        distance = _apart(points[patch], targets[able])
+        i, j = np.nonzero(distance <= distance.min(axis=1, keepdims=True) + _SLACK)
+        place.append(patch[i])
+        cell.append(able[j])
+    found = places.select(["week", "latitude", "longitude"]).take(pa.array(np.concatenate(place)))
+    near = cells.drop_columns(["week", "_places", "_cells"]).take(pa.array(np.concatenate(cell)))
+    return pa.table(found.columns + near.columns, names=found.column_names + near.column_names)
 
 
 def sample_weeks(valid: DataFrame, weeks: DataFrame) -> DataFrame:
@@ -65,19 +79,33 @@ def sample_weeks(valid: DataFrame, weeks: DataFrame) -> DataFrame:
     return dates.join(near, "_span").where(begun).groupBy("collection_date_parsed").agg(F.max("week").alias("week"))
 
 
-def nearest_cells(places: DataFrame, cells: DataFrame, values: tuple[str, ...]) -> DataFrame:
+def nearest_cells(places: DataFrame, cells: DataFrame, values: tuple[str, ...], places_per_block: int = PLACES_PER_BLOCK,
+                  cells_per_block: int = CELLS_PER_BLOCK) -> DataFrame:
     """For each (week, latitude, longitude) the nearest of the week's cells; ties go to the smallest lat, then lon."""
-    placed = cells.withColumn("_small", _cube(_point(F.col("lat"), F.col("lon")), _SMALL))
-    small = placed.select("week", "_small").distinct() \
-        .withColumn("_large", F.struct(*[F.shiftright(F.col("_small")[c], 3).alias(c) for c in "xyz"]))
-    by_large = small.groupBy("week", "_large").agg(F.collect_list("_small").alias("_cubes"))
-    by_week = by_large.groupBy("week").agg(F.collect_list("_large").alias("_cubes"))
-    start = places.withColumns({"point": _point(F.col("latitude"), F.col("longitude")), "bound": F.lit(3.0)})
-    large = _follow(start, by_week, ["week"], _LARGE, "_large")
-    found = _follow(large, by_large, ["week", "_large"], _SMALL, "_small").join(placed, ["week", "_small"])
+    def blocks(df: DataFrame, size: int, out: str) -> DataFrame:
+        return df.groupBy("week").agg(F.ceil(F.count("*") / size).cast("int").alias(out))
+
+    # one row a week
+    sizes = F.broadcast(blocks(places, places_per_block, "_p").join(blocks(cells, cells_per_block, "_c"), "week"))
+
+    def dealt(df: DataFrame, place: Column, cell: Column) -> DataFrame:
+        return df.join(sizes, "week").withColumn("_places", place).withColumn("_cells", cell).drop("_p", "_c")
+
+    def one(count: str, *position: str) -> Column:
+        return F.pmod(F.xxhash64(*position), F.col(count)).cast("int")
+
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    group = ["week", "_places", "_cells"]
+    left = dealt(places.dropna(), one("_p", "latitude", "longitude"), every("_c"))
+    right = dealt(cells.select("week", "lat", "lon", *values).dropna(subset=["lat", "lon"]), every("_p"), one("_c", "lat", "lon"))
+    near = left.groupBy(*group).cogroup(right.groupBy(*group)).applyInArrow(
+        _near_cells, "week timestamp_ntz, latitude double, longitude double, lat double, lon double, "
+                     + ", ".join(f"{v} double" for v in values))
     distance = distance_km(F.col("latitude"), F.col("longitude"), F.col("lat"), F.col("lon"))
     best = F.min(F.struct(distance.alias("distance_km"), F.col("lat").alias("cell_lat"), F.col("lon").alias("cell_lon"), *values))
-    return found.groupBy("week", "latitude", "longitude").agg(best.alias("_best")) \
+    return near.groupBy("week", "latitude", "longitude").agg(best.alias("_best")) \
         .select("week", "latitude", "longitude", "_best.*")
 
 
@@ -85,15 +113,22 @@ def match_environment(valid: DataFrame, cells: DataFrame, keep: tuple[str, ...]
     """Every valid row with the conditions of the nearest cell in its week, or nulls without a week.
 
     Only cells with a sea surface temperature count. Rows of the same place
-    and week share one search. The columns ``keep`` of ``valid`` are returned too.
+    and week share one search. The rows are used more than once, so they are
+    written to the checkpoint folder first. The columns ``keep`` of ``valid`` are returned too.
     """
     known = {v: F.when(~F.isnan(v), F.col(v)) for v in TIMED_VARIABLES}
     usable = cells.select(F.col("time").cast("timestamp_ntz").alias("week"), "lat", "lon",
                           *[c.alias(v) for v, c in known.items()]) \
         .where(F.col("week").isNotNull() & F.col("sea_surface_temp").isNotNull())
-    rows = valid.select("sample_id", "collection_date_parsed", "latitude", "longitude", *keep) \
+    valid = checkpointed(valid.select("sample_id", "collection_date_parsed", "latitude", "longitude", *keep))
+    rows = valid \
         .join(sample_weeks(valid, usable.select("week").distinct()), "collection_date_parsed", "left")
     places = rows.where(F.col("week").isNotNull()).select("week", "latitude", "longitude").distinct()
     return rows.join(nearest_cells(places, usable, TIMED_VARIABLES), ["week", "latitude", "longitude"], "left").select(
         "sample_id", "collection_date_parsed", "latitude", "longitude", *keep, "week", "cell_lat", "cell_lon", "distance_km",
         *TIMED_VARIABLES)
+
+
+from benthica.functions.tasks import ship_with_tasks
+
+ship_with_tasks(__name__)

@@ -6,7 +6,7 @@ import datetime as dt
 import math
 import random
 
-from benthica.operators.environment import match_environment
+from benthica.operators.environment import match_environment, nearest_cells
 
 WEEKS = [dt.datetime(2023, 1, 2), dt.datetime(2023, 1, 9)]
 
@@ -39,3 +39,17 @@ def test_nearest_cell_of_the_week(spark):
                     if week and c[0] == week and c[3] in (1.0, 2.0)), default=None)
         want.append((*row, week, near[1], near[2], near[0], near[3], None, 3.0, None) if near else (*row, *[None] * 8))
     assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
+
+
+def test_search_in_several_blocks_of_places_and_cells(spark):
+    rng = random.Random(8)
+    cells = [(WEEKS[0], rng.randrange(-60, 61) / 1.0, rng.randrange(-180, 180) / 1.0) for _ in range(400)]
+    places = [(WEEKS[0], rng.randrange(-180, 181) / 2, rng.randrange(-360, 360) / 2) for _ in range(900)]
+    found = nearest_cells(
+        spark.createDataFrame(places, "week timestamp_ntz, latitude double, longitude double").distinct(),
+        spark.createDataFrame([(*c, c[1]) for c in cells], "week timestamp_ntz, lat double, lon double, value double"),
+        ("value",), places_per_block=300, cells_per_block=150)
+    got = {tuple(r)[1:3]: tuple(r)[3:] for r in found.collect()}
+    assert set(got) == {p[1:] for p in places}
+    for place, (km, lat, lon, value) in got.items():
+        assert (km, lat, lon) == min((_km(*place, *c[1:]), *c[1:]) for c in cells) and value == lat
