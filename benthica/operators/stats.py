@@ -398,12 +398,14 @@ def _block_pairs(variants: pa.Table, products: pa.Table) -> pa.Table:
     order = np.argsort(names)
     column, block = pa.array(names[order], pa.string()), variants["block"].to_numpy()[order]
     left, right = np.triu_indices(len(order))
-    if block.size and block.min() != block.max():
+    if block.size and variants["_low"][0] != variants["_high"][0]:
         # pairs within one block are made where that block meets itself
         across = block[left] != block[right]
         left, right = left[across], right[across]
     sums = np.zeros((len(order), len(order)))
-    sums[tuple(pc.index_in(products[c], value_set=column).to_numpy() for c in ("col_a", "col_b"))] = products["sab"].to_numpy()
+    a, b = (pc.fill_null(pc.index_in(products[c], value_set=column), -1).to_numpy() for c in ("col_a", "col_b"))
+    asked = (a >= 0) & (b >= 0)
+    sums[a[asked], b[asked]] = products["sab"].to_numpy()[asked]
     of = {c: variants[c].to_numpy()[order] for c in ("s", "v", "varies")}
     return pa.table({"col_a": column.take(pa.array(left)), "col_b": column.take(pa.array(right)),
                      "varies": of["varies"][left] & of["varies"][right], "va": of["v"][left], "vb": of["v"][right],

@@ -208,3 +208,15 @@ def test_variant_pairs_of_several_blocks_are_whole_and_never_broadcast(spark):
     values = {v: np.array([c.get(v, 0) for c in counts]) for v in variants + ["never seen"]}
     assert got == {(a, b): 50 * (values[a] @ values[b]) - values[a].sum() * values[b].sum() for a in values for b in values if a <= b}
     assert pairs.count() == len(got)
+
+
+def test_correlation_keeps_every_variant_when_few_or_no_rows_match(spark):
+    df = survey_rows(spark, [("s1", 1.0, 1.0, 5.0, None, {"ASV1": 2}), ("s2", 2.0, 1.0, 7.0, None, {"ASV2": 3})])
+    names = spark.createDataFrame([("ASV1",), ("ASV2",)], "column string")
+    for rows, n, r in ((df, 2, -1.0), (df.where("depth_m > 9"), 0, None)):
+        found = {(x["col_a"], x["col_b"]): (x["n"], x["r"]) for x in stats.correlation_matrix(rows, names).collect()}
+        assert len(found) == 6 * 7 // 2 and found["ASV1", "ASV2"] == (n, r)
+    # blocks may have no variant at all, or none that meets another
+    only = spark.createDataFrame([(f"ASV{i}",) for i in range(1, 9)], "column string")
+    entries = df.selectExpr("explode(asv_counts) as (column, value)").selectExpr("column", "cast(value as double) as value")
+    assert stats._variant_pairs(df, entries, only, block_size=1).count() == 36
