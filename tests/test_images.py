@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from benthica.functions.images import (Decoded, ImageDecodeError, decode_png, encode_png, thumbnail_pixels,
+from benthica.functions.images import (Decoded, ImageDecodeError, decode_png, encode_png, shrink, thumbnail_pixels,
                                        thumbnail_size)
 from benthica.operators import assets
 
@@ -126,3 +126,26 @@ def test_shrinking_averages_only_colours_that_occur():
     palette = np.array([[0, 30, 90], [255, 255, 255], [90, 0, 30]], np.uint8)
     small = thumbnail_pixels(Decoded(index, palette), 3, 1)
     assert small.tolist() == [[[0, 30, 90], [60, 10, 50], [90, 0, 30]]]
+
+
+@pytest.mark.parametrize("colours, keeps_palette", [(2, True), (16, False)])
+def test_shrunk_palette_photos_hold_the_mean_of_each_box(colours, keeps_palette):
+    random = np.random.default_rng(5)
+    palette = random.integers(0, 256, (colours, 3), dtype=np.uint8)
+    photo = Decoded(random.integers(0, colours, (90, 120, 1), dtype=np.uint8), palette)
+    small = shrink(photo, 40, 30)
+    assert (small.palette is not None) == keeps_palette
+    boxes = palette[photo.samples[:, :, 0]].reshape(30, 3, 40, 3, 3).astype(float)
+    assert np.array_equal(small.rgb(), np.rint(boxes.sum(axis=(1, 3)) / 9))
+
+
+@pytest.mark.parametrize("size", [(100, 50), (800, 400)])
+def test_thumbnails_of_palette_photos_have_a_palette(spark, size):
+    index = np.zeros((size[1], size[0], 1), np.uint8)
+    index[:, size[0] // 3:] = 1
+    colours = np.array([[250, 10, 0], [0, 20, 240]], np.uint8)
+    photos = spark.createDataFrame([("a.png", encode_png(index, colours))], "file_name string, content binary")
+    made = decode_png(bytes(assets.render_thumbnails(photos).first()["thumbnail"]))
+    assert made.palette is not None
+    assert (made.width, made.height) == thumbnail_size(*size)
+    assert (made.rgb()[:, 0] == colours[0]).all() and (made.rgb()[:, -1] == colours[1]).all()
