@@ -77,3 +77,19 @@ def test_phylum_counts_are_scanned_once(spark, sf0001):
     # One scan feeds the counts (marker rows excluded), the other only the taxonomy marker rows.
     assert len(scans) == 2
     assert sum("Not(EqualTo(sample_id,taxonomy))" in s for s in scans) == 1
+
+
+def test_count_maps_are_shuffled_only_for_their_own_join(spark, sf0001):
+    samples, images = read_table(spark, sf0001, "survey_samples"), read_table(spark, sf0001, "image_files")
+    valid = validation.validate_samples(cleaning.clean_samples(samples), images)
+    clean = abundance.clean_counts(read_table(spark, sf0001, "asv_counts"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(integration.integrate_samples(valid, clean, validation.image_names(images)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    exchanges = nodes(text, "Exchange")
+    assert sum("asv_counts" in e for e in exchanges) == 1
+    # single counts are shuffled, not lists begun in every task
+    assert not any("buf#" in e for e in exchanges)
