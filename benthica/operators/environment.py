@@ -3,9 +3,9 @@
 The nearest cell is searched week by week. Places and cells are points on the
 unit sphere, which has no edge at the poles or the 180th meridian. The places of
 a week are dealt into blocks of bounded size, and so are its cells; each block of
-places meets each block of cells in one group. There, places that lie close
-together share one look at all cells, which leaves the few that can be the
-nearest of any of them.
+places meets each block of cells in one group. There, the places are halved again
+and again into patches, and each patch looks only at the cells that its parent
+left as possibly nearest, so the work grows little faster than the rows.
 """
 
 from __future__ import annotations
@@ -22,8 +22,8 @@ EARTH_KM = 6371.0
 # Places and cells of one week that meet in a group, on average.
 PLACES_PER_BLOCK = 200_000
 CELLS_PER_BLOCK = 1_000_000
-# Places that share one look at all cells of their group.
-_NEIGHBOURS = 128
+# Places of a patch that is compared with its cells one by one.
+_NEIGHBOURS = 64
 # In radii of the sphere. Far more than the rounding of distances, so that cells at equal rounded distance are all compared.
 _SLACK = 1e-6
 
@@ -47,17 +47,21 @@ def _apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def _near_cells(places: pa.Table, cells: pa.Table) -> pa.Table:
     """Each place with the nearest of the cells, and with any other that only the exact distance can tell from it."""
-    lat, lon = places["latitude"].to_numpy(), places["longitude"].to_numpy()
-    points, targets = _points(lat, lon), _points(cells["lat"].to_numpy(), cells["lon"].to_numpy())
-    # by longitude within bands of equal area, so that neighbours in this order make up a compact patch
-    bands = max(1.0, (len(lat) / _NEIGHBOURS / np.pi) ** 0.5)
-    order = np.lexsort((lon, np.floor(points[:, 2] * bands / 2)))
+    points = _points(places["latitude"].to_numpy(), places["longitude"].to_numpy())
+    targets = _points(cells["lat"].to_numpy(), cells["lon"].to_numpy())
     place, cell = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-    for start in range(0, len(order) if len(targets) else 0, _NEIGHBOURS):
-        patch = order[start:start + _NEIGHBOURS]
+    patches = [(np.arange(len(points)), np.arange(len(targets)))] if len(points) and len(targets) else []
+    while patches:
+        patch, able = patches.pop()
         centre = points[patch].mean(axis=0, keepdims=True)
-        away = _apart(centre, targets)[0]
-        able = np.flatnonzero(away <= away.min() + 2 * _apart(centre, points[patch]).max() + _SLACK)
+        away = _apart(centre, targets[able])[0]
+        able = able[away <= away.min() + 2 * _apart(centre, points[patch]).max() + _SLACK]
+        if len(patch) > _NEIGHBOURS:
+            # halved across its longest side, so that patches become compact and hand on few cells
+            half = len(patch) // 2
+            parts = patch[np.argpartition(points[patch, np.ptp(points[patch], axis=0).argmax()], half)]
+            patches += [(parts[:half], able), (parts[half:], able)]
+            continue
         distance = _apart(points[patch], targets[able])
         i, j = np.nonzero(distance <= distance.min(axis=1, keepdims=True) + _SLACK)
         place.append(patch[i])

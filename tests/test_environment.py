@@ -6,6 +6,10 @@ import datetime as dt
 import math
 import random
 
+import numpy as np
+import pyarrow as pa
+
+from benthica.operators import environment
 from benthica.operators.environment import match_environment, nearest_cells
 
 WEEKS = [dt.datetime(2023, 1, 2), dt.datetime(2023, 1, 9)]
@@ -53,3 +57,20 @@ def test_search_in_several_blocks_of_places_and_cells(spark):
     assert set(got) == {p[1:] for p in places}
     for place, (km, lat, lon, value) in got.items():
         assert (km, lat, lon) == min((_km(*place, *c[1:]), *c[1:]) for c in cells) and value == lat
+
+
+def test_looks_at_cells_grow_little_faster_than_the_rows(monkeypatch):
+    rng, apart, looks = np.random.default_rng(5), environment._apart, []
+    monkeypatch.setattr(environment, "_apart", lambda a, b: looks.append(len(b) if len(a) == 1 else 0) or apart(a, b))
+
+    def looked_at(n: int) -> int:
+        looks.clear()
+        lat, lon = np.degrees(np.arcsin(rng.uniform(-1, 1, (2, n)))), rng.uniform(-180, 180, (2, n))
+        week, zero = np.full(n, WEEKS[0], "datetime64[us]"), np.zeros(n, np.int32)
+        found = environment._near_cells(
+            pa.table({"week": week, "latitude": lat[0], "longitude": lon[0]}),
+            pa.table({"week": week, "lat": lat[1], "lon": lon[1], "_places": zero, "_cells": zero}))
+        assert found.num_rows >= n
+        return sum(looks)
+
+    assert looked_at(32_000) < 16 * looked_at(4_000)
